@@ -1,0 +1,29 @@
+"""Join helpers that only broadcast a side whose size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup may have to be broadcast to every executor.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows.
+
+    Only ``limit + 1`` rows are ever counted, so the check stays cheap on a large input.
+    """
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_lookup(big: DataFrame, lookup: DataFrame, on: str | list[str] | Column,
+                how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join a large table to a lookup, broadcasting the lookup only when it is small.
+
+    Beyond ``limit`` rows the join falls back to a shuffle join, where adaptive
+    execution still splits skewed partitions of the large side.
+    """
+    if is_small(lookup, limit):
+        lookup = F.broadcast(lookup)
+    return big.join(lookup, on, how)

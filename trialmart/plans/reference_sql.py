@@ -1,0 +1,56 @@
+"""Reference SQL (DuckDB dialect) stating what several models and reports return.
+
+Each ``sql/<name>.sql`` file is a query over the source tables (``trial_records``,
+``api_pages``, ``country_codes``, ...) and over other named models of this folder. The
+tests run them in DuckDB and compare the result with the Spark job of the same name.
+``reference_sql(name)`` returns one self-contained statement, with the models it uses
+inlined as common table expressions.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+SQL_DIR = Path(__file__).with_name("sql")
+
+
+@cache
+def _body(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def available() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+def _dependencies(name: str, known: set[str]) -> list[str]:
+    words = set(re.findall(r"[A-Za-z_][A-Za-z0-9_]*", _strip_comments(_body(name))))
+    return sorted((words & known) - {name})
+
+
+def _strip_comments(sql: str) -> str:
+    return re.sub(r"--[^\n]*", "", sql)
+
+
+def reference_sql(name: str) -> str:
+    """Self-contained SQL for ``name`` with every model it references inlined."""
+    known = set(available())
+    ordered: list[str] = []
+
+    def visit(model: str, trail: tuple[str, ...]) -> None:
+        if model in ordered:
+            return
+        if model in trail:
+            raise ValueError(f"cyclic SQL models: {' -> '.join(trail + (model,))}")
+        for dep in _dependencies(model, known):
+            visit(dep, trail + (model,))
+        ordered.append(model)
+
+    visit(name, ())
+    ctes = [f"{m} AS (\n{_strip_comments(_body(m)).strip()}\n)" for m in ordered[:-1]]
+    main = _strip_comments(_body(name)).strip()
+    if not ctes:
+        return main
+    return f"WITH {', '.join(ctes)}\nSELECT * FROM (\n{main}\n)"

@@ -1,0 +1,4 @@
+-- One row per listed non-null condition of every staged row, repeats kept.
+SELECT nct_id, c AS condition_name
+FROM (SELECT nct_id, unnest(conditions) AS c FROM stg_study) u
+WHERE c IS NOT NULL

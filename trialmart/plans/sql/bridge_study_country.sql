@@ -1,0 +1,4 @@
+-- Distinct (study, country) pairs over all sites with a country.
+SELECT DISTINCT nct_id, l.country AS country
+FROM (SELECT nct_id, unnest(locations) AS l FROM stg_study) u
+WHERE l.country IS NOT NULL

@@ -1,0 +1,4 @@
+-- One row per listed intervention having both a type and a name, repeats kept.
+SELECT nct_id, i."type" AS intervention_type, i."name" AS intervention_name
+FROM (SELECT nct_id, unnest(interventions) AS i FROM stg_study) u
+WHERE i."type" IS NOT NULL AND i."name" IS NOT NULL

@@ -1,0 +1,4 @@
+-- Distinct non-null condition names, exact text.
+SELECT DISTINCT c AS condition_name
+FROM (SELECT unnest(conditions) AS c FROM stg_study) u
+WHERE c IS NOT NULL

@@ -1,0 +1,4 @@
+-- Distinct non-null site countries, exact text.
+SELECT DISTINCT l.country AS country
+FROM (SELECT unnest(locations) AS l FROM stg_study) u
+WHERE l.country IS NOT NULL

@@ -1,0 +1,34 @@
+-- Calendar: one row per day from 2010-01-01 up to (not including) 2030-12-31.
+WITH days AS (
+    SELECT CAST(d AS DATE) AS d FROM range(DATE '2010-01-01', DATE '2030-12-31', INTERVAL 1 DAY) r(d)
+)
+SELECT
+    d AS the_date,
+    strftime(d, '%Y%m%d') AS date_key,
+    CAST(dayofyear(d) AS INT) AS day_of_year,
+    CAST(isoyear(d) * 100 + weekofyear(d) AS INT) AS week_key,
+    CAST(weekofyear(d) AS INT) AS week_of_year,
+    CAST(dayofweek(d) AS INT) AS day_of_week,
+    CAST(isodow(d) AS INT) AS iso_day_of_week,
+    dayname(d) AS day_name,
+    CAST(date_trunc('week', d) AS DATE) AS first_day_of_week,
+    CAST(date_trunc('week', d) AS DATE) + 6 AS last_day_of_week,
+    strftime(d, '%Y%m') AS month_key,
+    CAST(month(d) AS INT) AS month_of_year,
+    CAST(dayofmonth(d) AS INT) AS day_of_month,
+    left(monthname(d), 3) AS month_name_short,
+    monthname(d) AS month_name,
+    CAST(date_trunc('month', d) AS DATE) AS first_day_of_month,
+    CAST(last_day(d) AS DATE) AS last_day_of_month,
+    CAST(year(d) * 10 + quarter(d) AS INT) AS quarter_key,
+    CAST(quarter(d) AS INT) AS quarter_of_year,
+    CAST(d - CAST(date_trunc('quarter', d) AS DATE) + 1 AS INT) AS day_of_quarter,
+    'Q' || quarter(d) AS quarter_desc_short,
+    'Quarter ' || quarter(d) AS quarter_desc,
+    CAST(date_trunc('quarter', d) AS DATE) AS first_day_of_quarter,
+    CAST(last_day(CAST(date_trunc('quarter', d) AS DATE) + INTERVAL 2 MONTH) AS DATE) AS last_day_of_quarter,
+    CAST(year(d) AS INT) AS year_key,
+    CAST(date_trunc('year', d) AS DATE) AS first_day_of_year,
+    make_date(year(d), 12, 31) AS last_day_of_year,
+    CAST(row_number() OVER (PARTITION BY year(d), month(d), dayofweek(d) ORDER BY d) AS INT) AS ordinal_weekday_of_month
+FROM days

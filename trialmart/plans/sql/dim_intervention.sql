@@ -1,0 +1,4 @@
+-- Distinct (type, name) intervention pairs that have a name; the type may be null.
+SELECT DISTINCT i."type" AS intervention_type, i."name" AS intervention_name
+FROM (SELECT unnest(interventions) AS i FROM stg_study) u
+WHERE i."name" IS NOT NULL

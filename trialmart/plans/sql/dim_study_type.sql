@@ -1,0 +1,2 @@
+-- Distinct non-null study types, exact text.
+SELECT DISTINCT study_type FROM stg_study WHERE study_type IS NOT NULL

@@ -1,0 +1,4 @@
+-- Study fact: staged rows without the five arrays, plus the signed duration in days.
+SELECT * EXCLUDE (std_ages, conditions, keywords, interventions, locations),
+       CAST(completion_date - start_date AS BIGINT) AS duration_days
+FROM stg_study

@@ -1,0 +1,6 @@
+-- Conditions ranked by listings, top ten with ties.
+SELECT rnk, condition_name, trial_count FROM (
+    SELECT condition_name, COUNT(nct_id) AS trial_count,
+           CAST(rank() OVER (ORDER BY COUNT(nct_id) DESC) AS BIGINT) AS rnk
+    FROM bridge_study_condition GROUP BY condition_name
+) WHERE rnk <= 10

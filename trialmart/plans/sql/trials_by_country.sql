@@ -1,0 +1,9 @@
+-- Countries ranked by study-country pairs, with the share of all pairs (exact halves up).
+WITH counts AS (
+    SELECT country, COUNT(nct_id) AS trial_count FROM bridge_study_country GROUP BY country
+)
+SELECT country, trial_count,
+       CAST(rank() OVER (ORDER BY trial_count DESC) AS BIGINT) AS rnk,
+       CAST((20000 * trial_count + SUM(trial_count) OVER ())
+                  // (2 * SUM(trial_count) OVER ()) AS DOUBLE) / 100 AS pct_of_total
+FROM counts

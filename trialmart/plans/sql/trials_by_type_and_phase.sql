@@ -1,0 +1,5 @@
+-- Studies per (type, phase label), counting non-null ids; null types dropped.
+SELECT study_type, phases, COUNT(nct_id) AS trial_count
+FROM fact_study
+WHERE study_type IS NOT NULL
+GROUP BY study_type, phases
