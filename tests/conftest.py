@@ -87,10 +87,40 @@ def duckdb_rows(con, sql):
     return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
 
 
+def _float_free(row):
+    return tuple(None if isinstance(v, float) else v for v in row)
+
+
+def _close(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-5)
+    return x == y
+
+
+def _tolerant_equal(actual, expected):
+    """Rows equal up to float rounding: group by the non-float values, then compare."""
+    groups_a, groups_e = {}, {}
+    for row in actual:
+        groups_a.setdefault(repr(_float_free(row)), []).append(row)
+    for row in expected:
+        groups_e.setdefault(repr(_float_free(row)), []).append(row)
+    if groups_a.keys() != groups_e.keys():
+        return False
+    for key, rows_a in groups_a.items():
+        rows_e = groups_e[key]
+        if len(rows_a) != len(rows_e):
+            return False
+        order = lambda r: tuple((v if isinstance(v, float) else 0.0) for v in r)
+        for ra, re_ in zip(sorted(rows_a, key=order), sorted(rows_e, key=order)):
+            if not all(_close(x, y) for x, y in zip(ra, re_)):
+                return False
+    return True
+
+
 def assert_same_rows(actual, expected):
-    """Multiset equality of two row lists, with a short diff on failure."""
+    """Multiset equality of two row lists (floats up to rounding), with a short diff."""
     a, e = Counter(actual), Counter(expected)
-    if a != e:
+    if a != e and not _tolerant_equal(actual, expected):
         missing = list((e - a).items())[:5]
         extra = list((a - e).items())[:5]
         raise AssertionError(

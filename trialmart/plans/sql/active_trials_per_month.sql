@@ -1,0 +1,11 @@
+-- Distinct studies active in each calendar month, months without studies included.
+WITH months AS (
+    SELECT DISTINCT first_day_of_month AS month_start, last_day_of_month AS month_end FROM dim_date
+), spans AS (
+    SELECT nct_id, start_date, completion_date FROM fact_study
+    WHERE nct_id IS NOT NULL AND start_date IS NOT NULL AND completion_date IS NOT NULL
+      AND start_date <= completion_date
+)
+SELECT m.month_start, COUNT(DISTINCT s.nct_id) AS active_studies
+FROM months m LEFT JOIN spans s ON s.start_date <= m.month_end AND s.completion_date >= m.month_start
+GROUP BY m.month_start

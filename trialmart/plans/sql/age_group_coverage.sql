@@ -1,0 +1,4 @@
+-- Distinct studies per standard age group.
+SELECT age_group, COUNT(DISTINCT nct_id) AS n_studies FROM (
+    SELECT nct_id, unnest(std_ages) AS age_group FROM stg_study WHERE nct_id IS NOT NULL
+) WHERE age_group IS NOT NULL GROUP BY age_group

@@ -1,0 +1,7 @@
+-- Studies listing each unordered pair of different conditions.
+WITH pairs AS (
+    SELECT DISTINCT nct_id, condition_name FROM bridge_study_condition WHERE nct_id IS NOT NULL
+)
+SELECT a.condition_name AS condition_a, b.condition_name AS condition_b, COUNT(*) AS n_studies
+FROM pairs a JOIN pairs b ON a.nct_id = b.nct_id AND a.condition_name < b.condition_name
+GROUP BY a.condition_name, b.condition_name

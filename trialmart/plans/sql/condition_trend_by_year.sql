@@ -1,0 +1,12 @@
+-- Distinct studies per (condition, start year) and the figure of the year before.
+WITH years AS (
+    SELECT DISTINCT nct_id, CAST(year(start_date) AS INT) AS start_year FROM fact_study
+    WHERE nct_id IS NOT NULL AND start_date IS NOT NULL
+), pairs AS (
+    SELECT DISTINCT nct_id, condition_name FROM bridge_study_condition WHERE nct_id IS NOT NULL
+), counts AS (
+    SELECT p.condition_name, y.start_year, COUNT(*) AS n_studies
+    FROM pairs p JOIN years y ON p.nct_id = y.nct_id GROUP BY 1, 2
+)
+SELECT c.condition_name, c.start_year, c.n_studies, COALESCE(p.n_studies, 0) AS prev_year_studies
+FROM counts c LEFT JOIN counts p ON p.condition_name = c.condition_name AND p.start_year = c.start_year - 1

@@ -1,0 +1,8 @@
+-- Condition spellings grouped by NFC-normalised, trimmed, space-collapsed, lower-cased name.
+WITH named AS (
+    SELECT condition_name,
+           lower(trim(regexp_replace(nfc_normalize(condition_name), '\s+', ' ', 'g'))) AS normalized_name
+    FROM bridge_study_condition
+)
+SELECT normalized_name, list_sort(list_distinct(list(condition_name))) AS variants, COUNT(*) AS listings
+FROM named GROUP BY normalized_name

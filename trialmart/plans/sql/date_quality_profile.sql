@@ -1,0 +1,18 @@
+-- How each parsed date field parses: missing text, parsed, year-month text, unparsed text.
+WITH pairs AS (
+    SELECT s.*, t.protocolSection.statusModule AS sm FROM trial_records t POSITIONAL JOIN stg_study s
+), fields AS (
+    SELECT 'start_date' AS field, sm.startDateStruct.date AS txt, start_date AS d FROM pairs
+    UNION ALL SELECT 'primary_completion_date', sm.primaryCompletionDateStruct.date, primary_completion_date FROM pairs
+    UNION ALL SELECT 'completion_date', sm.completionDateStruct.date, completion_date FROM pairs
+    UNION ALL SELECT 'study_first_submit_date', sm.studyFirstSubmitDate, study_first_submit_date FROM pairs
+    UNION ALL SELECT 'study_first_submit_qc_date', sm.studyFirstSubmitQcDate, study_first_submit_qc_date FROM pairs
+    UNION ALL SELECT 'study_first_post_date', sm.studyFirstPostDateStruct.date, study_first_post_date FROM pairs
+    UNION ALL SELECT 'last_update_submit_date', sm.lastUpdateSubmitDate, last_update_submit_date FROM pairs
+    UNION ALL SELECT 'last_update_post_date', sm.lastUpdatePostDateStruct.date, last_update_post_date FROM pairs
+    UNION ALL SELECT 'results_first_post_date', sm.resultsFirstPostDateStruct.date, results_first_post_date FROM pairs
+)
+SELECT field, COUNT(*) FILTER (WHERE txt IS NULL) AS missing, COUNT(*) FILTER (WHERE d IS NOT NULL) AS parsed,
+       COUNT(*) FILTER (WHERE length(txt) = 7) AS month_only,
+       COUNT(*) FILTER (WHERE txt IS NOT NULL AND d IS NULL) AS unparsed
+FROM fields GROUP BY field

@@ -1,0 +1,4 @@
+-- Sites (facility, city, country) with mean coordinates, listings and distinct studies.
+SELECT facility, city, country, AVG(lat) AS lat, AVG(lon) AS lon, COUNT(*) AS n_elements,
+       COUNT(DISTINCT nct_id) AS n_studies
+FROM site_elements WHERE facility IS NOT NULL GROUP BY facility, city, country

@@ -1,0 +1,6 @@
+-- Studies landed more than once: copies, distinct versions, landing span.
+SELECT protocolSection.identificationModule.nctId AS nct_id, COUNT(*) AS n_documents,
+       COUNT(DISTINCT {'p': protocolSection, 'h': hasResults}) AS n_versions,
+       MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed
+FROM trial_records WHERE protocolSection.identificationModule.nctId IS NOT NULL
+GROUP BY 1 HAVING COUNT(*) >= 2

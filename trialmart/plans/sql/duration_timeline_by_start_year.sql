@@ -1,0 +1,15 @@
+-- Duration summary per start year with nearest-rank 50th and 90th percentiles.
+WITH started AS (
+    SELECT CAST(year(start_date) AS INT) AS start_year, duration_days FROM fact_study
+    WHERE start_date IS NOT NULL
+), ranked AS (
+    SELECT start_year, duration_days,
+           row_number() OVER (PARTITION BY start_year ORDER BY duration_days) AS rn,
+           COUNT(duration_days) OVER (PARTITION BY start_year) AS n
+    FROM started
+)
+SELECT start_year, COUNT(*) AS studies, COUNT(duration_days) AS with_duration,
+       AVG(duration_days) AS mean_duration_days,
+       MIN(duration_days) FILTER (WHERE duration_days IS NOT NULL AND rn = (n + 1) // 2) AS p50_days,
+       MIN(duration_days) FILTER (WHERE duration_days IS NOT NULL AND rn = (9 * n + 9) // 10) AS p90_days
+FROM ranked GROUP BY start_year

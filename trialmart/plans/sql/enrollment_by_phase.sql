@@ -1,0 +1,4 @@
+-- Enrollment summary per phase label over rows with an enrollment count.
+SELECT phases, COUNT(*) AS n_records, CAST(SUM(enrollment_count) AS BIGINT) AS total_enrollment,
+       AVG(enrollment_count) AS mean_enrollment, MAX(enrollment_count) AS max_enrollment
+FROM fact_study WHERE enrollment_count IS NOT NULL GROUP BY phases

@@ -1,0 +1,14 @@
+-- Days from completion to first results posting per sponsor class: count, nearest-rank median, mean.
+WITH lags AS (
+    SELECT lead_sponsor_class, CAST(results_first_post_date - completion_date AS BIGINT) AS lag
+    FROM fact_study
+    WHERE has_results AND completion_date IS NOT NULL AND results_first_post_date IS NOT NULL
+), ranked AS (
+    SELECT lead_sponsor_class, lag,
+           row_number() OVER (PARTITION BY lead_sponsor_class ORDER BY lag) AS rn,
+           COUNT(*) OVER (PARTITION BY lead_sponsor_class) AS n
+    FROM lags
+)
+SELECT lead_sponsor_class, MAX(n) AS n_records,
+       MIN(lag) FILTER (WHERE rn = (n + 1) // 2) AS median_lag_days, AVG(lag) AS mean_lag_days
+FROM ranked GROUP BY lead_sponsor_class

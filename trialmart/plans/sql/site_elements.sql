@@ -1,0 +1,7 @@
+-- One row per location element of every landed document.
+SELECT record_id, protocolSection.identificationModule.nctId AS nct_id, pos - 1 AS site_pos,
+       locs[pos].facility AS facility, locs[pos].status AS status, locs[pos].city AS city,
+       locs[pos].country AS country, locs[pos].geoPoint.lat AS lat, locs[pos].geoPoint.lon AS lon
+FROM (SELECT record_id, protocolSection, protocolSection.contactsLocationsModule.locations AS locs
+      FROM trial_records) t,
+     range(1, len(locs) + 1) r(pos)

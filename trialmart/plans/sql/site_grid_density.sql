@@ -1,0 +1,5 @@
+-- Geolocated site listings and distinct studies per one-degree cell.
+SELECT CAST(floor(lat) AS INT) AS cell_lat, CAST(floor(lon) AS INT) AS cell_lon,
+       COUNT(*) AS sites, COUNT(DISTINCT nct_id) AS studies
+FROM site_elements WHERE lat IS NOT NULL AND lon IS NOT NULL
+GROUP BY 1, 2

@@ -1,0 +1,2 @@
+-- Site listings per (country, status).
+SELECT country, status, COUNT(*) AS sites FROM site_elements GROUP BY country, status

@@ -1,0 +1,8 @@
+-- Site listings within 500 km of latitude 45, longitude 90 (haversine, R = 6371.0088 km).
+SELECT * FROM (
+    SELECT record_id, CAST(site_pos AS INT) AS site_pos, nct_id, facility, country,
+           2 * 6371.0088 * asin(least(1.0, sqrt(
+               pow(sin(radians(lat - 45.0) / 2), 2)
+               + cos(radians(45.0)) * cos(radians(lat)) * pow(sin(radians(lon - 90.0) / 2), 2)))) AS distance_km
+    FROM site_elements WHERE lat IS NOT NULL AND lon IS NOT NULL
+) WHERE distance_km <= 500.0

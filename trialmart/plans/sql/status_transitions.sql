@@ -1,0 +1,13 @@
+-- Status changes between consecutive versions of each study.
+WITH versions AS (
+    SELECT t.record_id, t.landed_at, s.nct_id, s.last_update_post_date, s.overall_status
+    FROM trial_records t POSITIONAL JOIN stg_study s
+), steps AS (
+    SELECT lag(overall_status) OVER w AS from_status, overall_status AS to_status,
+           row_number() OVER w AS n
+    FROM versions WHERE nct_id IS NOT NULL
+    WINDOW w AS (PARTITION BY nct_id ORDER BY last_update_post_date ASC NULLS FIRST, landed_at, record_id)
+)
+SELECT from_status, to_status, COUNT(*) AS transitions FROM steps
+WHERE n > 1 AND from_status IS DISTINCT FROM to_status
+GROUP BY from_status, to_status

@@ -1,0 +1,5 @@
+-- Stopped studies per (status, trimmed reason).
+SELECT overall_status, regexp_replace(why_stopped, '^\s+|\s+$', '', 'g') AS reason,
+       COUNT(*) AS n_records, COUNT(DISTINCT nct_id) AS n_studies
+FROM fact_study WHERE overall_status IN ('TERMINATED', 'WITHDRAWN', 'SUSPENDED')
+GROUP BY 1, 2

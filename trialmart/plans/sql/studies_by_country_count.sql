@@ -1,0 +1,5 @@
+-- How many studies have sites in 1, 2, ... distinct countries.
+SELECT n_countries, COUNT(*) AS n_studies FROM (
+    SELECT nct_id, COUNT(DISTINCT country) AS n_countries FROM bridge_study_country
+    WHERE nct_id IS NOT NULL GROUP BY nct_id
+) GROUP BY n_countries

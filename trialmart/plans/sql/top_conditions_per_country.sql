@@ -1,0 +1,12 @@
+-- Per site country, the three conditions with most distinct studies, with ties.
+WITH pairs AS (
+    SELECT DISTINCT c.country, b.condition_name, b.nct_id
+    FROM bridge_study_country c JOIN bridge_study_condition b ON c.nct_id = b.nct_id
+), counts AS (
+    SELECT country, condition_name, COUNT(*) AS n_studies FROM pairs GROUP BY country, condition_name
+)
+SELECT * FROM (
+    SELECT country, condition_name, n_studies,
+           CAST(rank() OVER (PARTITION BY country ORDER BY n_studies DESC) AS BIGINT) AS rnk
+    FROM counts
+) WHERE rnk <= 3

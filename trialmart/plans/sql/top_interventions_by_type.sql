@@ -1,0 +1,6 @@
+-- Per intervention type, the five most listed names, with ties.
+SELECT * FROM (
+    SELECT intervention_type, intervention_name, COUNT(nct_id) AS listings,
+           CAST(rank() OVER (PARTITION BY intervention_type ORDER BY COUNT(nct_id) DESC) AS BIGINT) AS rnk
+    FROM bridge_study_intervention GROUP BY intervention_type, intervention_name
+) WHERE rnk <= 5

@@ -1,0 +1,6 @@
+-- Keywords by listings, top twenty with ties.
+SELECT keyword, listings, rnk FROM (
+    SELECT keyword, COUNT(*) AS listings, CAST(rank() OVER (ORDER BY COUNT(*) DESC) AS BIGINT) AS rnk
+    FROM (SELECT unnest(keywords) AS keyword FROM stg_study) WHERE keyword IS NOT NULL
+    GROUP BY keyword
+) WHERE rnk <= 20

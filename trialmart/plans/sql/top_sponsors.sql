@@ -1,0 +1,6 @@
+-- Lead sponsors by distinct studies, top ten with ties.
+SELECT lead_sponsor_name, n_studies, rnk FROM (
+    SELECT lead_sponsor_name, COUNT(DISTINCT nct_id) AS n_studies,
+           CAST(rank() OVER (ORDER BY COUNT(DISTINCT nct_id) DESC) AS BIGINT) AS rnk
+    FROM fact_study WHERE lead_sponsor_name IS NOT NULL GROUP BY lead_sponsor_name
+) WHERE rnk <= 10

@@ -1,0 +1,5 @@
+-- Studies per calendar quarter of the start date; starts outside the calendar in one null group.
+SELECT d.year_key, d.quarter_of_year, COUNT(f.nct_id) AS trial_count
+FROM fact_study f LEFT JOIN dim_date d ON f.start_date = d.the_date
+WHERE f.start_date IS NOT NULL
+GROUP BY d.year_key, d.quarter_of_year

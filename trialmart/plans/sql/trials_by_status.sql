@@ -1,0 +1,3 @@
+-- Documents and distinct studies per overall status (null is its own group).
+SELECT overall_status, COUNT(*) AS n_records, COUNT(DISTINCT nct_id) AS n_studies
+FROM fact_study GROUP BY overall_status
