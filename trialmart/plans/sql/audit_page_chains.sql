@@ -1,0 +1,23 @@
+-- Per chain: responses, errors, bad bodies, duplicate good pages, pages and studies reached, completeness.
+WITH flags AS (
+    SELECT chain, page_token, http_status,
+           http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+             AND json_type(body, '$.studies') = 'ARRAY' AS good
+    FROM api_pages
+), counts AS (
+    SELECT chain, COUNT(*) AS responses,
+           COUNT(*) FILTER (WHERE http_status <> 200) AS error_responses,
+           COUNT(*) FILTER (WHERE http_status = 200 AND NOT good) AS bad_bodies,
+           COUNT(*) FILTER (WHERE good) - COUNT(DISTINCT COALESCE('t:' || page_token, 'first')) FILTER (WHERE good)
+             AS duplicate_pages
+    FROM flags GROUP BY chain
+), walked AS (
+    SELECT chain, COUNT(*) AS pages_reached,
+           CAST(SUM(json_array_length(body, '$.studies')) AS BIGINT) AS studies_reached,
+           arg_max(coalesce(json_extract_string(body, '$.nextPageToken'), '') = '', step) AS complete
+    FROM page_walk GROUP BY chain
+)
+SELECT c.chain, c.responses, c.error_responses, c.bad_bodies, c.duplicate_pages,
+       COALESCE(w.pages_reached, 0) AS pages_reached, COALESCE(w.studies_reached, 0) AS studies_reached,
+       COALESCE(w.complete, false) AS complete
+FROM counts c LEFT JOIN walked w ON c.chain = w.chain

@@ -1,0 +1,7 @@
+-- One good response per (chain, token): status 200 and a JSON object body with a studies array.
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY chain, page_token ORDER BY fetched_at, page_id) AS rn
+    FROM api_pages
+    WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+      AND json_type(body, '$.studies') = 'ARRAY'
+) WHERE rn = 1

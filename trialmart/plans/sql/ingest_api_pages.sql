@@ -1,0 +1,6 @@
+-- One row per study element of every reached page.
+SELECT chain, page_token, CAST(i - 1 AS INT) AS position,
+       json_extract_string(studies[i], '$.protocolSection.identificationModule.nctId') AS nct_id,
+       CAST(studies[i] AS VARCHAR) AS study_json
+FROM (SELECT chain, page_token, CAST(json_extract(body, '$.studies') AS JSON[]) AS studies FROM page_walk) p,
+     range(1, len(studies) + 1) r(i)

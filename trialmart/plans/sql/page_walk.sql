@@ -1,0 +1,10 @@
+-- Pages reached from each chain's first page by following nextPageToken.
+WITH RECURSIVE walk AS (
+    SELECT chain, page_token, page_id, body, 0 AS step FROM good_pages WHERE page_token IS NULL
+    UNION ALL
+    SELECT g.chain, g.page_token, g.page_id, g.body, w.step + 1
+    FROM walk w JOIN good_pages g
+      ON g.chain = w.chain AND g.page_token = json_extract_string(w.body, '$.nextPageToken')
+    WHERE coalesce(json_extract_string(w.body, '$.nextPageToken'), '') <> '' AND w.step < 1000000
+)
+SELECT * FROM walk

@@ -1,0 +1,8 @@
+-- One row per study element of every good 200 response (pages fetched twice give studies twice).
+SELECT page_id, CAST(i - 1 AS INT) AS position,
+       json_extract_string(studies[i], '$.protocolSection.identificationModule.nctId') AS nct_id,
+       CAST(studies[i] AS VARCHAR) AS study_json
+FROM (SELECT page_id, CAST(json_extract(body, '$.studies') AS JSON[]) AS studies FROM api_pages
+      WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+        AND json_type(body, '$.studies') = 'ARRAY') p,
+     range(1, len(studies) + 1) r(i)
