@@ -56,7 +56,7 @@ def export_csv(df: DataFrame, location: str, order: list[Column]) -> None:
 
 def file_lines(spark: SparkSession, location: str, label: str) -> DataFrame:
     """(report, line_no, line) for the single data file written below ``location``."""
-    whole = spark.read.option("wholetext", "true").text(location)
+    whole = spark.read.text(location, wholetext=True)
     lines = whole.select(F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n"))
                          .alias("pos", "line"))
     return lines.select(F.lit(label).alias("report"), (F.col("pos") + 1).cast("long").alias("line_no"), "line")
