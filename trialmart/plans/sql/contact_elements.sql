@@ -1,0 +1,12 @@
+-- One row per contact of every site, with normalised e-mail, phone digits and name.
+WITH sites AS (
+    SELECT record_id, protocolSection.identificationModule.nctId AS nct_id, s - 1 AS site_pos, locs[s] AS site
+    FROM (SELECT record_id, protocolSection, protocolSection.contactsLocationsModule.locations AS locs
+          FROM trial_records) t, range(1, len(locs) + 1) r(s)
+)
+SELECT record_id, nct_id, CAST(site_pos AS INT) AS site_pos, CAST(c - 1 AS INT) AS contact_pos,
+       site.facility AS facility, site.contacts[c]."role" AS "role",
+       lower(regexp_replace(site.contacts[c].email, '^\s+|\s+$', '', 'g')) AS email_key,
+       nullif(regexp_replace(site.contacts[c].phone, '[^0-9]', '', 'g'), '') AS phone_key,
+       lower(regexp_replace(site.contacts[c]."name", '^\s+|\s+$', '', 'g')) AS name_key
+FROM sites, range(1, len(site.contacts) + 1) r(c)

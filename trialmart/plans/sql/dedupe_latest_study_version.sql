@@ -1,0 +1,9 @@
+-- Newest document per study: latest last-update date (null oldest), then landing time, then record id.
+SELECT nct_id, record_id, landed_at, n_documents FROM (
+    SELECT protocolSection.identificationModule.nctId AS nct_id, record_id, landed_at,
+           COUNT(*) OVER (PARTITION BY protocolSection.identificationModule.nctId) AS n_documents,
+           row_number() OVER (PARTITION BY protocolSection.identificationModule.nctId ORDER BY
+               TRY_CAST(protocolSection.statusModule.lastUpdatePostDateStruct.date AS DATE) DESC NULLS LAST,
+               landed_at DESC, record_id DESC) AS rn
+    FROM trial_records WHERE protocolSection.identificationModule.nctId IS NOT NULL
+) WHERE rn = 1

@@ -1,0 +1,5 @@
+-- Each dimension country with the code of the lookup row whose name equals it exactly.
+SELECT d.country, l.country_code
+FROM dim_country d LEFT JOIN (
+    SELECT country_name, MIN(country_code) AS country_code FROM country_codes GROUP BY country_name
+) l ON d.country = l.country_name

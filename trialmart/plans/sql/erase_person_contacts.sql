@@ -1,0 +1,5 @@
+-- Per erasure request: matching contact elements and distinct documents changed.
+SELECT e.request_id, CAST(COUNT(f.record_id) AS BIGINT) AS contacts_removed,
+       CAST(COUNT(DISTINCT f.record_id) AS BIGINT) AS records_changed
+FROM erasure_requests e LEFT JOIN find_person_contacts f ON e.request_id = f.request_id
+GROUP BY e.request_id

@@ -1,0 +1,11 @@
+-- Every stored contact matching an erasure request by e-mail, or by phone digits and name.
+WITH req AS (
+    SELECT request_id, lower(regexp_replace(email, '^\s+|\s+$', '', 'g')) AS req_email,
+           nullif(regexp_replace(phone, '[^0-9]', '', 'g'), '') AS req_phone,
+           lower(regexp_replace(person_name, '^\s+|\s+$', '', 'g')) AS req_name
+    FROM erasure_requests
+)
+SELECT DISTINCT r.request_id, c.record_id, c.nct_id, c.site_pos, c.contact_pos, c.facility, c."role"
+FROM contact_elements c JOIN req r
+  ON (r.req_email IS NOT NULL AND c.email_key = r.req_email)
+  OR (r.req_phone IS NOT NULL AND c.phone_key = r.req_phone AND c.name_key = r.req_name)

@@ -1,0 +1,9 @@
+-- Every dimension member with its natural key and a SHA-256 key of dimension name and JSON-encoded key.
+WITH members AS (
+    SELECT 'study_type' AS dimension, [study_type] AS natural_key FROM dim_study_type
+    UNION ALL SELECT 'condition', [condition_name] FROM dim_condition
+    UNION ALL SELECT 'intervention', [intervention_type, intervention_name] FROM dim_intervention
+    UNION ALL SELECT 'country', [country] FROM dim_country
+)
+SELECT dimension, natural_key, sha256(dimension || chr(1) || CAST(to_json(natural_key) AS VARCHAR)) AS surrogate_key
+FROM members

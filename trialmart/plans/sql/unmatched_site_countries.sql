@@ -1,0 +1,5 @@
+-- Site countries with no exact lookup name: site listings and distinct studies.
+SELECT country, COUNT(*) AS sites, COUNT(DISTINCT nct_id) AS studies
+FROM site_elements
+WHERE country IS NOT NULL AND country NOT IN (SELECT country_name FROM country_codes)
+GROUP BY country
