@@ -1,0 +1,11 @@
+-- Current version of each study after all landed documents: newest by last update, landing time, record id.
+SELECT nct_id, record_id, last_update_post_date, overall_status, enrollment_count, has_results FROM (
+    SELECT protocolSection.identificationModule.nctId AS nct_id, record_id,
+           TRY_CAST(protocolSection.statusModule.lastUpdatePostDateStruct.date AS DATE) AS last_update_post_date,
+           protocolSection.statusModule.overallStatus AS overall_status,
+           protocolSection.designModule.enrollmentInfo.count AS enrollment_count, hasResults AS has_results,
+           row_number() OVER (PARTITION BY protocolSection.identificationModule.nctId ORDER BY
+               TRY_CAST(protocolSection.statusModule.lastUpdatePostDateStruct.date AS DATE) DESC NULLS LAST,
+               landed_at DESC, record_id DESC) AS rn
+    FROM trial_records WHERE protocolSection.identificationModule.nctId IS NOT NULL
+) WHERE rn = 1

@@ -1,0 +1,4 @@
+-- Documents and distinct studies per UTC landing day.
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_date, COUNT(*) AS n_records,
+       COUNT(DISTINCT protocolSection.identificationModule.nctId) AS n_studies
+FROM trial_records GROUP BY 1

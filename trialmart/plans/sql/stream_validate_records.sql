@@ -1,0 +1,12 @@
+-- Row rules of every landed document: failed rule names sorted, valid when none failed.
+WITH checked AS (
+    SELECT record_id, protocolSection.identificationModule.nctId AS nct_id,
+           list_sort(list_filter([
+               CASE WHEN protocolSection.identificationModule.nctId IS NULL THEN 'null_nct_id' END,
+               CASE WHEN protocolSection.statusModule.overallStatus IS NULL THEN 'null_overall_status' END,
+               CASE WHEN protocolSection.designModule.studyType IS NOT NULL AND protocolSection.designModule.studyType
+                    NOT IN ('INTERVENTIONAL', 'OBSERVATIONAL', 'EXPANDED_ACCESS') THEN 'unaccepted_study_type' END
+           ], lambda x: x IS NOT NULL)) AS reasons
+    FROM trial_records
+)
+SELECT record_id, nct_id, len(reasons) = 0 AS valid, reasons FROM checked

@@ -33,3 +33,11 @@ def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
     return sorted(str(s.getPath()) for s in fs.listStatus(hadoop_path)
                   if s.isFile() and str(s.getPath().getName()).endswith(suffix)
                   and not str(s.getPath().getName()).startswith(("_", ".")))
+
+
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the sub-folders of ``folder`` (empty when it does not exist)."""
+    fs, hadoop_path = _fs_and_path(spark, folder)
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path) if s.isDirectory())
