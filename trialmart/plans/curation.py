@@ -137,22 +137,29 @@ def request_keys(requests: DataFrame) -> DataFrame:
         F.lower(strip_space(F.col("person_name"))).alias("req_name"))
 
 
+def _match_keys(email, phone, name) -> F.Column:
+    """Keys under which a contact or request can match: its e-mail, and its phone digits
+    together with its name. A NULL part gives no key of that kind."""
+    by_email = F.when(email.isNotNull(), F.concat(F.lit("e\u0001"), email))
+    by_phone = F.when(phone.isNotNull() & name.isNotNull(), F.concat(F.lit("p\u0001"), phone, F.lit("\u0001"), name))
+    return F.array_compact(F.array(by_email, by_phone))
+
+
 def matching_contacts(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """(request, contact) pairs where the e-mail matches, or the phone digits and the name do.
 
-    The requests are the small side: they are broadcast after a size check, so a person
-    listed at very many sites never concentrates the contact rows in one task.
+    Both sides are expanded to their match keys, so the two rules become one equi-join
+    over a single scan of the contacts. The requests are the small side: they are
+    broadcast after a size check, so a person listed at very many sites never
+    concentrates contact rows in one task.
     """
-    contacts = contact_elements(raw)
+    contacts = contact_elements(raw).select(
+        "*", F.explode(_match_keys(F.col("email_key"), F.col("phone_key"), F.col("name_key"))).alias("_key"))
     keys = request_keys(requests)
-    by_email = join_lookup(contacts.where(F.col("email_key").isNotNull()),
-                           keys.where(F.col("req_email").isNotNull()),
-                           F.col("email_key") == F.col("req_email"))
-    by_phone = join_lookup(contacts.where(F.col("phone_key").isNotNull() & F.col("name_key").isNotNull()),
-                           keys.where(F.col("req_phone").isNotNull()),
-                           (F.col("phone_key") == F.col("req_phone")) & (F.col("name_key") == F.col("req_name")))
+    request_side = keys.select(
+        "request_id", F.explode(_match_keys(F.col("req_email"), F.col("req_phone"), F.col("req_name"))).alias("_key"))
     columns = ["request_id", "record_id", "nct_id", "site_pos", "contact_pos", "facility", "role"]
-    return by_email.select(*columns).unionByName(by_phone.select(*columns)).distinct()
+    return join_lookup(contacts, request_side, "_key").select(*columns).distinct()
 
 
 def erase_contacts(raw: DataFrame, matches: DataFrame) -> DataFrame:
