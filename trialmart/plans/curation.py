@@ -15,7 +15,7 @@ from trialmart.plans import star
 from trialmart.plans.analytics import site_elements
 from trialmart.plans.staging import FULL_DATE_FIELDS, stage_studies, staged_trial_records
 from trialmart.session import new_run_dir
-from trialmart.sources.sinks import publish
+from trialmart.sources.sinks import publish_and_read
 from trialmart.sources.tables import COUNTRY_CODES, ERASURE_REQUESTS, read_table, read_trial_records
 
 NCT_ID = "protocolSection.identificationModule.nctId"
@@ -212,8 +212,7 @@ def run_dedupe_latest_study_version(spark: SparkSession, folder: str) -> DataFra
 def run_enrich_country_codes(spark: SparkSession, folder: str) -> DataFrame:
     enriched = enrich_countries(star.dim_country(staged_trial_records(spark, folder)),
                                 read_table(spark, folder, COUNTRY_CODES))
-    table = publish(enriched, "intermediate", "dim_country_enriched", new_run_dir(spark, "enriched"))
-    return spark.table(table)
+    return publish_and_read(enriched, "intermediate", "dim_country_enriched")
 
 
 def run_unmatched_site_countries(spark: SparkSession, folder: str) -> DataFrame:
@@ -222,9 +221,8 @@ def run_unmatched_site_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_surrogate_keys_for_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     stg = staged_trial_records(spark, folder)
-    root = new_run_dir(spark, "keyed-star")
     for name, df in keyed_star(stg).items():
-        df.write.mode("overwrite").parquet(f"{root}/{name}")
+        publish_and_read(df, "intermediate", f"{name}_keyed")
     return surrogate_keys(stg)
 
 

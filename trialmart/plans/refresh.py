@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trialmart.operators.quality import CHECK_COLUMNS, QualityGateError, run_checks
 from trialmart.plans import reports, star
@@ -74,14 +73,7 @@ def publish_star_schema(spark: SparkSession, stg: DataFrame, root: str) -> DataF
     return relation_sizes(spark, published)
 
 
-def report_sort_order(name: str):
-    """Row order of each exported report."""
-    return {
-        "trials_by_type_and_phase": [F.asc_nulls_first("study_type"), F.desc("trial_count"),
-                                     F.asc_nulls_first("phases")],
-        "top_conditions": [F.asc("rnk"), F.asc_nulls_first("condition_name")],
-        "trials_by_country": [F.asc("rnk"), F.asc_nulls_first("country")],
-    }[name]
+report_sort_order = reports.report_order
 
 
 def export_reports(spark: SparkSession, marts: dict[str, DataFrame], folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ from trialmart.functions.labels import percent_half_up
 from trialmart.operators.ranking import rank_desc
 from trialmart.plans.staging import staged_trial_records
 from trialmart.plans.star import bridge_study_condition, bridge_study_country, fact_study
+from trialmart.sources.sinks import export_csv, publish_and_read, warehouse_root
 
 REPORT_ORDER = {
     "trials_by_type_and_phase": ["study_type", "phases", "trial_count"],
@@ -45,13 +46,34 @@ def trials_by_country(bridge: DataFrame) -> DataFrame:
             .orderBy("rnk", "country"))
 
 
+def report_order(name: str) -> list:
+    """Row order of each report: its sort keys, then the group key as the last tie-break."""
+    return {
+        "trials_by_type_and_phase": [F.asc_nulls_first("study_type"), F.desc("trial_count"),
+                                     F.asc_nulls_first("phases")],
+        "top_conditions": [F.asc("rnk"), F.asc_nulls_first("condition_name")],
+        "trials_by_country": [F.asc("rnk"), F.asc_nulls_first("country")],
+    }[name]
+
+
+def publish_and_export(report: DataFrame, name: str) -> DataFrame:
+    """Publish a report in the marts layer, export it as one CSV file, return it in order."""
+    spark = report.sparkSession
+    stored = publish_and_read(report, "marts", name)
+    export_csv(stored.select(*REPORT_ORDER[name]), f"{warehouse_root(spark)}/exports/{name}", report_order(name))
+    return stored.select(*REPORT_ORDER[name]).orderBy(*report_order(name))
+
+
 def report_trials_by_type_and_phase(spark: SparkSession, folder: str) -> DataFrame:
-    return trials_by_type_and_phase(fact_study(staged_trial_records(spark, folder)))
+    report = trials_by_type_and_phase(fact_study(staged_trial_records(spark, folder)))
+    return publish_and_export(report, "trials_by_type_and_phase")
 
 
 def report_top_conditions(spark: SparkSession, folder: str) -> DataFrame:
-    return top_conditions(bridge_study_condition(staged_trial_records(spark, folder)))
+    report = top_conditions(bridge_study_condition(staged_trial_records(spark, folder)))
+    return publish_and_export(report, "top_conditions")
 
 
 def report_trials_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return trials_by_country(bridge_study_country(staged_trial_records(spark, folder)))
+    report = trials_by_country(bridge_study_country(staged_trial_records(spark, folder)))
+    return publish_and_export(report, "trials_by_country")

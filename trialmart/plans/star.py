@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trialmart.functions.dates import calendar_columns, days_between
 from trialmart.operators.dimensional import array_dimension, bridge, dimension, struct_array_dimension
 from trialmart.plans.staging import ARRAY_COLUMNS, STAGING_COLUMN_NAMES, staged_trial_records
+from trialmart.sources.sinks import publish_and_read
 
 CALENDAR_START = dt.date(2010, 1, 1)
 CALENDAR_END_EXCLUSIVE = dt.date(2030, 12, 31)
@@ -85,7 +86,8 @@ def bridge_study_country(stg: DataFrame, dim: DataFrame | None = None) -> DataFr
 # Entry points over a source folder ------------------------------------------------
 
 def build_fact_study(spark: SparkSession, folder: str) -> DataFrame:
-    return fact_study(staged_trial_records(spark, folder))
+    """The study fact, published as ``intermediate.fact_study``."""
+    return publish_and_read(fact_study(staged_trial_records(spark, folder)), "intermediate", "fact_study")
 
 
 def build_dim_date(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +100,8 @@ def build_dim_study_type(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_dim_condition(spark: SparkSession, folder: str) -> DataFrame:
-    return dim_condition(staged_trial_records(spark, folder))
+    """The condition dimension, published as ``intermediate.dim_condition``."""
+    return publish_and_read(dim_condition(staged_trial_records(spark, folder)), "intermediate", "dim_condition")
 
 
 def build_dim_intervention(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,6 +23,17 @@ CSV_OPTIONS = {
 }
 
 
+def warehouse_root(spark: SparkSession) -> str:
+    """Where published layers live: a fixed folder below the shared folder."""
+    from trialmart.session import shared_dir
+    return f"{shared_dir(spark)}/warehouse"
+
+
+def publish_and_read(df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Publish ``df`` as ``layer.name`` in the shared warehouse and return the stored table."""
+    return df.sparkSession.table(publish(df, layer, name, warehouse_root(df.sparkSession)))
+
+
 def ensure_namespace(spark: SparkSession, layer: str, root: str | None = None) -> None:
     """Create the layer's namespace if missing, storing its tables below ``root``."""
     location = f" LOCATION '{root.rstrip('/')}/{layer}.db'" if root else ""
