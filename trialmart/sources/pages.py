@@ -109,8 +109,7 @@ def walk_chains(spark: SparkSession, nodes: DataFrame, checkpoint: bool = True,
         if checkpoint:
             jumps = cut_lineage(jumps, spark)
         span *= 2
-    last = Window.partitionBy("chain").orderBy(F.desc("step"))
-    tail = reached.withColumn("_r", F.row_number().over(last)).where("_r = 1").drop("_r")
+    tail = reached.groupBy("chain").agg(F.max_by("node", "step").alias("node"))
     ends = (tail.join(links, ["chain", "node"])
             .join(known.withColumn("_known", F.lit(True)), ["chain", "succ"], "left")
             .select("chain", F.col("node").alias("end_node"), "succ",
