@@ -2,9 +2,10 @@
 
 Both iterate joins of an edge table with a per-node state table and cut the lineage
 after every round (see ``trialmart.session.cut_lineage``), so a lost executor costs one
-round and plans stay small. The state table is broadcast only when the node count,
-measured once, is below the broadcast limit; otherwise rounds use shuffle joins where
-adaptive execution splits the partitions of very high-degree nodes.
+round and plans stay small. Component labels are broadcast only when the number of
+labelled nodes, measured once, is below the broadcast limit; PageRank state always
+uses shuffle joins, where adaptive execution splits the partitions of very high-degree
+nodes.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ def min_label_components(left_nodes: DataFrame, edges: DataFrame, max_rounds: in
     return left, right
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 1e-5,
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5,
              max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their score uniformly.
 
@@ -68,7 +69,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
     base = cut_lineage(nodes.select("node").distinct().join(degree.withColumnRenamed("src", "node"), "node", "left")
                        .select("node", F.coalesce("deg", F.lit(0)).alias("deg")))
     n = base.count()
-    small = n <= BROADCAST_ROW_LIMIT
     tol = rel_tol * (1.0 - damping) / n * (1.0 - damping) / damping
     edges = cut_lineage(edges)
     seed = base.select(F.col("node").alias("dst"), "deg", F.lit(0.0).alias("share"))
@@ -78,8 +78,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
         if round_no % check_every == 0:
             previous = state.persist()
         shares = state.where("deg > 0").select(F.col("node").alias("src"), (F.col("x") / F.col("deg")).alias("share"))
-        received = edges.join(_maybe_broadcast(shares, small), "src").select("dst", F.lit(None).cast("long").alias("deg"),
-                                                                             "share")
+        # A shuffle join: the per-round state is one row per node, which grows with the graph.
+        received = edges.join(shares, "src").select("dst", F.lit(None).cast("long").alias("deg"), "share")
         state = (seed.unionByName(received).groupBy("dst")
                  .agg(F.max("deg").alias("deg"), F.sum("share").alias("_in"))
                  .select(F.col("dst").alias("node"), "deg",
