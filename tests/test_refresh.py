@@ -77,3 +77,13 @@ def test_full_refresh_gates_reports(spark, sf_dir):
     assert os.path.exists(reports_dir) == passed
     checks = spark.read.parquet(f"{root}/checks").count()
     assert checks == 12
+
+
+def test_views_over_published_tables(spark, sf_dir):
+    from trialmart.sources.sinks import publish, publish_view
+    stg = staged_trial_records(spark, sf_dir)
+    root = new_run_dir(spark, "views-test")
+    publish(star.fact_study(stg), "intermediate", "fact_study", root)
+    view = publish_view(spark, "marts", "study_count_by_status",
+                        "SELECT overall_status, COUNT(*) AS n FROM intermediate.fact_study GROUP BY overall_status", root)
+    assert spark.table(view).agg({"n": "sum"}).first()[0] == stg.count()

@@ -34,13 +34,17 @@ def fact_study(stg: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return stg.select(*keep, *kept, days_between(F.col("start_date"), F.col("completion_date")).alias("duration_days"))
 
 
+def date_spine(spark: SparkSession, start: dt.date, end_exclusive: dt.date, name: str = "the_date") -> DataFrame:
+    """One row per day in ``[start, end_exclusive)``, generated in parallel."""
+    days = (end_exclusive - start).days
+    spine = spark.range(0, days, 1, numPartitions=max(1, min(8, days // 1000 + 1)))
+    return spine.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias(name))
+
+
 def dim_date(spark: SparkSession, start: dt.date = CALENDAR_START,
              end_exclusive: dt.date = CALENDAR_END_EXCLUSIVE) -> DataFrame:
     """One row per day in ``[start, end_exclusive)`` with 28 calendar attributes."""
-    days = (end_exclusive - start).days
-    spine = spark.range(0, days, 1, numPartitions=max(1, min(8, days // 1000 + 1)))
-    day = F.date_add(F.lit(start), F.col("id").cast("int"))
-    return spine.select(day.alias("d")).select(*calendar_columns(F.col("d")))
+    return date_spine(spark, start, end_exclusive, "d").select(*calendar_columns(F.col("d")))
 
 
 def dim_study_type(stg: DataFrame) -> DataFrame:

@@ -48,6 +48,25 @@ def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> st
     return table
 
 
+def publish_view(spark: SparkSession, layer: str, name: str, select_sql: str, root: str | None = None) -> str:
+    """Expose a query over published tables as the persistent view ``layer.name``.
+
+    Views are re-evaluated on every read, like the lightweight layers of a warehouse;
+    use ``publish`` when a relation is read often enough to be worth storing.
+    """
+    ensure_namespace(spark, layer, root)
+    view = f"`{layer}`.`{name}`"
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS {select_sql}")
+    return view
+
+
+def publish_temp_view(df: DataFrame, layer: str, name: str) -> str:
+    """Expose a DataFrame for SQL in this session as ``<layer>__<name>``."""
+    view = f"{layer}__{name}"
+    df.createOrReplaceTempView(view)
+    return view
+
+
 def relation_sizes(spark: SparkSession, published: list[tuple[str, str]]) -> DataFrame:
     """(layer, relation, row_count) of published tables, as one lazy union."""
     parts = [spark.table(f"`{layer}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))
