@@ -50,18 +50,20 @@ def min_label_components(left_nodes: DataFrame, edges: DataFrame, max_rounds: in
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5,
-             max_rounds: int = 2000, check_every: int = 10) -> DataFrame:
+             max_rounds: int = 1000, check_every: int = 2) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their score uniformly.
 
-    ``nodes``: (node) ids; ``edges``: directed (src, dst) pairs (give both directions for
-    an undirected graph). Scores sum to 1.
+    ``nodes``: (node) ids; ``edges``: (src, dst) pairs given in both directions (an
+    undirected graph). Scores sum to 1.
 
     With the dangling mass spread like the teleport vector, the scores equal the
-    solution of the leaky system x = (1 - d)/N + d * sum(x(u)/deg(u)) rescaled to sum 1,
-    so a round needs no global sum: it is one join and one aggregation that reads the
-    previous round once. Every ``check_every`` rounds the state is checkpointed and
-    iteration stops once the remaining error, bounded by d/(1-d) times the round's L1
-    change, is below ``rel_tol`` of the smallest possible score (1-d)/N.
+    solution of the leaky system x = (1 - d)/N + d A D^-1 x rescaled to sum 1. For an
+    undirected graph d A D^-1 has a real spectrum inside [-d, d], so the system is
+    solved by Chebyshev semi-iteration: error shrinks by about 0.56 per round at
+    d = 0.85 instead of 0.85 for plain power iteration, and a round needs no global
+    sums (one join and one aggregation). Every round is checkpointed; iteration stops
+    once the remaining error, bounded by d/(1-d) times the round's L1 change, is below
+    ``rel_tol`` of the smallest possible score (1-d)/N.
     """
     spark = nodes.sparkSession
     edges = edges.select("src", "dst").distinct()
@@ -69,26 +71,27 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
     base = cut_lineage(nodes.select("node").distinct().join(degree.withColumnRenamed("src", "node"), "node", "left")
                        .select("node", F.coalesce("deg", F.lit(0)).alias("deg")))
     n = base.count()
-    tol = rel_tol * (1.0 - damping) / n * (1.0 - damping) / damping
+    teleport = (1.0 - damping) / n
+    tol = rel_tol * teleport * (1.0 - damping) / damping
     edges = cut_lineage(edges)
-    seed = base.select(F.col("node").alias("dst"), "deg", F.lit(0.0).alias("share"))
-    state = base.select("node", "deg", F.lit(1.0 / n).alias("x"))
-    previous = None
+    state = base.select("node", "deg", F.lit(teleport).alias("x"), F.lit(0.0).alias("x_prev"))
+    rho2 = damping * damping
+    omega = 1.0
     for round_no in range(1, max_rounds + 1):
-        if round_no % check_every == 0:
-            previous = state.persist()
+        if round_no == 2:
+            omega = 2.0 / (2.0 - rho2)
+        elif round_no > 2:
+            omega = 1.0 / (1.0 - rho2 * omega / 4.0)
         shares = state.where("deg > 0").select(F.col("node").alias("src"), (F.col("x") / F.col("deg")).alias("share"))
         # A shuffle join: the per-round state is one row per node, which grows with the graph.
-        received = edges.join(shares, "src").select("dst", F.lit(None).cast("long").alias("deg"), "share")
-        state = (seed.unionByName(received).groupBy("dst")
-                 .agg(F.max("deg").alias("deg"), F.sum("share").alias("_in"))
-                 .select(F.col("dst").alias("node"), "deg",
-                         (F.lit((1.0 - damping) / n) + F.lit(damping) * F.col("_in")).alias("x")))
+        received = edges.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("_in"))
+        step = F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
+        new_x = F.lit(omega) * (step - F.col("x_prev")) + F.col("x_prev") if round_no > 1 else step
+        state = (state.join(received.withColumnRenamed("dst", "node"), "node", "left")
+                 .select("node", "deg", new_x.alias("x"), F.col("x").alias("x_prev")))
+        state = cut_lineage(state, spark)
         if round_no % check_every == 0:
-            state = cut_lineage(state, spark)
-            change = (state.join(previous.select("node", F.col("x").alias("_old")), "node")
-                      .agg(F.sum(F.abs(F.col("x") - F.col("_old")))).first()[0])
-            previous.unpersist()
+            change = state.agg(F.sum(F.abs(F.col("x") - F.col("x_prev")))).first()[0]
             if change < tol:
                 break
     total = state.agg(F.sum("x")).scalar()
