@@ -62,3 +62,23 @@ def test_many_batches_and_restart(spark, job, sql_name):
     result = job(spark, landed.landed_stream(spark, source, files_per_batch=1), root)
     con = duckdb_connection(folder)
     assert_same_rows(spark_rows(result), duckdb_rows(con, reference_sql(sql_name)))
+
+
+def test_incremental_fact_and_bridge_follow_current_versions(spark):
+    from pyspark.sql import functions as F
+    from trialmart.plans import star
+    from trialmart.plans.curation import current_documents
+    from trialmart.plans.staging import stage_studies
+    folder = data_dir("odd")
+    split = _split_source(spark, folder, 3)
+    root = new_run_dir(spark, "stream-fact")
+    landed.refresh_current_studies(spark, landed.landed_stream(spark, split.replace("file:", "") + "/*",
+                                                               name="part", files_per_batch=1), root, buckets=4)
+    raw = read_trial_records(spark, folder)
+    expected = star.fact_study(stage_studies(current_documents(raw).drop("n_documents")))
+    got = spark.read.parquet(f"{root}/fact_study").drop("bucket")
+    assert sorted(map(str, got.select("nct_id", "overall_status", "start_date").collect())) == \
+        sorted(map(str, expected.select("nct_id", "overall_status", "start_date").collect()))
+    bridge = spark.read.parquet(f"{root}/bridge_study_condition").drop("bucket")
+    want = star.bridge_study_condition(stage_studies(current_documents(raw).drop("n_documents")))
+    assert sorted(map(str, bridge.collect())) == sorted(map(str, want.select(*bridge.columns).collect()))

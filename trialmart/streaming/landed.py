@@ -19,7 +19,7 @@ from trialmart.plans import star
 from trialmart.plans.checks import ACCEPTED_STUDY_TYPES
 from trialmart.plans.staging import FULL_DATE_FIELDS, stage_studies
 from trialmart.sources.schemas import raw_record_schema
-from trialmart.sources.storage import is_complete, list_dirs
+from trialmart.sources.storage import exists
 from trialmart.sources.tables import TRIAL_RECORDS
 
 NCT_ID = "protocolSection.identificationModule.nctId"
@@ -113,51 +113,69 @@ def read_validation(spark: SparkSession, root: str) -> DataFrame:
 
 # Incremental current-study table --------------------------------------------------------
 
+DEFAULT_BUCKETS = 64
+
+
 def _version_key() -> F.Column:
     return F.struct(safe_date(path(FULL_DATE_FIELDS["last_update_post_date"])).alias("last_update_post_date"),
                     F.col("landed_at"), F.col("record_id"))
 
 
-def _latest_committed(spark: SparkSession, root: str, below: int) -> int | None:
-    versions = []
-    for name in list_dirs(spark, f"{root}/current"):
-        if name.startswith("v="):
-            v = int(name[2:])
-            if v < below and is_complete(spark, f"{root}/current/{name}"):
-                versions.append(v)
-    return max(versions) if versions else None
+def study_bucket(nct_id: F.Column, buckets: int) -> F.Column:
+    """Hash bucket of a study id; the current table, fact and bridge share it."""
+    return F.pmod(F.xxhash64(nct_id), F.lit(buckets)).cast("int")
+
+
+def _replace_buckets(spark: SparkSession, rows: DataFrame, root: str, table: str, batch_id: int) -> None:
+    """Overwrite only the buckets present in ``rows`` (dynamic partition overwrite).
+
+    Rows are first written to a staging folder of this batch, because a table cannot be
+    overwritten while the same job still reads it.
+    """
+    staging = f"{root}/_staging/{table}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(staging)
+    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(f"{root}/{table}"))
 
 
-def refresh_current_studies(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def refresh_current_studies(spark: SparkSession, stream: DataFrame, root: str,
+                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Keep the newest document per study, upserting the fact and condition bridge.
 
-    Each batch merges its candidates with the previous committed version of the current
-    table and writes version ``v=<batch id>``; studies whose newest document changed get
-    their fact row and bridge rows replaced. An older document landing late never wins,
-    because the newest version is chosen by the version key, not by arrival.
+    Tables are partitioned by a hash bucket of the study id. Each batch reads and
+    rewrites only the buckets its studies fall in: the batch's newest document per study
+    is merged with the stored current rows of those buckets (newest version key wins, so
+    an older document landing late never replaces a newer one), and studies whose
+    current document changed get their fact row and bridge rows replaced. Merging is
+    idempotent, so a replayed batch rewrites the same rows.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        previous = _latest_committed(spark, root, batch_id)
         batch = batch.persist()
         batch.where(path(NCT_ID).isNull()).write.mode("overwrite").parquet(_batch_dir(root, "set_aside", batch_id))
         docs = batch.where(path(NCT_ID).isNotNull()).select(
-            path(NCT_ID).alias("nct_id"), _version_key().alias("_v"), "record_id", "landed_at",
-            "protocolSection", "hasResults")
-        if previous is not None:
-            docs = spark.read.parquet(f"{root}/current/v={previous}").unionByName(docs)
+            path(NCT_ID).alias("nct_id"), study_bucket(path(NCT_ID), buckets).alias("bucket"),
+            _version_key().alias("_v"), "record_id", "landed_at", "protocolSection", "hasResults")
+        touched = [r.bucket for r in docs.select("bucket").distinct().collect()]
+        if not touched:
+            batch.unpersist()
+            return
+        if exists(spark, f"{root}/current"):
+            stored = spark.read.parquet(f"{root}/current").where(F.col("bucket").isin(touched))
+            docs = stored.select(*docs.columns).unionByName(docs)
         winners = docs.groupBy("nct_id").agg(F.max("_v").alias("_v"))
-        current = docs.join(winners, ["nct_id", "_v"], "left_semi")
-        current.write.mode("overwrite").parquet(f"{root}/current/v={batch_id}")
-        stored = spark.read.parquet(f"{root}/current/v={batch_id}")
-        changed_ids = batch.select("record_id").join(stored.select("record_id", "nct_id"), "record_id")
-        changed = stored.join(changed_ids.select("nct_id").distinct(), "nct_id", "left_semi")
-        staged = stage_studies(changed.drop("nct_id", "_v"))
+        merged = docs.join(winners, ["nct_id", "_v"], "left_semi")
+        _replace_buckets(spark, merged, root, "current", batch_id)
+        current = spark.read.parquet(f"{root}/current").where(F.col("bucket").isin(touched))
+        changed = (current.join(batch.select("record_id"), "record_id", "left_semi")
+                   .select("nct_id").distinct())
+        staged = stage_studies(current.join(changed, "nct_id", "left_semi").drop("nct_id", "_v"))
         for name, build in (("fact_study", star.fact_study), ("bridge_study_condition", star.bridge_study_condition)):
-            fresh = build(staged)
-            if previous is not None:
-                old = spark.read.parquet(f"{root}/{name}/v={previous}")
-                fresh = old.join(changed_ids.select("nct_id").distinct(), "nct_id", "left_anti").unionByName(fresh)
-            fresh.write.mode("overwrite").parquet(f"{root}/{name}/v={batch_id}")
+            fresh = build(staged).withColumn("bucket", study_bucket(F.col("nct_id"), buckets))
+            if exists(spark, f"{root}/{name}"):
+                kept = (spark.read.parquet(f"{root}/{name}").where(F.col("bucket").isin(touched))
+                        .join(changed, "nct_id", "left_anti"))
+                fresh = kept.select(*fresh.columns).unionByName(fresh)
+            _replace_buckets(spark, fresh, root, name, batch_id)
         batch.unpersist()
 
     run_until_caught_up(stream, handle, f"{root}/_checkpoint")
@@ -165,8 +183,7 @@ def refresh_current_studies(spark: SparkSession, stream: DataFrame, root: str) -
 
 
 def read_current_studies(spark: SparkSession, root: str) -> DataFrame:
-    latest = _latest_committed(spark, root, 1 << 62)
-    current = spark.read.parquet(f"{root}/current/v={latest}")
+    current = spark.read.parquet(f"{root}/current")
     return current.select("nct_id", "record_id", F.col("_v.last_update_post_date").alias("last_update_post_date"),
                           path("protocolSection.statusModule.overallStatus").alias("overall_status"),
                           path("protocolSection.designModule.enrollmentInfo.count").alias("enrollment_count"),
