@@ -94,6 +94,7 @@ def test_long_chain_walk(spark):
 
 
 def test_line_classification(spark):
+    # Made-up landed lines, including deliberately truncated and mistyped documents.
     lines = [
         "﻿" + json.dumps({"protocolSection": {"identificationModule": {"nctId": "N1"}}}),
         json.dumps({"protocolSection": {"designModule": {"enrollmentInfo": {"count": 5}}}, "extra": 1}) + "\r",

@@ -59,3 +59,19 @@ def test_quality_gate_shape(spark, sf_dir):
     rows = checks.run_quality_gate(spark, sf_dir).collect()
     assert len(rows) == 12
     assert all(r.passed == (r.failures == 0) for r in rows)
+
+
+def test_bridges_agree_with_their_dimensions(spark, sf_dir):
+    from trialmart.plans.staging import staged_trial_records
+    stg = staged_trial_records(spark, sf_dir)
+    pairs = [
+        (star.bridge_study_condition, star.dim_condition, ["condition_name"]),
+        (star.bridge_study_intervention, star.dim_intervention, ["intervention_type", "intervention_name"]),
+        (star.bridge_study_country, star.dim_country, ["country"]),
+    ]
+    for build_bridge, build_dim, keys in pairs:
+        dim = build_dim(stg)
+        filtered = build_bridge(stg)
+        assert filtered.select(*keys).join(dim, keys, "left_anti").count() == 0
+        joined = build_bridge(stg, dim=dim)
+        assert sorted(map(tuple, filtered.collect()), key=str) == sorted(map(tuple, joined.collect()), key=str)
