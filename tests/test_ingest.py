@@ -112,3 +112,46 @@ def test_validate_landed_lines_keeps_every_row(spark, sf_dir):
     from trialmart.sources.tables import read_table
     result = ingest.run_validate_landed_lines(spark, sf_dir)
     assert result.count() == read_table(spark, sf_dir, "landed_lines").count()
+
+
+def _fits(value, data_type):
+    from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StringType, StructType
+    if value is None:
+        return True
+    if isinstance(data_type, StructType):
+        return isinstance(value, dict) and all(
+            _fits(value[f.name], f.dataType) for f in data_type.fields if f.name in value)
+    if isinstance(data_type, ArrayType):
+        return isinstance(value, list) and all(_fits(v, data_type.elementType) for v in value)
+    if isinstance(data_type, StringType):
+        return isinstance(value, str)
+    if isinstance(data_type, LongType):
+        return isinstance(value, int) and not isinstance(value, bool)
+    if isinstance(data_type, BooleanType):
+        return isinstance(value, bool)
+    if isinstance(data_type, DoubleType):
+        return isinstance(value, (int, float)) and not isinstance(value, bool)
+    return True
+
+
+def _classify(line):
+    from trialmart.sources.schemas import study_document_schema
+    text = line[1:] if line.startswith("﻿") else line
+    text = text.rstrip()
+    if text == "":
+        return "blank"
+    try:
+        value = json.loads(text)
+    except ValueError:
+        return "malformed"
+    if not isinstance(value, dict):
+        return "malformed"
+    return "valid" if _fits(value, study_document_schema()) else "type_mismatch"
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_line_classification_matches_python_parser(spark, scale):
+    from trialmart.sources.tables import read_table
+    lines = read_table(spark, data_dir(scale), "landed_lines")
+    rows = classify_lines(lines).select("line", "status").collect()
+    assert [r.status for r in rows] == [_classify(r.line) for r in rows]
