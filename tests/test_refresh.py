@@ -77,6 +77,13 @@ def test_full_refresh_gates_reports(spark, sf_dir):
     assert os.path.exists(reports_dir) == passed
     checks = spark.read.parquet(f"{root}/checks").count()
     assert checks == 12
+    # A rerun over the same input and folder reuses the landing and gives the same rows.
+    try:
+        again = refresh.full_refresh(spark, pages, root)
+    except QualityGateError as failure:
+        again = failure.rows
+    assert [tuple(r) for r in again] == [tuple(r) for r in rows]
+    assert spark.table("staging.stg_study").count() == spark.read.parquet(f"{root}/landing/study_rows").count()
 
 
 def test_views_over_published_tables(spark, sf_dir):
