@@ -155,3 +155,14 @@ def test_line_classification_matches_python_parser(spark, scale):
     lines = read_table(spark, data_dir(scale), "landed_lines")
     rows = classify_lines(lines).select("line", "status").collect()
     assert [r.status for r in rows] == [_classify(r.line) for r in rows]
+
+
+def test_prefix_sums_match_running_totals(spark):
+    from trialmart.operators.sequences import prefix_sums
+    rows = [("a", i, i % 4) for i in range(23)] + [("b", 0, 5), ("b", 1, 7)]
+    df = spark.createDataFrame(rows, "chain string, step bigint, n bigint")
+    got = {(r.chain, r.step): r.prefix for r in prefix_sums(df, ["chain"], "step", "n").collect()}
+    running = {}
+    for chain, step, n in sorted(rows):
+        running[chain] = running.get(chain, 0) + n
+        assert got[(chain, step)] == running[chain]

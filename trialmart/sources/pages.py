@@ -23,6 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trialmart.operators.sequences import prefix_sums
 from trialmart.session import cut_lineage
 
 PAGE_BODY_SCHEMA = "studies ARRAY<STRING>, nextPageToken STRING"
@@ -121,13 +122,15 @@ def walk_chains(spark: SparkSession, nodes: DataFrame, checkpoint: bool = True,
 def apply_cap(reached_pages: DataFrame, cap: int | None) -> DataFrame:
     """Keep pages while the studies taken before them are fewer than ``cap``.
 
-    The cap is checked before each page, so the last page is taken whole.
+    The cap is checked before each page, so the last page is taken whole. Running
+    totals along each chain come from a parallel prefix sum over the page steps.
     """
     if cap is None:
         return reached_pages
-    before = Window.partitionBy("chain").orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    taken = F.coalesce(F.sum(F.size("studies")).over(before), F.lit(0))
-    return reached_pages.withColumn("_taken", taken).where(F.col("_taken") < cap).drop("_taken")
+    sized = reached_pages.withColumn("_n", F.size("studies").cast("long"))
+    totals = prefix_sums(sized.select("chain", "step", "_n"), ["chain"], "step", "_n", "_through")
+    kept = totals.where(F.col("_through") - F.col("_n") < cap).select("chain", "step")
+    return reached_pages.join(kept, ["chain", "step"], "left_semi")
 
 
 def reached_pages(spark: SparkSession, pages: DataFrame, cap: int | None = None,
