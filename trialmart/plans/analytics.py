@@ -314,6 +314,23 @@ def date_quality_profile(raw: DataFrame) -> DataFrame:
     return counts.selectExpr(f"stack({len(DATE_FIELDS)}, {parts}) as (field, missing, parsed, month_only, unparsed)")
 
 
+def enrollment_by_country(raw: DataFrame) -> DataFrame:
+    """Per site country: distinct studies and the summed enrollment of their current
+    documents (newest version per study), so re-landed documents are not counted twice.
+
+    The study-country pairs are distinct before the join, and the join is on the study
+    id, so a country holding a third of all sites adds no hot join key.
+    """
+    from trialmart.plans.curation import current_documents
+    current = stage_studies(current_documents(raw).drop("n_documents"))
+    pairs = bridge_study_country(current).where(F.col("nct_id").isNotNull())
+    enrollment = current.select("nct_id", "enrollment_count")
+    return (pairs.join(enrollment, "nct_id").groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_studies"),
+        F.count("enrollment_count").alias("with_enrollment"),
+        F.sum("enrollment_count").cast("long").alias("total_enrollment")))
+
+
 # Entry points over a source folder ------------------------------------------------
 
 def run_trials_by_status(spark, folder):
@@ -416,5 +433,9 @@ def run_build_dim_site(spark, folder):
     return build_dim_site(read_trial_records(spark, folder))
 
 
+def run_enrollment_by_country(spark, folder):
+    return enrollment_by_country(read_trial_records(spark, folder))
+
+
 def run_date_quality_profile(spark, folder):
     return date_quality_profile(read_trial_records(spark, folder))

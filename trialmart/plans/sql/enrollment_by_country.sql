@@ -1,0 +1,17 @@
+-- Per site country: distinct studies and summed enrollment of each study's newest document.
+WITH newest AS (
+    SELECT * FROM (
+        SELECT t.*, row_number() OVER (PARTITION BY protocolSection.identificationModule.nctId ORDER BY
+            TRY_CAST(protocolSection.statusModule.lastUpdatePostDateStruct.date AS DATE) DESC NULLS LAST,
+            landed_at DESC, record_id DESC) AS rn
+        FROM trial_records t WHERE protocolSection.identificationModule.nctId IS NOT NULL
+    ) WHERE rn = 1
+), pairs AS (
+    SELECT DISTINCT protocolSection.identificationModule.nctId AS nct_id, l.country AS country,
+           protocolSection.designModule.enrollmentInfo.count AS enrollment_count
+    FROM (SELECT protocolSection, unnest(protocolSection.contactsLocationsModule.locations) AS l FROM newest)
+    WHERE l.country IS NOT NULL
+)
+SELECT country, COUNT(*) AS n_studies, COUNT(enrollment_count) AS with_enrollment,
+       CAST(SUM(enrollment_count) AS BIGINT) AS total_enrollment
+FROM pairs GROUP BY country
