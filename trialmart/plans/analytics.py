@@ -206,17 +206,19 @@ def condition_variant_groups(bridge: DataFrame) -> DataFrame:
         F.sum("listings").cast("long").alias("listings"))
 
 
-def completion_rate_by_intervention(fact: DataFrame, bridge: DataFrame) -> DataFrame:
-    uses = _study_pairs(bridge, "intervention_name")
+def completion_rate_by_intervention(fact: DataFrame, bridge: DataFrame,
+                                    key: str = "intervention_name") -> DataFrame:
+    """Share of the studies using each intervention ``key`` (name or type) that completed."""
+    uses = _study_pairs(bridge, key)
     completed = (fact.where(F.col("nct_id").isNotNull()).groupBy("nct_id")
                  .agg(F.max(F.coalesce(F.col("overall_status") == "COMPLETED", F.lit(False)).cast("int"))
                       .alias("_completed")))
-    per_name = uses.join(completed, "nct_id", "left").groupBy("intervention_name").agg(
+    per_key = uses.join(completed, "nct_id", "left").groupBy(key).agg(
         F.count(F.lit(1)).alias("n_studies"),
         F.sum(F.coalesce("_completed", F.lit(0))).cast("long").alias("n_completed"))
-    rated = per_name.withColumn("completion_rate", F.col("n_completed") / F.col("n_studies"))
+    rated = per_key.withColumn("completion_rate", F.col("n_completed") / F.col("n_studies"))
     return rank_desc(rated, "completion_rate", "rnk").select(
-        "intervention_name", "n_studies", "n_completed", "completion_rate", "rnk")
+        key, "n_studies", "n_completed", "completion_rate", "rnk")
 
 
 # Sites and countries ---------------------------------------------------------------
@@ -425,6 +427,11 @@ def run_completion_rate_by_intervention(spark, folder):
     return completion_rate_by_intervention(fact_study(stg), bridge_study_intervention(stg))
 
 
+def run_completion_rate_by_intervention_type(spark, folder):
+    stg = staged_trial_records(spark, folder)
+    return completion_rate_by_intervention(fact_study(stg), bridge_study_intervention(stg), "intervention_type")
+
+
 def run_duration_timeline_by_start_year(spark, folder):
     return duration_timeline_by_start_year(_fact(spark, folder))
 

@@ -1,0 +1,13 @@
+-- Share of the studies using each intervention type that completed, ranked.
+WITH uses AS (
+    SELECT DISTINCT nct_id, intervention_type FROM bridge_study_intervention WHERE nct_id IS NOT NULL
+), done AS (
+    SELECT nct_id, MAX(CASE WHEN overall_status = 'COMPLETED' THEN 1 ELSE 0 END) AS completed
+    FROM fact_study WHERE nct_id IS NOT NULL GROUP BY nct_id
+), per_type AS (
+    SELECT u.intervention_type, COUNT(*) AS n_studies, CAST(SUM(COALESCE(d.completed, 0)) AS BIGINT) AS n_completed
+    FROM uses u LEFT JOIN done d ON u.nct_id = d.nct_id GROUP BY u.intervention_type
+)
+SELECT intervention_type, n_studies, n_completed, n_completed / n_studies AS completion_rate,
+       CAST(rank() OVER (ORDER BY n_completed / n_studies DESC) AS BIGINT) AS rnk
+FROM per_type
