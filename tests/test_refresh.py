@@ -94,3 +94,24 @@ def test_views_over_published_tables(spark, sf_dir):
     view = publish_view(spark, "marts", "study_count_by_status",
                         "SELECT overall_status, COUNT(*) AS n FROM intermediate.fact_study GROUP BY overall_status", root)
     assert spark.table(view).agg({"n": "sum"}).first()[0] == stg.count()
+
+
+def test_full_refresh_exports_after_a_pass(spark):
+    """Made-up listing pages holding the six hand-written studies: every check passes."""
+    import json
+    from trialmart.sources.sinks import file_lines
+    from tests.test_fixture_studies import STUDIES
+    first = json.dumps({"studies": [json.loads(s) for s in STUDIES[:3]], "nextPageToken": "t1"})
+    second = json.dumps({"studies": [json.loads(s) for s in STUDIES[3:]]})
+    pages = spark.createDataFrame(
+        [(1, "all", None, "2024-01-01 00:00:00", 200, first), (2, "all", "t1", "2024-01-01 00:00:01", 200, second)],
+        "page_id bigint, chain string, page_token string, fetched_at string, http_status int, body string",
+    ).selectExpr("page_id", "chain", "page_token", "cast(fetched_at as timestamp) fetched_at", "http_status", "body")
+    root = new_run_dir(spark, "refresh-pass")
+    rows = refresh.full_refresh(spark, pages, root)
+    assert len(rows) == 12 and all(r["passed"] for r in rows)
+    lines = [r.line for r in file_lines(spark, f"{root}/reports/top_conditions", "t").orderBy("line_no").collect()]
+    assert lines == ["rnk,condition_name,trial_count", "1,Asthma,3", "2,Diabetes,2", "3,asthma,1"]
+    lines = [r.line for r in file_lines(spark, f"{root}/reports/trials_by_country", "t").orderBy("line_no").collect()]
+    assert lines == ["country,trial_count,rnk,pct_of_total", "France,2,1,33.33", "Spain,2,1,33.33",
+                     "Atlantis,1,3,16.67", '"Korea, Republic of",1,3,16.67']
