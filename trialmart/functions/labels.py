@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Functions of this module run inside Python workers. Shipping them by value lets
+# executors run them without the package installed, as long as PySpark is.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def join_labels(values: Column, separator: str = "/") -> Column:
     """Join an array's elements in stored order; NULL for a NULL or empty array.

@@ -6,12 +6,18 @@ Apply them to distinct names only; Spark aggregates the listings first.
 from __future__ import annotations
 
 import re
+import sys
 import unicodedata
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Functions of this module run inside Python workers. Shipping them by value lets
+# executors run them without the package installed, as long as PySpark is.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _NON_WORD = re.compile(r"[\W_]+", re.UNICODE)
 
 

@@ -23,14 +23,20 @@ from __future__ import annotations
 
 import json
 import os
+import sys
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Iterator
 
+from pyspark import cloudpickle
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+# Functions of this module run inside Python workers. Shipping them by value lets
+# executors run them without the package installed, as long as PySpark is.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 LISTING_SCHEMA = "chain string, page_token string, position int, nct_id string, study_json string"
 RETRY_STATUSES = {429, 500, 502, 503, 504}
 
