@@ -38,3 +38,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf_dir):
         results.append(sorted(tuple(r) for r in reports.trials_by_country(star.bridge_study_country(stg)).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
+
+
+def test_small_lookups_are_broadcast(spark, sf_dir):
+    from trialmart.plans import analytics, curation
+    for df in (curation.run_find_person_contacts(spark, sf_dir), analytics.run_trials_by_start_quarter(spark, sf_dir),
+               curation.run_unmatched_site_countries(spark, sf_dir)):
+        df.collect()
+        plan = _plan(df)
+        assert "BroadcastHashJoin" in plan
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_page_walk_uses_equi_joins_only(spark, sf_dir):
+    from trialmart.plans import ingest
+    df = ingest.run_audit_page_chains(spark, sf_dir)
+    df.collect()
+    plan = _plan(df)
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
