@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from trialmart.operators.graph import min_label_components, pagerank
+from trialmart.operators.graph import connected_components, pagerank
 from trialmart.plans import network
 
 
@@ -41,13 +41,16 @@ def test_pagerank_matches_power_iteration(spark):
         assert abs(got[v] - expected[v]) <= 1e-4 * expected[v]
 
 
-def test_components_label_with_smallest_left_node(spark):
-    left = spark.createDataFrame([("s3",), ("s1",), ("s2",), ("s9",)], "left string")
-    edges = spark.createDataFrame([("s3", "x"), ("s1", "y"), ("s2", "y"), ("s2", "x"), ("s9", "z")],
-                                  "left string, right string")
-    lab, right = min_label_components(left, edges)
-    assert {r.left: r.label for r in lab.collect()} == {"s1": "s1", "s2": "s1", "s3": "s1", "s9": "s9"}
-    assert {r.right: r.label for r in right.collect()} == {"x": "s1", "y": "s1", "z": "s9"}
+def test_components_follow_long_chains_hubs_and_lone_nodes(spark):
+    chain = [(i, i + 1) for i in range(100, 160)]
+    hub = [(7, i) for i in range(200, 230)] + [(7, 3), (3, 7)]
+    edges = spark.createDataFrame([*chain, *hub, (500, 500), (None, 9)], "src long, dst long")
+    got = {r.node: r.component for r in connected_components(edges).collect()}
+    assert got == {**{i: 100 for i in range(100, 161)}, **{i: 3 for i in [3, 7, *range(200, 230)]}, 500: 500}
+
+
+def test_components_without_edges(spark):
+    assert connected_components(spark.createDataFrame([], "src long, dst long")).count() == 0
 
 
 def test_sponsor_components_match_union_find(spark, small_dir):

@@ -2,55 +2,55 @@
 
 Both iterate joins of an edge table with a per-node state table and cut the lineage
 after every round (see ``trialmart.session.cut_lineage``), so a lost executor costs one
-round and plans stay small. Component labels are broadcast only when the number of
-labelled nodes, measured once, is below the broadcast limit; PageRank state always
-uses shuffle joins, where adaptive execution splits the partitions of very high-degree
-nodes.
+round and plans stay small. State is joined plainly: adaptive execution picks the join
+from measured sizes and splits the partitions of very high-degree nodes. Both run until
+they have converged.
 """
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.operators.joins import BROADCAST_ROW_LIMIT, is_small
 from trialmart.session import cut_lineage
 
 
-def _maybe_broadcast(df: DataFrame, small: bool) -> DataFrame:
-    return F.broadcast(df) if small else df
-
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """Label every node of an undirected graph with the smallest node it can reach.
 
-def min_label_components(left_nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> tuple[DataFrame, DataFrame]:
-    """Connected components of a bipartite graph, labelled by the smallest left node.
+    ``edges``: pairs of comparable ids in any direction; self-links keep a node without
+    neighbours in the result, and pairs with a null are ignored. Returns (node, component).
 
-    ``left_nodes``: (left) ids, whose own id is their initial label; ``edges``: distinct
-    (left, right) pairs. Labels flow left -> right -> left with ``min`` until no left
-    label changes. Returns (left, label) for every left node and (right, label) for
-    every right node that has an edge.
+    Each round first links every larger neighbour of a node to the smallest id around it,
+    then every smaller one, until all nodes hang directly on the smallest of their component.
+    The rounds grow with the logarithm of the component size, not with the longest path.
+    Both steps keep at most one row per edge, and a hub is collapsed by a map-side minimum.
     """
-    spark = edges.sparkSession
-    edges = cut_lineage(edges.select("left", "right").distinct())
-    small = is_small(left_nodes, BROADCAST_ROW_LIMIT)
-    left = cut_lineage(left_nodes.select("left", F.col("left").alias("label")).distinct())
-    for _ in range(max_rounds):
-        right = (edges.join(_maybe_broadcast(left, small), "left")
-                 .groupBy("right").agg(F.min("label").alias("label")))
-        pulled = (edges.join(right, "right").groupBy("left").agg(F.min("label").alias("_pulled")))
-        updated = (left.join(_maybe_broadcast(pulled, small), "left", "left")
-                   .select("left", F.least("label", F.coalesce("_pulled", "label")).alias("label"),
-                           (F.col("_pulled") < F.col("label")).alias("_changed")))
-        updated = cut_lineage(updated, spark)
-        left = updated.drop("_changed")
-        if updated.where("_changed").isEmpty():
-            break
-    right = (edges.join(_maybe_broadcast(left, small), "left")
-             .groupBy("right").agg(F.min("label").alias("label")))
-    return left, right
+    pairs = edges.select(F.col(src).alias("u"), F.col(dst).alias("v")).where("u IS NOT NULL AND v IS NOT NULL")
+    nodes = pairs.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    links = cut_lineage(pairs.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    mark = _fingerprint(links)
+    while True:
+        both = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        larger = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        larger = cut_lineage(larger)
+        lowest = larger.groupBy("u").agg(F.min("v").alias("m"))
+        smaller = larger.join(lowest, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        links = cut_lineage(smaller.unionByName(lowest.select("u", F.col("m").alias("v"))).distinct())
+        before, mark = mark, _fingerprint(links)
+        if mark == before:
+            return nodes.join(links, nodes.node == links.u, "left").select("node", F.coalesce("v", "node").alias("component"))
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    """Equal for equal sets of links: their number and an order-free sum of their hashes."""
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
 
 
-def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5,
-             max_rounds: int = 1000, check_every: int = 2) -> DataFrame:
+def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol: float = 5e-5, check_every: int = 2) -> DataFrame:
     """PageRank with uniform teleport; dangling nodes spread their score uniformly.
 
     ``nodes``: (node) ids; ``edges``: (src, dst) pairs given in both directions (an
@@ -65,7 +65,6 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
     once the remaining error, bounded by d/(1-d) times the round's L1 change, is below
     ``rel_tol`` of the smallest possible score (1-d)/N.
     """
-    spark = nodes.sparkSession
     edges = edges.select("src", "dst").distinct()
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     base = cut_lineage(nodes.select("node").distinct().join(degree.withColumnRenamed("src", "node"), "node", "left")
@@ -77,7 +76,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
     state = base.select("node", "deg", F.lit(teleport).alias("x"), F.lit(0.0).alias("x_prev"))
     rho2 = damping * damping
     omega = 1.0
-    for round_no in range(1, max_rounds + 1):
+    for round_no in itertools.count(1):
         if round_no == 2:
             omega = 2.0 / (2.0 - rho2)
         elif round_no > 2:
@@ -89,7 +88,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
         new_x = F.lit(omega) * (step - F.col("x_prev")) + F.col("x_prev") if round_no > 1 else step
         state = (state.join(received.withColumnRenamed("dst", "node"), "node", "left")
                  .select("node", "deg", new_x.alias("x"), F.col("x").alias("x_prev")))
-        state = cut_lineage(state, spark)
+        state = cut_lineage(state)
         if round_no % check_every == 0:
             change = state.agg(F.sum(F.abs(F.col("x") - F.col("x_prev")))).first()[0]
             if change < tol:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmart.operators.graph import min_label_components, pagerank
+from trialmart.operators.graph import connected_components, pagerank
 from trialmart.operators.nested import path
+from trialmart.session import cut_lineage
 from trialmart.sources.tables import read_trial_records
 
 SPONSOR = "protocolSection.sponsorCollaboratorsModule.leadSponsor.name"
@@ -39,23 +40,29 @@ def sponsor_components(raw: DataFrame) -> DataFrame:
     """Per sponsor: its component (smallest sponsor name in it) and the component's
     numbers of sponsor and site nodes."""
     sponsors, _, edges = sponsor_site_graph(raw)
-    left, right = min_label_components(sponsors.select(F.col("sponsor").alias("left")),
-                                       edges.select(F.col("sponsor").alias("left"), F.col("site").alias("right")))
-    sponsor_counts = left.groupBy("label").agg(F.count(F.lit(1)).alias("component_sponsors"))
-    site_counts = right.groupBy("label").agg(F.count(F.lit(1)).alias("component_sites"))
-    return (left.join(sponsor_counts, "label").join(site_counts, "label", "left")
-            .select(F.col("left").alias("lead_sponsor_name"), F.col("label").alias("component"),
-                    "component_sponsors",
-                    F.coalesce("component_sites", F.lit(0)).cast("long").alias("component_sites")))
+    own = sponsors.select(_sponsor_node().alias("src"), _sponsor_node().alias("dst"))
+    labels = cut_lineage(connected_components(own.unionByName(edges.select(_sponsor_node().alias("src"), _site_node().alias("dst")))))
+    is_sponsor = F.col("node").startswith("s:")
+    sizes = labels.groupBy("component").agg(F.count_if(is_sponsor).alias("component_sponsors"), F.count_if(~is_sponsor).alias("component_sites"))
+    return (labels.where(is_sponsor).join(sizes, "component")
+            .select(F.expr("substring(node, 3)").alias("lead_sponsor_name"), F.expr("substring(component, 3)").alias("component"),
+                    "component_sponsors", "component_sites"))
+
+
+def _sponsor_node() -> F.Column:
+    return F.concat(F.lit("s:"), "sponsor")
+
+
+def _site_node() -> F.Column:
+    """Sorts after every sponsor, so that a component is named by a sponsor."""
+    return F.concat(F.lit("t:"), "site")
 
 
 def sponsor_rank(raw: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank of sponsor nodes over the undirected sponsor-site network."""
     sponsors, site_nodes, edges = sponsor_site_graph(raw)
-    nodes = (sponsors.select(F.concat(F.lit("s:"), "sponsor").alias("node"))
-             .unionByName(site_nodes.select(F.concat(F.lit("t:"), "site").alias("node"))))
-    s = F.concat(F.lit("s:"), "sponsor")
-    t = F.concat(F.lit("t:"), "site")
+    nodes = sponsors.select(_sponsor_node().alias("node")).unionByName(site_nodes.select(_site_node().alias("node")))
+    s, t = _sponsor_node(), _site_node()
     both = edges.select(s.alias("src"), t.alias("dst")).unionByName(edges.select(t.alias("src"), s.alias("dst")))
     ranks = pagerank(nodes, both, damping)
     return (ranks.where(F.col("node").startswith("s:"))

@@ -65,22 +65,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}-{uuid.uuid4().hex[:12]}"
 
 
-def configured_checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder if the session names one, else None."""
-    try:
-        return shared_dir(spark)
-    except RuntimeError:
-        return None
-
-
-def cut_lineage(df, spark: SparkSession | None = None):
+def cut_lineage(df):
     """Materialise ``df`` into the shared checkpoint folder and return the reloaded frame.
 
     Iterative jobs call this each round so that plans and recomputation stay bounded
-    and a lost executor only costs the current round. Without a configured folder the
-    frame is returned unchanged.
+    and a lost executor only costs the current round. Raises when no folder is set.
     """
-    session = spark or df.sparkSession
-    if configured_checkpoint_dir(session) is None:
-        return df
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)

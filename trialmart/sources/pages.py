@@ -97,18 +97,18 @@ def walk_chains(spark: SparkSession, nodes: DataFrame, checkpoint: bool = True,
                  .select("chain", F.col("target").alias("node"), (F.col("step") + span).alias("step")))
         fresh = moved.join(reached, ["chain", "node"], "left_anti")
         if checkpoint:
-            fresh = cut_lineage(fresh, spark)
+            fresh = cut_lineage(fresh)
         if fresh.isEmpty():
             break
         reached = reached.unionByName(fresh)
         if checkpoint:
-            reached = cut_lineage(reached, spark)
+            reached = cut_lineage(reached)
         jumps = (jumps.alias("a").join(jumps.alias("b"), (F.col("a.chain") == F.col("b.chain"))
                                        & (F.col("a.target") == F.col("b.node")))
                  .select(F.col("a.chain").alias("chain"), F.col("a.node").alias("node"),
                          F.col("b.target").alias("target")))
         if checkpoint:
-            jumps = cut_lineage(jumps, spark)
+            jumps = cut_lineage(jumps)
         span *= 2
     tail = reached.groupBy("chain").agg(F.max_by("node", "step").alias("node"))
     ends = (tail.join(links, ["chain", "node"])
