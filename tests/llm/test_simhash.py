@@ -56,7 +56,7 @@ def test_links_of_a_dense_cluster_are_all_found(spark):
     """Hundreds of fingerprints share signatures, so that groups are split level by level."""
     rng = random.Random(4)
     centre = rng.getrandbits(63)
-    values = {centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 4))) for _ in range(700)}
+    values = {centre ^ sum(1 << b for b in rng.sample(range(63), rng.randint(0, 4))) for _ in range(1500)}
     values |= {rng.getrandbits(63) for _ in range(50)}
     got = {frozenset((r.fp, r.other)) for r in near_links(spark.createDataFrame([(v,) for v in values], "fp long")).collect()}
     values = list(values)

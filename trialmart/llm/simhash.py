@@ -31,7 +31,7 @@ BITS = 64
 HASH_SEED = 42
 
 # Fingerprints sharing a signature that are compared with each other directly.
-GROUP_ROWS = 64
+GROUP_ROWS = 200
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -78,36 +78,42 @@ def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 
 def _variants(rows: DataFrame, level: int) -> DataFrame:
-    """One row per blanked bit of either part that the signature leaves open at this level.
+    """One row per blanked bit of either half of the bits that the signature leaves open.
 
-    ``rows``: (fp, start, sig), where ``width`` bits from ``start`` on are still open.
+    ``rows``: (fp, start, sig, differ), where the open bits begin at ``start``. A signature takes in
+    one half with a bit blanked and leaves the other half open. A pair that agrees on the half
+    would meet under each of its bits; it counts under the first only. ``differ`` has the other
+    blanked bits, in which a pair must differ.
     """
     width = BITS >> (level + 1)
     mask = (1 << width) - 1
-    return (rows.withColumn("start", F.explode(F.array(F.col("start"), F.col("start") + width)))
+    return (rows.withColumn("upper", F.explode(F.array(F.lit(0), F.lit(width))))
             .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(width - 1))))
-            .withColumn("part", F.expr(f"shiftrightunsigned(fp, start) & {mask}L & ~shiftleft(1L, bit)"))
-            .select("fp", "start", F.xxhash64("sig", "start", "bit", "part").alias("sig")))
+            .withColumn("part", F.expr(f"shiftrightunsigned(fp, start + upper) & {mask}L & ~shiftleft(1L, bit)"))
+            .select("fp", (F.col("start") + width - F.col("upper")).alias("start"), F.xxhash64("sig", "upper", "bit", "part").alias("sig"),
+                    F.expr("differ | if(bit = 0, 0L, shiftleft(1L, start + upper + bit))").alias("differ")))
 
 
 def _compare(max_bits: int, last: bool):
     """Link fingerprints of equal signature; groups over the limit go on to the next level."""
     def links_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        fp, sig = table["fp"].to_numpy(), table["sig"].to_numpy()
+        table = table.combine_chunks()
+        fp, sig, differ = (table[c].to_numpy() for c in ("fp", "sig", "differ"))
         starts = np.flatnonzero(np.concatenate([[True], sig[1:] != sig[:-1]]))
         sizes = np.diff(np.append(starts, len(sig)))
         large = np.repeat((sizes > GROUP_ROWS) & (not last), sizes)
         if large.any():
-            yield pa.record_batch([table["fp"].combine_chunks().filter(pa.array(large)), pa.nulls(int(large.sum()), pa.int64()),
-                                   table["start"].combine_chunks().filter(pa.array(large)), pa.array(sig[large])], ["fp", "other", "start", "sig"])
+            rows = table.filter(pa.array(large)).combine_chunks()
+            yield pa.record_batch([rows["fp"].chunk(0), pa.nulls(len(rows), pa.int64()), *(rows[c].chunk(0) for c in ("start", "sig", "differ"))], ["fp", "other", "start", "sig", "differ"])
         left = np.flatnonzero(~large)
         step = 1
-        while len(left := left[(left + step < len(sig))]):
+        while len(left := left[left + step < len(sig)]):
             left = left[sig[left] == sig[left + step]]
-            near = np.bitwise_count((fp[left] ^ fp[left + step]).view(np.uint64)) <= max_bits
-            a, b = fp[left[near]], fp[left[near] + step]
-            if len(a):
-                yield pa.record_batch([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int32()), pa.nulls(len(a), pa.int64())], ["fp", "other", "start", "sig"])
+            bits = fp[left] ^ fp[left + step]
+            near = (np.bitwise_count(bits.view(np.uint64)) <= max_bits) & (differ[left] & ~bits == 0)
+            if near.any():
+                n = int(near.sum())
+                yield pa.record_batch([pa.array(fp[left[near]]), pa.array(fp[left[near] + step]), pa.nulls(n, pa.int32()), *[pa.nulls(n, pa.int64())] * 2], ["fp", "other", "start", "sig", "differ"])
             step += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +123,8 @@ def _compare(max_bits: int, last: bool):
             table = pa.concat_tables([rest, table]) if rest is not None else table
             sig = table["sig"].to_numpy()
             whole = int(np.searchsorted(sig, sig[-1])) if len(sig) else 0  # the last group may go on in the next batch
-            yield from links_of(table.slice(0, whole))
+            if whole:
+                yield from links_of(table.slice(0, whole))
             rest = table.slice(whole)
         if rest is not None and len(rest):
             yield from links_of(rest)
@@ -128,18 +135,18 @@ def near_links(fps: DataFrame, max_bits: int = 3) -> DataFrame:
     """All links (fp, other) between distinct fingerprints at most ``max_bits`` (0 to 3) apart."""
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with one blanked bit find pairs of up to three differing bits")
-    rows = fps.select("fp", F.lit(0).alias("start"), F.lit(0).cast("long").alias("sig")).distinct()
+    none = F.lit(0).cast("long")
+    rows = fps.select("fp").distinct().select("fp", F.lit(0).alias("start"), none.alias("sig"), none.alias("differ"))
     links = None
     for level in range(4):
         last = level == 3  # four bits are left open then, so that a group is small by itself
         found = cut_lineage(_variants(rows, level).repartition("sig").sortWithinPartitions("sig")
-                            .mapInArrow(_compare(max_bits, last), "fp long, other long, start int, sig long")
-                            .distinct())
+                            .mapInArrow(_compare(max_bits, last), "fp long, other long, start int, sig long, differ long"))
         new = found.where("other IS NOT NULL").select("fp", "other")
         links = new if links is None else links.unionByName(new)
-        rows = found.where("other IS NULL").select("fp", "start", "sig")
+        rows = found.where("other IS NULL").select("fp", "start", "sig", "differ")
         if last or rows.isEmpty():
-            return links
+            return links.select(F.least("fp", "other").alias("fp"), F.greatest("fp", "other").alias("other")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
