@@ -21,7 +21,7 @@ from trialmart.session import cut_lineage
 
 TABLES = 4
 # Share of the signed axes that a query probes in each table.
-PROBED = 0.22
+PROBED = 0.28
 # Vectors, or queries, of a bucket that one task compares at once.
 BLOCK_ROWS = 8192
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text bytes handled at once in a task; a single longer text forms a slice of its own.
-SLICE_BYTES = 12 << 20
+SLICE_BYTES = 8 << 20
 
 # Space, tab, newline, vertical tab, form feed and carriage return separate words.
 IS_SPACE = np.zeros(256, bool)
