@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the source tables.
+"""Shared fixtures: one local Spark session.
 
 The folder holding ``sf0.001``, ``sf0.01`` and ``sf0.1`` comes from ``TEST_DATA_DIR``.
 """
@@ -14,8 +14,6 @@ import pytest
 
 from trialmart.session import build_session
 
-SOURCE_TABLES = ["trial_records", "api_pages", "landed_lines", "erasure_requests", "country_codes"]
-
 
 def data_dir(scale: str = "sf0.01") -> str:
     root = os.environ["TEST_DATA_DIR"]
@@ -45,17 +43,6 @@ def small_dir():
     return data_dir("sf0.001")
 
 
-def duckdb_connection(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in SOURCE_TABLES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
@@ -83,10 +70,6 @@ def spark_rows(df):
     return [tuple(_norm(v) for v in row) for row in df.collect()]
 
 
-def duckdb_rows(con, sql):
-    return [tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall()]
-
-
 def _float_free(row):
     return tuple(None if isinstance(v, float) else v for v in row)
 

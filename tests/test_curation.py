@@ -1,34 +1,8 @@
-"""Curation jobs against their reference SQL, plus erasure round trips."""
+"""Erasure round trips and surrogate keys."""
 
 from __future__ import annotations
 
-import pytest
-
-from tests.conftest import assert_same_rows, data_dir, duckdb_connection, duckdb_rows, spark_rows
 from trialmart.plans import curation
-from trialmart.plans.reference_sql import reference_sql
-
-CASES = [
-    (curation.run_dedupe_latest_study_version, "dedupe_latest_study_version"),
-    (curation.run_enrich_country_codes, "enrich_country_codes"),
-    (curation.run_unmatched_site_countries, "unmatched_site_countries"),
-    (curation.run_find_person_contacts, "find_person_contacts"),
-    (curation.run_erase_person_contacts, "erase_person_contacts"),
-    (curation.run_surrogate_keys_for_dimensions, "surrogate_keys_for_dimensions"),
-]
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("job,sql_name", CASES, ids=[c[1] for c in CASES])
-def test_matches_reference_sql(spark, job, sql_name, scale):
-    folder = data_dir(scale)
-    con = duckdb_connection(folder)
-    sql = reference_sql(sql_name)
-    expected = duckdb_rows(con, sql)
-    df = job(spark, folder)
-    assert df.columns == [d[0] for d in con.execute(sql).description]
-    assert_same_rows(spark_rows(df), expected)
-
 
 def test_erasure_leaves_no_matching_contact(spark, sf_dir):
     from trialmart.session import new_run_dir

@@ -69,7 +69,7 @@ def test_reports(stg):
 
 
 def test_checks_pass(stg):
-    rows = checks.quality_gate_checks(stg).collect()
+    rows = checks.quality_gate_checks(lambda name: stg if name == "stg_study" else getattr(star, name)(stg)).collect()
     assert len(rows) == 12 and all(r.passed for r in rows)
 
 

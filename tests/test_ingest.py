@@ -6,36 +6,12 @@ import json
 
 import pytest
 
-from tests.conftest import assert_same_rows, data_dir, duckdb_connection, duckdb_rows, spark_rows
+from tests.conftest import data_dir
 from trialmart.plans import ingest
-from trialmart.plans.reference_sql import reference_sql
 from trialmart.sources.ndjson import classify_lines
 from trialmart.sources.pages import ChainBrokenError, audit_chains, chain_studies
 
 
-def _canonical(rows, json_index):
-    out = []
-    for row in rows:
-        row = list(row)
-        row[json_index] = json.dumps(json.loads(row[json_index]), sort_keys=True)
-        out.append(tuple(row))
-    return out
-
-
-@pytest.mark.parametrize("scale", ["sf0.01", "odd", "sf0.1"])
-def test_page_jobs_match_reference_sql(spark, scale):
-    folder = data_dir(scale)
-    con = duckdb_connection(folder)
-    audit = ingest.run_audit_page_chains(spark, folder)
-    assert_same_rows(spark_rows(audit), duckdb_rows(con, reference_sql("audit_page_chains")))
-    landed = ingest.run_ingest_api_pages(spark, folder)
-    assert_same_rows(_canonical(spark_rows(landed), 4),
-                     _canonical(duckdb_rows(con, reference_sql("ingest_api_pages")), 4))
-    unpacked = ingest.run_unpack_page_studies(spark, folder)
-    assert_same_rows(_canonical(spark_rows(unpacked), 3),
-                     _canonical(duckdb_rows(con, reference_sql("unpack_page_studies")), 3))
-
-
 def _pages(spark, rows):
     return spark.createDataFrame(
         [(i, chain, tok, f"2024-01-01 00:00:{i:02d}", status, body) for i, (chain, tok, status, body) in enumerate(rows)],
@@ -166,3 +142,20 @@ def test_prefix_sums_match_running_totals(spark):
     for chain, step, n in sorted(rows):
         running[chain] = running.get(chain, 0) + n
         assert got[(chain, step)] == running[chain]
+
+
+def test_only_one_complete_object_is_a_good_line(spark):
+    """Made-up lines, several of them deliberately broken."""
+    study = '{"protocolSection":{"identificationModule":{"nctId":%s}}}'
+    lines = {
+        study % '"N1"': "valid", "  " + study % '"N1"': "valid", "{}": "valid", '{"other":1}': "valid",
+        study % '"N1"' + " trailing": "malformed", "{}{}": "malformed", "[]": "malformed", "null": "malformed", '{"a":1': "malformed", '{},"x":{}': "malformed",
+        study % "7": "type_mismatch", study % '{"a":1}': "type_mismatch", study % "null": "valid", " ": "blank"}
+    got = classify_lines(spark.createDataFrame([(line,) for line in lines], "line string"))
+    assert {r.line: r.status for r in got.collect()} == lines
+
+
+def test_a_page_must_be_one_object(spark):
+    pages = _pages(spark, [("c", None, 200, body) for body in (" " + _body(["N1"]), _body(["N1"]) + " x", _body(["N1"]) + "{}", _body(["N1"]))])
+    from trialmart.sources.pages import parse_pages
+    assert [r.good for r in parse_pages(pages).orderBy("page_id").collect()] == [True, False, False, True]

@@ -115,3 +115,14 @@ def test_full_refresh_exports_after_a_pass(spark):
     lines = [r.line for r in file_lines(spark, f"{root}/reports/trials_by_country", "t").orderBy("line_no").collect()]
     assert lines == ["country,trial_count,rnk,pct_of_total", "France,2,1,33.33", "Spain,2,1,33.33",
                      "Atlantis,1,3,16.67", '"Korea, Republic of",1,3,16.67']
+
+
+def test_earlier_frames_stay_readable_after_publishing_again(spark):
+    from trialmart.sources.sinks import publish
+    root = new_run_dir(spark, "publish-twice")
+    first = spark.table(publish(spark.range(3).toDF("n"), "scratch", "numbers", root))
+    second = spark.table(publish(spark.range(5).selectExpr("id AS n", "'x' AS t"), "scratch", "numbers", root))
+    assert first.count() == 3 and second.count() == 5 and second.columns == ["n", "t"]
+    spark.sql("DROP TABLE scratch.numbers")  # as a new application that knows no table finds it
+    spark.sql("DROP DATABASE scratch")
+    assert spark.table(publish(spark.range(2).toDF("n"), "scratch", "numbers", root)).count() == 2

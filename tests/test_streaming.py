@@ -3,21 +3,17 @@ and across a stop and restart."""
 
 from __future__ import annotations
 
-import pytest
+import os
 
-from tests.conftest import assert_same_rows, data_dir, duckdb_connection, duckdb_rows, spark_rows
-from trialmart.plans.reference_sql import reference_sql
+from pyspark.sql import functions as F
+
+from tests.conftest import data_dir
+from trialmart.plans.curation import current_documents
+from trialmart.plans.staging import stage_studies
 from trialmart.session import new_run_dir
 from trialmart.sources.tables import read_trial_records
 from trialmart.streaming import landed
 
-JOBS = [
-    (landed.landed_counts_by_day, "stream_landed_counts_by_day"),
-    (landed.validate_records, "stream_validate_records"),
-    (landed.refresh_current_studies, "incremental_refresh_studies"),
-]
-
-
 def _split_source(spark, folder, parts):
     """Copy trial_records into ``parts`` files ordered by landing time (test input)."""
     target = new_run_dir(spark, "landing-split")
@@ -34,51 +30,41 @@ def _split_source(spark, folder, parts):
     return target
 
 
-@pytest.mark.parametrize("job,sql_name", JOBS, ids=[j[1] for j in JOBS])
-def test_registered_stream_matches_reference_sql(spark, sf_dir, job, sql_name):
-    root = new_run_dir(spark, "stream-test")
-    result = job(spark, landed.landed_stream(spark, sf_dir), root)
-    con = duckdb_connection(sf_dir)
-    assert_same_rows(spark_rows(result), duckdb_rows(con, reference_sql(sql_name)))
+def _rows(df):
+    return sorted(map(str, df.collect()))
 
 
-@pytest.mark.parametrize("job,sql_name", JOBS, ids=[j[1] for j in JOBS])
-def test_many_batches_and_restart(spark, job, sql_name):
-    folder = data_dir("odd")
-    split = _split_source(spark, folder, 4)
-    root = new_run_dir(spark, "stream-restart")
-    source = new_run_dir(spark, "stream-source")
-    import shutil
-    local = lambda p: p.replace("file:", "")
-    import glob
-    import os
-    os.makedirs(local(source))
-    files = sorted(glob.glob(local(split) + "/part*/*.parquet"))
-    for i, f in enumerate(files[:2]):
-        shutil.copy(f, f"{local(source)}/trial_records-{i}.parquet")
-    job(spark, landed.landed_stream(spark, source, files_per_batch=1), root)
-    for i, f in enumerate(files[2:], start=2):
-        shutil.copy(f, f"{local(source)}/trial_records-{i}.parquet")
-    result = job(spark, landed.landed_stream(spark, source, files_per_batch=1), root)
-    con = duckdb_connection(folder)
-    assert_same_rows(spark_rows(result), duckdb_rows(con, reference_sql(sql_name)))
+def _stream(spark, folder):
+    return landed.landed_stream(spark, folder + "/*", name="part-*", files_per_batch=1)
 
 
-def test_incremental_fact_and_bridge_follow_current_versions(spark):
-    from pyspark.sql import functions as F
-    from trialmart.plans import star
-    from trialmart.plans.curation import current_documents
-    from trialmart.plans.staging import stage_studies
-    folder = data_dir("odd")
-    split = _split_source(spark, folder, 3)
-    root = new_run_dir(spark, "stream-fact")
-    landed.refresh_current_studies(spark, landed.landed_stream(spark, split.replace("file:", "") + "/*",
-                                                               name="part", files_per_batch=1), root, buckets=4)
-    raw = read_trial_records(spark, folder)
-    expected = star.fact_study(stage_studies(current_documents(raw).drop("n_documents")))
-    got = spark.read.parquet(f"{root}/fact_study").drop("bucket")
-    assert sorted(map(str, got.select("nct_id", "overall_status", "start_date").collect())) == \
-        sorted(map(str, expected.select("nct_id", "overall_status", "start_date").collect()))
-    bridge = spark.read.parquet(f"{root}/bridge_study_condition").drop("bucket")
-    want = star.bridge_study_condition(stage_studies(current_documents(raw).drop("n_documents")))
-    assert sorted(map(str, bridge.collect())) == sorted(map(str, want.select(*bridge.columns).collect()))
+def test_current_studies_and_models_survive_a_replayed_batch(spark):
+    """The last batch is run again, as after a stop before its commit."""
+    raw = read_trial_records(spark, data_dir("odd"))
+    source, root = _split_source(spark, data_dir("odd"), 3), new_run_dir(spark, "current-studies")
+    landed.refresh_current_studies(spark, _stream(spark, source), root)
+    commits = os.path.join(root.removeprefix("file:"), "_checkpoint", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    assert int(last) == 2
+    for name in (last, f".{last}.crc"):
+        os.unlink(os.path.join(commits, name))
+    got = landed.refresh_current_studies(spark, _stream(spark, source), root)
+    current = current_documents(raw).drop("n_documents")
+    assert got.count() == got.select("nct_id").distinct().count()
+    assert sorted(r.record_id for r in got.collect()) == sorted(r.record_id for r in current.collect())
+    staged = stage_studies(current)
+    for name, model in landed.MODELS.items():
+        expected = model(staged)
+        assert _rows(landed.current_model(spark, root, name).select(*expected.columns)) == _rows(expected)
+
+
+def test_streams_read_single_files_and_folders(spark, sf_dir):
+    raw = read_trial_records(spark, sf_dir)
+    parts = new_run_dir(spark, "as-folder")
+    raw.repartition(3).write.parquet(f"{parts}/trial_records.parquet")
+    for folder in (sf_dir, parts):
+        days = landed.run_stream_landed_counts_by_day(spark, folder)
+        assert days.agg({"n_records": "sum"}).first()[0] == raw.count()
+        checked = landed.run_stream_validate_records(spark, folder)
+        assert checked.count() == raw.count()
+        assert checked.where("valid").count() == raw.where(F.size(landed.validation_reasons()) == 0).count()

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmart.operators.nested import path
 from trialmart.operators.quality import (
-    CHECK_COLUMNS, accepted_values_check, accepted_values_violations, not_null_checks,
-    relationship_violations, relationships_check, run_checks, union_checks, unique_check,
+    accepted_values_check, accepted_values_violations, not_null_checks,
+    relationship_violations, relationships_check, union_checks, unique_check,
     unique_violations,
 )
 from trialmart.plans.staging import PARTIAL_DATE_FIELDS, stage_studies, staged_trial_records
@@ -31,7 +33,9 @@ def not_null_column_checks(stg: DataFrame) -> list[DataFrame]:
     ]
 
 
-def staging_layer_checks(stg: DataFrame) -> list[DataFrame]:
+def staging_layer_checks(table: Callable[[str], DataFrame]) -> list[DataFrame]:
+    """Checks of the staging layer; ``table`` gives a built table by name."""
+    stg = table("stg_study")
     return [
         *not_null_checks(stg, "stg_study", ["nct_id", "overall_status"]),
         unique_check(stg, "stg_study", "nct_id"),
@@ -39,42 +43,20 @@ def staging_layer_checks(stg: DataFrame) -> list[DataFrame]:
     ]
 
 
-def intermediate_layer_checks(stg: DataFrame) -> list[DataFrame]:
-    fact = fact_study(stg)
-    conditions = dim_condition(stg)
-    countries = dim_country(stg)
-    bridge = bridge_study_condition(stg)
+def intermediate_layer_checks(table: Callable[[str], DataFrame]) -> list[DataFrame]:
+    """Checks of the fact, the dimensions and the condition bridge."""
+    keys = {"fact_study": "nct_id", "dim_condition": "condition_name", "dim_country": "country"}
+    bridge = table("bridge_study_condition")
     return [
-        *not_null_checks(fact, "fact_study", ["nct_id"]),
-        unique_check(fact, "fact_study", "nct_id"),
-        *not_null_checks(conditions, "dim_condition", ["condition_name"]),
-        unique_check(conditions, "dim_condition", "condition_name"),
-        *not_null_checks(countries, "dim_country", ["country"]),
-        unique_check(countries, "dim_country", "country"),
+        *[check for name, key in keys.items() for check in (*not_null_checks(table(name), name, [key]), unique_check(table(name), name, key))],
         *not_null_checks(bridge, "bridge_study_condition", ["nct_id"]),
-        relationships_check(bridge, "bridge_study_condition", "nct_id", stg, "nct_id"),
+        relationships_check(bridge, "bridge_study_condition", "nct_id", table("stg_study"), "nct_id"),
     ]
 
 
-def quality_gate_checks(stg: DataFrame) -> DataFrame:
+def quality_gate_checks(table: Callable[[str], DataFrame]) -> DataFrame:
     """The twelve declared checks as one lazy DataFrame of check rows."""
-    return union_checks([*staging_layer_checks(stg), *intermediate_layer_checks(stg)])
-
-
-def per_layer_checks(spark: SparkSession, stg: DataFrame) -> DataFrame:
-    """Check each layer right after building it; stop at the first failing layer.
-
-    Only the few check rows are collected; later layers are never built after a failure.
-    """
-    rows = []
-    for layer, build in (("staging", staging_layer_checks), ("intermediate", intermediate_layer_checks)):
-        result = run_checks(build(stg), raise_on_failure=False)
-        rows.extend((layer, *[r[c] for c in CHECK_COLUMNS]) for r in result.rows)
-        if not result.passed:
-            break
-    schema = ("layer string, relation string, column_name string, test_name string, "
-              "failures bigint, passed boolean")
-    return spark.createDataFrame(rows, schema)
+    return union_checks([*staging_layer_checks(table), *intermediate_layer_checks(table)])
 
 
 # Extra row rules beyond the declared checks: (name, violation predicate). A NULL
@@ -121,14 +103,5 @@ def check_bridge_relationship(spark: SparkSession, folder: str) -> DataFrame:
     return relationship_violations(bridge_study_condition(stg), "nct_id", stg, "nct_id")
 
 
-def run_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve check rows; ``run_checks`` on them raises when any fails."""
-    return quality_gate_checks(staged_trial_records(spark, folder))
-
-
-def per_layer_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
-    return per_layer_checks(spark, staged_trial_records(spark, folder))
-
-
 def custom_predicate_checks(spark: SparkSession, folder: str) -> DataFrame:
     return row_rule_violations(read_trial_records(spark, folder))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from trialmart.functions.dates import safe_date, strip_space
 from trialmart.operators.dimensional import natural_key, surrogate_key
-from trialmart.operators.joins import join_lookup
 from trialmart.operators.nested import path
 from trialmart.plans import star
 from trialmart.plans.analytics import site_elements
@@ -57,14 +56,14 @@ def country_lookup(codes: DataFrame) -> DataFrame:
 
 def enrich_countries(dim_country: DataFrame, codes: DataFrame) -> DataFrame:
     lookup = country_lookup(codes)
-    joined = join_lookup(dim_country, lookup, dim_country["country"] == lookup["country_name"], "left")
+    joined = dim_country.join(lookup, dim_country["country"] == lookup["country_name"], "left")
     return joined.select("country", "country_code")
 
 
 def unmatched_site_countries(raw: DataFrame, codes: DataFrame) -> DataFrame:
     sites = site_elements(raw).where(F.col("country").isNotNull())
     names = country_lookup(codes).select("country_name")
-    unmatched = join_lookup(sites, names, sites["country"] == names["country_name"], "left_anti")
+    unmatched = sites.join(names, sites["country"] == names["country_name"], "left_anti")
     return unmatched.groupBy("country").agg(F.count(F.lit(1)).alias("sites"),
                                             F.countDistinct("nct_id").alias("studies"))
 
@@ -159,7 +158,7 @@ def matching_contacts(raw: DataFrame, requests: DataFrame) -> DataFrame:
     request_side = keys.select(
         "request_id", F.explode(_match_keys(F.col("req_email"), F.col("req_phone"), F.col("req_name"))).alias("_key"))
     columns = ["request_id", "record_id", "nct_id", "site_pos", "contact_pos", "facility", "role"]
-    return join_lookup(contacts, request_side, "_key").select(*columns).distinct()
+    return contacts.join(request_side, "_key").select(*columns).distinct()
 
 
 def erase_contacts(raw: DataFrame, matches: DataFrame) -> DataFrame:

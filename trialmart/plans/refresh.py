@@ -8,13 +8,14 @@ published table, so documents are parsed a single time however many models fan o
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trialmart.operators.quality import CHECK_COLUMNS, QualityGateError, run_checks
 from trialmart.plans import reports, star
-from trialmart.plans.checks import quality_gate_checks
+from trialmart.plans.checks import intermediate_layer_checks, quality_gate_checks, staging_layer_checks
 from trialmart.plans.ingest import ingest_pages, load_raw_studies
 from trialmart.plans.staging import stage_studies, staged_trial_records
 from trialmart.session import new_run_dir
@@ -96,18 +97,55 @@ def full_refresh(spark: SparkSession, pages: DataFrame, root: str, cap: int | No
     ingest_pages(spark, pages, landing, cap=cap)
     raw = load_raw_studies(spark, landing)
     publish(raw, "raw", "raw_studies", root)
-    stg = publish_staging_and_intermediate(spark, stage_studies(spark.table("raw.raw_studies")), root)
-    gate = run_checks(quality_gate_checks(stg), raise_on_failure=False)
+    publish_staging_and_intermediate(spark, stage_studies(spark.table("raw.raw_studies")), root)
+    gate = run_checks(quality_gate_checks(published_table(spark)), raise_on_failure=False)
     spark.createDataFrame(gate.rows, quality_schema()).write.mode("overwrite").parquet(f"{root}/checks")
     if not gate.passed:
-        failed = [r for r in gate.rows if not r["passed"]]
-        raise QualityGateError(f"{len(failed)} data check(s) failed; reports not built", rows=gate.rows)
+        failed = sum(not r["passed"] for r in gate.rows)
+        raise QualityGateError(f"{failed} data check(s) failed; reports not built", rows=gate.rows)
     publish_marts(spark, root)
     marts = {name: spark.table(f"marts.{name}") for name in MARTS}
     export_reports(spark, marts, f"{root}/reports").count()
     return gate.rows
 
 
+def published_table(spark: SparkSession) -> Callable[[str], DataFrame]:
+    """Published staging and intermediate tables by name."""
+    return lambda name: spark.table(f"{'staging' if name == 'stg_study' else 'intermediate'}.{name}")
+
+
+def quality_gate(spark: SparkSession, stg: DataFrame, root: str) -> list:
+    """Publish staging and the star schema, and check what was published; returns the twelve check rows.
+
+    Raises ``QualityGateError``, which carries the rows, when any check fails.
+    """
+    publish_staging_and_intermediate(spark, stg, root)
+    return run_checks(quality_gate_checks(published_table(spark))).rows
+
+
+def build_layer_by_layer(spark: SparkSession, stg: DataFrame, root: str) -> list[tuple]:
+    """Publish and check one layer after the other; returns (layer, *check row) of each layer built.
+
+    After a layer that fails, no later one is built.
+    """
+    def staging() -> None:
+        publish(stg, "staging", "stg_study", root)
+
+    def intermediate() -> None:
+        for name, model in intermediate_models(spark, spark.table("staging.stg_study")).items():
+            publish(model, "intermediate", name, root)
+
+    rows = []
+    for layer, build, checks in (("staging", staging, staging_layer_checks), ("intermediate", intermediate, intermediate_layer_checks)):
+        build()
+        result = run_checks(checks(published_table(spark)), raise_on_failure=False)
+        rows += [(layer, *[r[c] for c in CHECK_COLUMNS]) for r in result.rows]
+        if not result.passed:
+            return rows
+    publish_marts(spark, root)
+    return rows
+
+
 def quality_schema() -> str:
     return "relation string, column_name string, test_name string, failures bigint, passed boolean"
 
@@ -128,6 +166,20 @@ def run_export_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     return export_reports(spark, marts, new_run_dir(spark, "reports"))
 
 
+def run_quality_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve check rows of the gate; those of a failed one too."""
+    try:
+        rows = quality_gate(spark, staged_trial_records(spark, folder), new_run_dir(spark, "gate"))
+    except QualityGateError as failure:
+        rows = failure.rows
+    return spark.createDataFrame([tuple(r[c] for c in CHECK_COLUMNS) for r in rows], quality_schema())
+
+
+def per_layer_quality_checks(spark: SparkSession, folder: str) -> DataFrame:
+    rows = build_layer_by_layer(spark, staged_trial_records(spark, folder), new_run_dir(spark, "layers"))
+    return spark.createDataFrame(rows, f"layer string, {quality_schema()}")
+
+
 def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve check rows of a full refresh; a failed gate still returns its rows."""
     root = new_run_dir(spark, "refresh")

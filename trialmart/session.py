@@ -40,24 +40,18 @@ def build_session(master: str = "local[*]", app_name: str = "trialmart",
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job outputs.
+    """The cluster-wide folder for job outputs: what ``spark.checkpoint.dir`` names.
 
-    Taken from the active checkpoint directory or the ``spark.checkpoint.dir`` setting.
+    Every application that has the setting gets the same folder, so that landings, tables and
+    stream state are found again. Spark's own checkpoints go into a subfolder of each application.
+    Without the setting, the session's checkpoint folder is used; without that, this raises.
     """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        try:
-            configured = spark.conf.get("spark.checkpoint.dir")
-        except Exception:
-            configured = None
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job outputs")
-    spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+    configured, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if not (configured or current):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job outputs")
+    if not current:
+        spark.sparkContext.setCheckpointDir(configured)
+    return (configured or current).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -9,7 +9,7 @@ results_first_posted, last_update_posted, locations, has_results``
 
 List fields separate items with ``|``; an intervention is ``TYPE:name``; a location is
 ``facility;city;country``; ``has_results`` is ``YES`` or ``NO``. Files are read in
-parallel (each file is one or more tasks) and each row becomes a study document of the
+parallel (one task per file, as fields may hold line breaks) and each row becomes a study document of the
 declared layout, with every field the export lacks set to NULL.
 """
 
@@ -32,9 +32,9 @@ LIST_SEPARATOR = "|"
 
 
 def read_bulk_csv(spark: SparkSession, location: str) -> DataFrame:
-    """Read every CSV file below ``location`` with the declared columns, failing on bad rows."""
+    """Read every CSV file below ``location`` with the declared columns, failing on bad rows and on other headers."""
     return (spark.read.schema(BULK_CSV_SCHEMA)
-            .options(header="true", multiLine="true", escape='"', mode="FAILFAST")
+            .options(header="true", enforceSchema="false", multiLine="true", escape='"', mode="FAILFAST")
             .csv(location).withColumn("source_file", F.input_file_name()))
 
 

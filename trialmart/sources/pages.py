@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from trialmart.operators.sequences import prefix_sums
 from trialmart.session import cut_lineage
+from trialmart.sources.ndjson import is_one_object
 
 PAGE_BODY_SCHEMA = "studies ARRAY<STRING>, nextPageToken STRING"
 HEAD = "\u0000first"
@@ -45,7 +46,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
             .withColumn("studies", F.col("_parsed.studies"))
             .withColumn("next_token", F.col("_parsed.nextPageToken"))
             .withColumn("good", (F.col("http_status") == 200) & F.col("studies").isNotNull()
-                        & F.coalesce(F.col("body").startswith("{"), F.lit(False)))
+                        & is_one_object(F.col("body")))
             .drop("_parsed"))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +32,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 def publish_and_read(df: DataFrame, layer: str, name: str) -> DataFrame:
     """Publish ``df`` as ``layer.name`` in the shared warehouse and return the stored table."""
-    return df.sparkSession.table(publish(df, layer, name, warehouse_root(df.sparkSession)))
+    return df.sparkSession.table(publish(df, layer, name))
 
 
 def ensure_namespace(spark: SparkSession, layer: str, root: str | None = None) -> None:
@@ -41,10 +42,17 @@ def ensure_namespace(spark: SparkSession, layer: str, root: str | None = None) -
 
 
 def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> str:
-    """Replace ``layer.name`` with the rows of ``df``; republishing never appends."""
-    ensure_namespace(df.sparkSession, layer, root)
-    table = f"`{layer}`.`{name}`"
-    df.write.mode("overwrite").format("parquet").saveAsTable(table)
+    """Replace ``layer.name`` with the rows of ``df``; republishing never appends.
+
+    Each publication is written to a folder of its own, to which the table is then pointed. So
+    frames that read an earlier one stay readable, and another application can publish again.
+    """
+    spark = df.sparkSession
+    ensure_namespace(spark, layer, root)
+    table, location = f"`{layer}`.`{name}`", f"{(root or warehouse_root(spark)).rstrip('/')}/{layer}.db/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.catalog.createTable(f"{layer}.{name}", location, "parquet")
     return table
 
 
@@ -60,13 +68,6 @@ def publish_view(spark: SparkSession, layer: str, name: str, select_sql: str, ro
     return view
 
 
-def publish_temp_view(df: DataFrame, layer: str, name: str) -> str:
-    """Expose a DataFrame for SQL in this session as ``<layer>__<name>``."""
-    view = f"{layer}__{name}"
-    df.createOrReplaceTempView(view)
-    return view
-
-
 def relation_sizes(spark: SparkSession, published: list[tuple[str, str]]) -> DataFrame:
     """(layer, relation, row_count) of published tables, as one lazy union."""
     parts = [spark.table(f"`{layer}`.`{name}`").agg(F.count(F.lit(1)).alias("row_count"))

@@ -19,19 +19,19 @@ from trialmart.plans import star
 from trialmart.plans.checks import ACCEPTED_STUDY_TYPES
 from trialmart.plans.staging import FULL_DATE_FIELDS, stage_studies
 from trialmart.sources.schemas import raw_record_schema
-from trialmart.sources.storage import exists
 from trialmart.sources.tables import TRIAL_RECORDS
 
 NCT_ID = "protocolSection.identificationModule.nctId"
 
+# Files that one micro-batch takes, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 200
+
 
 def landed_stream(spark: SparkSession, folder: str, name: str = TRIAL_RECORDS,
-                  files_per_batch: int | None = None) -> DataFrame:
-    """Stream the ``<name>.parquet`` files of ``folder`` as they land."""
-    reader = spark.readStream.schema(raw_record_schema()).option("pathGlobFilter", f"{name}*.parquet")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+                  files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream ``<name>.parquet`` of ``folder``, a single file or a folder of part files, as files land."""
+    return (spark.readStream.schema(raw_record_schema()).option("maxFilesPerTrigger", files_per_batch)
+            .parquet(f"{folder.rstrip('/')}/{name}.parquet*"))
 
 
 def run_until_caught_up(stream: DataFrame, handler, checkpoint: str) -> None:
@@ -113,81 +113,55 @@ def read_validation(spark: SparkSession, root: str) -> DataFrame:
 
 # Incremental current-study table --------------------------------------------------------
 
-DEFAULT_BUCKETS = 64
-
-
-def _version_key() -> F.Column:
-    return F.struct(safe_date(path(FULL_DATE_FIELDS["last_update_post_date"])).alias("last_update_post_date"),
-                    F.col("landed_at"), F.col("record_id"))
-
-
-def study_bucket(nct_id: F.Column, buckets: int) -> F.Column:
-    """Hash bucket of a study id; the current table, fact and bridge share it."""
-    return F.pmod(F.xxhash64(nct_id), F.lit(buckets)).cast("int")
+MODELS = {
+    "fact_study": star.fact_study,
+    "bridge_study_condition": star.bridge_study_condition,
+    "bridge_study_intervention": star.bridge_study_intervention,
+    "bridge_study_country": star.bridge_study_country,
+}
 
 
-def _replace_buckets(spark: SparkSession, rows: DataFrame, root: str, table: str, batch_id: int) -> None:
-    """Overwrite only the buckets present in ``rows`` (dynamic partition overwrite).
+def refresh_current_studies(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+    """Keep the newest document per study; returns one row per study.
 
-    Rows are first written to a staging folder of this batch, because a table cannot be
-    overwritten while the same job still reads it.
-    """
-    staging = f"{root}/_staging/{table}/batch_id={batch_id}"
-    rows.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(f"{root}/{table}"))
-
-
-def refresh_current_studies(spark: SparkSession, stream: DataFrame, root: str,
-                            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Keep the newest document per study, upserting the fact and condition bridge.
-
-    Tables are partitioned by a hash bucket of the study id. Each batch reads and
-    rewrites only the buckets its studies fall in: the batch's newest document per study
-    is merged with the stored current rows of those buckets (newest version key wins, so
-    an older document landing late never replaces a newer one), and studies whose
-    current document changed get their fact row and bridge rows replaced. Merging is
-    idempotent, so a replayed batch rewrites the same rows.
+    Each batch writes its documents once, with a narrow row of study, version and record for each.
+    The newest version of a study is chosen from the narrow rows when the tables are read, so an
+    older document that lands late never replaces a newer one, and nothing stored is rewritten. A
+    replayed batch replaces its own folders. ``current_model`` gives the fact and the bridges.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.where(path(NCT_ID).isNull()).write.mode("overwrite").parquet(_batch_dir(root, "set_aside", batch_id))
-        docs = batch.where(path(NCT_ID).isNotNull()).select(
-            path(NCT_ID).alias("nct_id"), study_bucket(path(NCT_ID), buckets).alias("bucket"),
-            _version_key().alias("_v"), "record_id", "landed_at", "protocolSection", "hasResults")
-        touched = [r.bucket for r in docs.select("bucket").distinct().collect()]
-        if not touched:
-            batch.unpersist()
-            return
-        if exists(spark, f"{root}/current"):
-            stored = spark.read.parquet(f"{root}/current").where(F.col("bucket").isin(touched))
-            docs = stored.select(*docs.columns).unionByName(docs)
-        winners = docs.groupBy("nct_id").agg(F.max("_v").alias("_v"))
-        merged = docs.join(winners, ["nct_id", "_v"], "left_semi")
-        _replace_buckets(spark, merged, root, "current", batch_id)
-        current = spark.read.parquet(f"{root}/current").where(F.col("bucket").isin(touched))
-        changed = (current.join(batch.select("record_id"), "record_id", "left_semi")
-                   .select("nct_id").distinct())
-        staged = stage_studies(current.join(changed, "nct_id", "left_semi").drop("nct_id", "_v"))
-        for name, build in (("fact_study", star.fact_study), ("bridge_study_condition", star.bridge_study_condition)):
-            fresh = build(staged).withColumn("bucket", study_bucket(F.col("nct_id"), buckets))
-            if exists(spark, f"{root}/{name}"):
-                kept = (spark.read.parquet(f"{root}/{name}").where(F.col("bucket").isin(touched))
-                        .join(changed, "nct_id", "left_anti"))
-                fresh = kept.select(*fresh.columns).unionByName(fresh)
-            _replace_buckets(spark, fresh, root, name, batch_id)
-        batch.unpersist()
+        (batch.where(path(NCT_ID).isNotNull()).dropDuplicates(["record_id"])
+         .write.mode("overwrite").parquet(_batch_dir(root, "documents", batch_id)))
+        documents = spark.read.schema(raw_record_schema()).parquet(_batch_dir(root, "documents", batch_id))
+        (documents.select(path(NCT_ID).alias("nct_id"), safe_date(path(FULL_DATE_FIELDS["last_update_post_date"])).alias("last_update_post_date"),
+                          "landed_at", "record_id", F.lit(batch_id).cast("long").alias("batch"))
+         .write.mode("overwrite").parquet(_batch_dir(root, "versions", batch_id)))
 
     run_until_caught_up(stream, handle, f"{root}/_checkpoint")
     return read_current_studies(spark, root)
 
 
+def current_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The newest document of each study, as landed."""
+    newest = F.max(F.struct("last_update_post_date", "landed_at", "record_id", "batch")).alias("v")
+    winners = spark.read.parquet(f"{root}/versions").groupBy("nct_id").agg(newest).select("v.record_id", F.col("v.batch").alias("batch_id"))
+    documents = spark.read.parquet(f"{root}/documents")
+    return documents.join(winners, ["record_id", "batch_id"], "left_semi").drop("batch_id")
+
+
+def current_model(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The fact table or a bridge (a key of ``MODELS``) over the newest documents."""
+    return MODELS[name](stage_studies(current_documents(spark, root)))
+
+
 def read_current_studies(spark: SparkSession, root: str) -> DataFrame:
-    current = spark.read.parquet(f"{root}/current")
-    return current.select("nct_id", "record_id", F.col("_v.last_update_post_date").alias("last_update_post_date"),
-                          path("protocolSection.statusModule.overallStatus").alias("overall_status"),
-                          path("protocolSection.designModule.enrollmentInfo.count").alias("enrollment_count"),
-                          F.col("hasResults").alias("has_results"))
+    return current_documents(spark, root).select(
+        path(NCT_ID).alias("nct_id"), "record_id",
+        safe_date(path(FULL_DATE_FIELDS["last_update_post_date"])).alias("last_update_post_date"),
+        path("protocolSection.statusModule.overallStatus").alias("overall_status"),
+        path("protocolSection.designModule.enrollmentInfo.count").alias("enrollment_count"),
+        F.col("hasResults").alias("has_results"))
 
 
 # Entry points over a source folder ------------------------------------------------
