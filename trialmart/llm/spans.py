@@ -99,8 +99,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
                          .mapInArrow(run, "doc_id long, copy long, runs array<long>"))
     runs = hashed.select("doc_id", "copy", F.posexplode("runs").alias("start", "run")).where("run IS NOT NULL")
     place = F.struct("doc_id", "copy", "start")
-    firsts = (runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("NOT first <=> last").select("run", "first"))
+    # Written first: joined in the stage that groups them, a run of very many documents could not be split.
+    firsts = cut_lineage(runs.groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+                         .where("NOT first <=> last").select("run", "first"))
     return (runs.join(firsts, "run").where(~place.eqNullSafe(F.col("first")))
             .groupBy("doc_id", "copy").agg(F.array_sort(F.collect_set("start")).alias("starts")))
 
