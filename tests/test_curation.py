@@ -34,3 +34,26 @@ def test_surrogate_keys_are_stable_and_distinct(spark):
     again = [r.k for r in df.select(surrogate_key("intervention", ["intervention_type", "intervention_name"]).alias("k")).collect()]
     assert keys == again
     assert df.select(F.length(surrogate_key("x", ["intervention_name"]))).first()[0] == 64
+
+
+def test_contact_register_follows_chains(spark):
+    from trialmart.sources.schemas import raw_record_schema
+    # Made-up persons: (record, study, name, e-mail, phone).
+    contacts = [
+        (1, "S1", "Ann Lee", "Ann@x.org ", None),
+        (1, "S1", "A. Lee", "ann@x.org", "+1 (55) 01"),
+        (2, "S1", "a. lee", " ", "15501"),
+        (3, None, "A. Lee", "lee@y.org", "1-55-01"),
+        (4, "S2", "Bo", None, "15501"),
+        (5, "S2", None, None, "77"),
+        (5, "S2", " ", "c@z.org", "7 7"),
+        (6, "S3", "Nobody", None, "n/a"),
+    ]
+    documents = [{"record_id": record, "protocolSection": {"identificationModule": {"nctId": study}, "contactsLocationsModule": {
+        "locations": [{"contacts": [{"name": name, "email": email, "phone": phone}]}]}}} for record, study, name, email, phone in contacts]
+    got = curation.contact_register(spark.createDataFrame(documents, raw_record_schema())).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ([], ["c@z.org"], ["77"], 2, 1, 1),
+        (["a. lee", "ann lee"], ["ann@x.org", "lee@y.org"], ["15501"], 4, 3, 1),
+        (["bo"], [], ["15501"], 1, 1, 1),
+    ]

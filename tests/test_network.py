@@ -84,3 +84,15 @@ def test_sponsor_components_match_union_find(spark, small_dir):
     got = {r.lead_sponsor_name: (r.component, r.component_sponsors, r.component_sites)
            for r in network.sponsor_components(raw).collect()}
     assert got == expected
+
+
+def test_collaborations_count_distinct_shared_sites(spark):
+    from trialmart.sources.schemas import raw_record_schema
+    site = lambda facility, city=None: {"facility": facility, "city": city}
+    # Made-up sponsors and the sites that their documents list.
+    listed = [("B", [site("x"), site("x"), site("y", "Rome")]), ("A", [site("x"), site("y", "Rome"), site("z")]), ("A", [site("x")]),
+              ("C", [site("y", "Oslo"), site("z"), site(None)]), (None, [site("x")]), ("D", [site(None)]), ("E", None)]
+    documents = [{"record_id": i, "protocolSection": {"sponsorCollaboratorsModule": {"leadSponsor": {"name": sponsor}}, "contactsLocationsModule": {"locations": sites}}}
+                 for i, (sponsor, sites) in enumerate(listed)]
+    got = network.sponsor_collaborations(spark.createDataFrame(documents, raw_record_schema())).collect()
+    assert sorted(tuple(r) for r in got) == [("A", "B", 2), ("A", "C", 1)]

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from trialmart.functions.dates import safe_date, strip_space
 from trialmart.operators.dimensional import natural_key, surrogate_key
+from trialmart.operators.graph import connected_components
 from trialmart.operators.nested import path
 from trialmart.plans import star
 from trialmart.plans.analytics import site_elements
 from trialmart.plans.staging import FULL_DATE_FIELDS, stage_studies, staged_trial_records
-from trialmart.session import new_run_dir
+from trialmart.session import cut_lineage, new_run_dir
 from trialmart.sources.sinks import publish_and_read
 from trialmart.sources.tables import COUNTRY_CODES, ERASURE_REQUESTS, read_table, read_trial_records
 
@@ -199,8 +200,38 @@ def erase_person_contacts_job(spark: SparkSession, raw: DataFrame, requests: Dat
     return spark.read.parquet(f"{root}/erasure_log")
 
 
+# Contact register ---------------------------------------------------------------------
+
+def contact_register(raw: DataFrame) -> DataFrame:
+    """One row per person named as a site contact, with all names, e-mails and phones.
+
+    Contacts are the same person if their e-mails are equal, or their phones and names are (both
+    names may be missing), or if a chain of such contacts links them. Contacts with neither e-mail
+    nor phone are left out. A contact with both is an edge between its e-mail and its phone.
+    """
+    given = lambda key: F.nullif(F.col(key), F.lit("")).alias(key)
+    contacts = contact_elements(raw).select("record_id", "nct_id", given("name_key"), given("email_key"), given("phone_key"))
+    by_email = F.concat(F.lit("e:"), "email_key")
+    by_phone = F.concat(F.lit("p:"), "phone_key", F.coalesce(F.concat(F.lit(":"), "name_key"), F.lit("")))
+    counted = cut_lineage(contacts.withColumn("key", F.coalesce(by_email, by_phone)).withColumn("other", F.coalesce(by_phone, by_email))
+                          .where("key IS NOT NULL").groupBy("key", "other", "name_key", "email_key", "phone_key", "record_id", "nct_id")
+                          .agg(F.count(F.lit(1)).alias("n")))
+    persons = connected_components(counted.select("key", "other").distinct(), "key", "other").withColumnRenamed("node", "key")
+    known = cut_lineage(counted.join(persons, "key").drop("key", "other"))
+    listed = lambda key, alias: F.array_sort(F.collect_set(key)).alias(alias)
+    details = (known.select("component", "name_key", "email_key", "phone_key").distinct().groupBy("component")
+               .agg(listed("name_key", "names"), listed("email_key", "emails"), listed("phone_key", "phones")))
+    sizes = known.groupBy("component").agg(F.sum("n").alias("n_contacts"), F.countDistinct("record_id").alias("n_records"),
+                                           F.countDistinct("nct_id").alias("n_studies"))
+    return details.join(sizes, "component").drop("component")
+
+
 # Entry points over a source folder ------------------------------------------------
 
+def build_contact_register(spark: SparkSession, folder: str) -> DataFrame:
+    return contact_register(read_trial_records(spark, folder))
+
+
 def run_dedupe_latest_study_version(spark: SparkSession, folder: str) -> DataFrame:
     location = f"{new_run_dir(spark, 'current-studies')}/documents"
     current_documents(read_trial_records(spark, folder)).write.mode("overwrite").parquet(location)

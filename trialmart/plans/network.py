@@ -69,6 +69,21 @@ def sponsor_rank(raw: DataFrame, damping: float = 0.85) -> DataFrame:
             .select(F.expr("substring(node, 3)").alias("lead_sponsor_name"), F.col("rank").alias("score")))
 
 
+def sponsor_collaborations(raw: DataFrame) -> DataFrame:
+    """(sponsor_a, sponsor_b, shared_sites) for sponsors that use a common site, each pair once.
+
+    The rows joined are as many as all shared sites of all pairs; they are counted before the shuffle,
+    and adaptive execution splits the join at a site with very many sponsors.
+    """
+    uses = sponsor_site_graph(raw)[2]
+    pairs = uses.withColumnRenamed("sponsor", "sponsor_a").join(uses.withColumnRenamed("sponsor", "sponsor_b"), "site")
+    return pairs.where("sponsor_a < sponsor_b").groupBy("sponsor_a", "sponsor_b").agg(F.count(F.lit(1)).alias("shared_sites"))
+
+
+def run_sponsor_collaboration_network(spark: SparkSession, folder: str) -> DataFrame:
+    return sponsor_collaborations(read_trial_records(spark, folder))
+
+
 def run_facility_sponsor_components(spark: SparkSession, folder: str) -> DataFrame:
     return sponsor_components(read_trial_records(spark, folder))
 
