@@ -22,6 +22,19 @@ def test_top_conditions_plan(spark, sf_dir):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_site_scans_read_only_the_fields_in_use(spark, sf_dir):
+    from trialmart.plans import analytics, curation, network
+    from trialmart.sources.tables import read_trial_records
+    raw = read_trial_records(spark, sf_dir)
+    scanned = lambda df: df._jdf.queryExecution().sparkPlan().collectLeaves().head().schema().simpleString()
+    assert scanned(network.sponsor_site_graph(raw)[2]) == (
+        "struct<protocolSection:struct<sponsorCollaboratorsModule:struct<leadSponsor:struct<name:string>>,"
+        "contactsLocationsModule:struct<locations:array<struct<facility:string,city:string,country:string>>>>>")
+    for df, unused in ((analytics.site_elements(raw), "contacts"), (curation.contact_elements(raw), "geoPoint"),
+                       (star.dim_intervention(staged_trial_records(spark, sf_dir)), "description")):
+        assert f"{unused}:" not in scanned(df)
+
+
 def test_core_models_stay_in_the_jvm(spark, sf_dir):
     stg = staged_trial_records(spark, sf_dir)
     for df in (star.fact_study(stg), star.bridge_study_country(stg), reports.trials_by_country(star.bridge_study_country(stg))):

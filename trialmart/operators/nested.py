@@ -8,6 +8,7 @@ empty arrays produce no rows, which Catalyst turns into a pushed-down size filte
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,15 +55,11 @@ def unnest_structs(df: DataFrame, array: str | Column, fields: Mapping[str, str]
     """One row per struct element, with selected element fields as columns.
 
     ``fields`` maps an output name to a dotted path inside the element. NULL elements
-    give rows whose fields are all NULL.
+    give rows whose fields are all NULL. The fields are taken from the array before it is
+    exploded: only then does the scan leave out the element's other fields.
     """
-    exploded = unnest(df, array, "_element", keep=keep, position=position)
-    selected = [F.col(k) for k in keep]
-    if position:
-        selected.append(F.col(position))
-    for alias, inner in fields.items():
-        column = F.col("_element")
-        for name in inner.split("."):
-            column = column.getField(name)
-        selected.append(column.alias(alias))
-    return exploded.select(*selected)
+    source = F.col(array) if isinstance(array, str) else array
+    columns = [reduce(Column.getField, inner.split("."), source).alias(alias) for alias, inner in fields.items()]
+    keep = list(keep)
+    exploded = unnest(df, F.arrays_zip(*columns), "_element", keep=keep, position=position)
+    return exploded.select(*keep, *([position] if position else []), *[F.col("_element").getField(alias).alias(alias) for alias in fields])

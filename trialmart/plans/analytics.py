@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from trialmart.functions.dates import strip_space
 from trialmart.functions.labels import normalize_name
 from trialmart.operators.intervals import coverage_counts, merge_intervals
-from trialmart.operators.nested import path, unnest
+from trialmart.operators.nested import path, unnest, unnest_structs
 from trialmart.operators.ranking import rank_desc, rank_desc_within
 from trialmart.operators.stats import nearest_rank
 from trialmart.plans.staging import DATE_FIELDS, stage_studies, staged_trial_records
@@ -227,12 +227,8 @@ def site_elements(raw: DataFrame, position: bool = False) -> DataFrame:
     """One row per location element of every document: record_id, nct_id, site fields."""
     docs = raw.select("record_id", path("protocolSection.identificationModule.nctId").alias("nct_id"),
                       path("protocolSection.contactsLocationsModule.locations").alias("locations"))
-    exploded = unnest(docs, "locations", "site", keep=["record_id", "nct_id"],
-                      position="site_pos" if position else None)
-    cols = ["record_id", "nct_id"] + (["site_pos"] if position else [])
-    return exploded.select(*cols, *[F.col("site").getField(f).alias(f) for f in
-                                    ("facility", "status", "city", "country")],
-                           F.col("site.geoPoint.lat").alias("lat"), F.col("site.geoPoint.lon").alias("lon"))
+    fields = {"facility": "facility", "status": "status", "city": "city", "country": "country", "lat": "geoPoint.lat", "lon": "geoPoint.lon"}
+    return unnest_structs(docs, "locations", fields, keep=["record_id", "nct_id"], position="site_pos" if position else None)
 
 
 def studies_by_country_count(country_bridge: DataFrame) -> DataFrame:

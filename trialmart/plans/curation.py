@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from trialmart.functions.dates import safe_date, strip_space
 from trialmart.operators.dimensional import natural_key, surrogate_key
 from trialmart.operators.graph import connected_components
-from trialmart.operators.nested import path
+from trialmart.operators.nested import path, unnest, unnest_structs
 from trialmart.plans import star
 from trialmart.plans.analytics import site_elements
 from trialmart.plans.staging import FULL_DATE_FIELDS, stage_studies, staged_trial_records
@@ -116,14 +116,11 @@ def keyed_star(stg: DataFrame) -> dict[str, DataFrame]:
 
 def contact_elements(raw: DataFrame) -> DataFrame:
     """One row per contact of every site: positions, facility, role and match keys."""
-    sites = raw.select("record_id", path(NCT_ID).alias("nct_id"),
-                       F.posexplode(path("protocolSection.contactsLocationsModule.locations")).alias("site_pos", "site"))
-    contacts = sites.select("record_id", "nct_id", F.col("site_pos").cast("int").alias("site_pos"),
-                            F.col("site.facility").alias("facility"),
-                            F.posexplode("site.contacts").alias("contact_pos", "contact"))
+    docs = raw.select("record_id", path(NCT_ID).alias("nct_id"), path("protocolSection.contactsLocationsModule.locations").alias("locations"))
+    sites = unnest_structs(docs, "locations", {"facility": "facility", "contacts": "contacts"}, keep=["record_id", "nct_id"], position="site_pos")
+    contacts = unnest(sites, "contacts", "contact", keep=["record_id", "nct_id", "site_pos", "facility"], position="contact_pos")
     return contacts.select(
-        "record_id", "nct_id", "site_pos", F.col("contact_pos").cast("int").alias("contact_pos"), "facility",
-        F.col("contact.role").alias("role"),
+        "record_id", "nct_id", "site_pos", "contact_pos", "facility", F.col("contact.role").alias("role"),
         F.lower(strip_space(F.col("contact.email"))).alias("email_key"),
         F.nullif(F.regexp_replace(F.col("contact.phone"), "[^0-9]", ""), F.lit("")).alias("phone_key"),
         F.lower(strip_space(F.col("contact.name"))).alias("name_key"))

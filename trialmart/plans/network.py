@@ -11,26 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmart.operators.graph import connected_components, pagerank
-from trialmart.operators.nested import path
+from trialmart.operators.nested import path, unnest_structs
 from trialmart.session import cut_lineage
 from trialmart.sources.tables import read_trial_records
 
 SPONSOR = "protocolSection.sponsorCollaboratorsModule.leadSponsor.name"
 
 
-def site_key(site) -> F.Column:
-    """Exact, NULL-aware text key of a site."""
-    return F.to_json(F.struct(site.getField("facility").alias("f"), site.getField("city").alias("c"),
-                              site.getField("country").alias("n")), {"ignoreNullFields": "false"})
+def site_key() -> F.Column:
+    """Exact, NULL-aware text key of the site in columns facility, city and country."""
+    return F.to_json(F.struct(F.col("facility").alias("f"), F.col("city").alias("c"), F.col("country").alias("n")), {"ignoreNullFields": "false"})
 
 
 def sponsor_site_graph(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(sponsor nodes, site nodes, distinct sponsor-site edges)."""
-    docs = raw.select(path(SPONSOR).alias("sponsor"),
-                      F.explode_outer(path("protocolSection.contactsLocationsModule.locations")).alias("site"))
-    sites = docs.where(F.col("site.facility").isNotNull()).select(
-        "sponsor", site_key(F.col("site")).alias("site"))
-    sponsors = raw.select(path(SPONSOR).alias("sponsor")).where(F.col("sponsor").isNotNull()).distinct()
+    docs = raw.select(path(SPONSOR).alias("sponsor"), path("protocolSection.contactsLocationsModule.locations").alias("locations"))
+    listed = unnest_structs(docs, "locations", {"facility": "facility", "city": "city", "country": "country"}, keep=["sponsor"])
+    sites = listed.where(F.col("facility").isNotNull()).select("sponsor", site_key().alias("site"))
+    sponsors = docs.select("sponsor").where(F.col("sponsor").isNotNull()).distinct()
     site_nodes = sites.select("site").distinct()
     edges = sites.where(F.col("sponsor").isNotNull()).distinct()
     return sponsors, site_nodes, edges
