@@ -12,13 +12,15 @@ def test_erasure_leaves_no_matching_contact(spark, sf_dir):
     root = new_run_dir(spark, "erasure-test")
     log = curation.erase_person_contacts_job(spark, raw, requests, root)
     assert log.agg({"contacts_removed": "sum"}).collect()[0][0] > 0
-    rewritten = spark.read.parquet(f"{root}/raw_studies")
+    rewritten = spark.table("raw.raw_studies")
     assert rewritten.count() == raw.count()
     assert curation.matching_contacts(rewritten, requests).count() == 0
     before = curation.contact_elements(raw).count()
     after = curation.contact_elements(rewritten).count()
     removed = curation.matching_contacts(raw, requests).select("record_id", "site_pos", "contact_pos").distinct().count()
     assert before - after == removed
+    contacts_in = lambda df, sites: df.selectExpr(f"aggregate({sites}.contacts, 0, (n, c) -> n + greatest(size(c), 0)) AS n").agg({"n": "sum"}).first()[0]
+    assert contacts_in(spark.table("staging.stg_study"), "locations") == after
     # Sites and studies stay.
     from trialmart.plans.analytics import site_elements
     assert site_elements(rewritten).count() == site_elements(raw).count()
@@ -36,6 +38,23 @@ def test_surrogate_keys_are_stable_and_distinct(spark):
     assert df.select(F.length(surrogate_key("x", ["intervention_name"]))).first()[0] == 64
 
 
+def test_published_dimensions_and_bridges_carry_the_same_keys(spark):
+    from trialmart.plans.staging import stage_studies
+    from trialmart.sources.schemas import raw_record_schema
+    documents = [{"record_id": i, "protocolSection": {
+        "identificationModule": {"nctId": f"S{i}"}, "designModule": {"studyType": "OBSERVATIONAL"}, "conditionsModule": {"conditions": ["Flu", name]},
+        "armsInterventionsModule": {"interventions": [{"type": kind, "name": "Aspirin"}]}, "contactsLocationsModule": {"locations": [{"country": "Chad"}]}}}
+        for i, (name, kind) in enumerate([("Cold", "DRUG"), ("flu", None)])]
+    keys = curation.publish_keyed_star(stage_studies(spark.createDataFrame(documents, raw_record_schema()))).collect()
+    assert sorted((r.dimension, r.natural_key) for r in keys if r.dimension != "intervention") == [
+        ("condition", ["Cold"]), ("condition", ["Flu"]), ("condition", ["flu"]), ("country", ["Chad"]), ("study_type", ["OBSERVATIONAL"])]
+    assert {tuple(r.natural_key) for r in keys if r.dimension == "intervention"} == {("DRUG", "Aspirin"), (None, "Aspirin")}
+    assert len({r.surrogate_key for r in keys}) == len(keys)
+    by_name = {r.natural_key[0]: r.surrogate_key for r in keys if r.dimension == "condition"}
+    linked = spark.table("intermediate.bridge_study_condition").collect()
+    assert len(linked) == 4 and all(r.condition_key == by_name[r.condition_name] for r in linked)
+
+
 def test_contact_register_follows_chains(spark):
     from trialmart.sources.schemas import raw_record_schema
     # Made-up persons: (record, study, name, e-mail, phone).

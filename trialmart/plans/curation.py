@@ -15,7 +15,7 @@ from trialmart.plans import star
 from trialmart.plans.analytics import site_elements
 from trialmart.plans.staging import FULL_DATE_FIELDS, stage_studies, staged_trial_records
 from trialmart.session import cut_lineage, new_run_dir
-from trialmart.sources.sinks import publish_and_read
+from trialmart.sources.sinks import publish, publish_and_read
 from trialmart.sources.tables import COUNTRY_CODES, ERASURE_REQUESTS, read_table, read_trial_records
 
 NCT_ID = "protocolSection.identificationModule.nctId"
@@ -93,14 +93,6 @@ def with_surrogate_key(df: DataFrame, dimension: str, key_col: str | None = None
     return df.withColumn(key_col or f"{dimension}_key", surrogate_key(dimension, keys))
 
 
-def surrogate_keys(stg: DataFrame) -> DataFrame:
-    """dimension, natural_key, surrogate_key for every member of the four dimensions."""
-    parts = [dim.select(F.lit(name).alias("dimension"), natural_key(DIMENSION_KEYS[name]).alias("natural_key"),
-                        surrogate_key(name, DIMENSION_KEYS[name]).alias("surrogate_key"))
-             for name, dim in dimensions(stg).items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
 def keyed_star(stg: DataFrame) -> dict[str, DataFrame]:
     """Dimensions and bridges carrying the surrogate key of the members they hold."""
     dims = {f"dim_{name}": with_surrogate_key(dim, name) for name, dim in dimensions(stg).items()}
@@ -112,6 +104,17 @@ def keyed_star(stg: DataFrame) -> dict[str, DataFrame]:
     return {**dims, **bridges}
 
 
+def publish_keyed_star(stg: DataFrame) -> DataFrame:
+    """Publish the dimensions and bridges with their keys, in place of those without.
+
+    Returns (dimension, natural_key, surrogate_key) of every member, read from what was published.
+    """
+    published = {name: publish_and_read(df, "intermediate", name) for name, df in keyed_star(stg).items()}
+    parts = [published[f"dim_{name}"].select(F.lit(name).alias("dimension"), natural_key(keys).alias("natural_key"), F.col(f"{name}_key").alias("surrogate_key"))
+             for name, keys in DIMENSION_KEYS.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Contact erasure ----------------------------------------------------------------------
 
 def contact_elements(raw: DataFrame) -> DataFrame:
@@ -146,9 +149,8 @@ def matching_contacts(raw: DataFrame, requests: DataFrame) -> DataFrame:
     """(request, contact) pairs where the e-mail matches, or the phone digits and the name do.
 
     Both sides are expanded to their match keys, so the two rules become one equi-join
-    over a single scan of the contacts. The requests are the small side: they are
-    broadcast after a size check, so a person listed at very many sites never
-    concentrates contact rows in one task.
+    over a single scan of the contacts. Adaptive execution broadcasts the requests while
+    they are small, and otherwise splits the join at a person listed at very many sites.
     """
     contacts = contact_elements(raw).select(
         "*", F.explode(_match_keys(F.col("email_key"), F.col("phone_key"), F.col("name_key"))).alias("_key"))
@@ -183,16 +185,18 @@ def erasure_log(requests: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def erase_person_contacts_job(spark: SparkSession, raw: DataFrame, requests: DataFrame, root: str) -> DataFrame:
-    """Rewrite the raw documents under ``root``, rebuild location models, keep a log."""
+    """Replace the published documents, and the models that carry locations, by ones without the contacts.
+
+    Returns the log, kept under ``root`` with the new tables. Folders of earlier publications stay
+    as they are, since frames may still read them; delete them to remove the contacts from storage.
+    """
     matches = matching_contacts(raw, requests).cache()
-    log = erasure_log(requests, matches)
-    log.write.mode("overwrite").parquet(f"{root}/erasure_log")
-    erase_contacts(raw, matches).write.mode("overwrite").parquet(f"{root}/raw_studies")
-    rewritten = spark.read.parquet(f"{root}/raw_studies")
-    stg = stage_studies(rewritten)
-    star.dim_country(stg).write.mode("overwrite").parquet(f"{root}/dim_country")
-    star.bridge_study_country(stg).write.mode("overwrite").parquet(f"{root}/bridge_study_country")
-    stg.write.mode("overwrite").parquet(f"{root}/stg_study")
+    erasure_log(requests, matches).write.parquet(f"{root}/erasure_log")
+    publish(erase_contacts(raw, matches), "raw", "raw_studies", root)
+    publish(stage_studies(spark.table("raw.raw_studies")), "staging", "stg_study", root)
+    stg = spark.table("staging.stg_study")
+    publish(star.dim_country(stg), "intermediate", "dim_country", root)
+    publish(star.bridge_study_country(stg), "intermediate", "bridge_study_country", root)
     matches.unpersist()
     return spark.read.parquet(f"{root}/erasure_log")
 
@@ -247,10 +251,7 @@ def run_unmatched_site_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_surrogate_keys_for_dimensions(spark: SparkSession, folder: str) -> DataFrame:
-    stg = staged_trial_records(spark, folder)
-    for name, df in keyed_star(stg).items():
-        publish_and_read(df, "intermediate", f"{name}_keyed")
-    return surrogate_keys(stg)
+    return publish_keyed_star(staged_trial_records(spark, folder))
 
 
 def run_find_person_contacts(spark: SparkSession, folder: str) -> DataFrame:
