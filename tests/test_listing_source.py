@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import json
 import os
+import urllib.error
 
 import pytest
 
 from trialmart.session import new_run_dir
-from trialmart.sources.listing import register
+from trialmart.sources.listing import RegistryListingReader, register
 
 
 def _write_chain(root, index, pages):
@@ -54,3 +56,21 @@ def test_cap_is_checked_before_each_page(spark, pages_dir):
 def test_missing_page_fails(spark, pages_dir):
     with pytest.raises(Exception):
         _read(spark, pages_dir, ["f0", "f1"]).collect()
+
+
+def test_timeouts_and_lost_connections_are_retried(monkeypatch):
+    answers = [TimeoutError("slow"), urllib.error.URLError("reset"), urllib.error.HTTPError("u", 503, "busy", {}, None), io.BytesIO(b'{"studies": [{}]}')]
+
+    def answer(*args, **kwargs):
+        now = answers.pop(0)
+        if isinstance(now, Exception):
+            raise now
+        return now
+    monkeypatch.setattr("urllib.request.urlopen", answer)
+    monkeypatch.setattr("time.sleep", lambda seconds: None)
+    reader = RegistryListingReader({"url": "http://registry.example", "filters": '["f"]'})
+    assert len(list(reader.read(reader.partitions()[0]))) == 1
+    answers += [urllib.error.HTTPError("u", 404, "missing", {}, None), io.BytesIO(b"{}")]
+    with pytest.raises(urllib.error.HTTPError):
+        list(reader.read(reader.partitions()[0]))
+    assert len(answers) == 1

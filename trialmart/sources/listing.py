@@ -21,6 +21,7 @@ retries fetch again, so land the rows (``sources.ndjson.land_documents``) before
 
 from __future__ import annotations
 
+import http.client
 import json
 import os
 import sys
@@ -88,8 +89,9 @@ class RegistryListingReader(DataSourceReader):
             try:
                 with urllib.request.urlopen(f"{self.url}?{query}", timeout=self.timeout) as response:
                     return json.loads(response.read().decode("utf-8"))
-            except urllib.error.HTTPError as error:
-                if error.code not in RETRY_STATUSES or attempt == self.retries - 1:
+            except (OSError, http.client.HTTPException) as error:  # timeouts and lost connections too
+                refused = isinstance(error, urllib.error.HTTPError) and error.code not in RETRY_STATUSES
+                if refused or attempt == self.retries - 1:
                     raise
                 time.sleep(min(60.0, 2.0 ** attempt))
         raise RuntimeError("unreachable")
