@@ -31,6 +31,16 @@ def test_a_passage_repeated_within_a_document_is_kept_once(make_docs):
     assert without_repeats(make_docs([f"{passage} {passage} {end}"])).first().text == f"{passage} {end}"
 
 
+def test_a_passage_that_begins_and_ends_inside_sentences_loses_its_whole_ones(make_docs):
+    rng = random.Random(4)
+    words = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n))
+    whole = f"{words(5)}. {words(6)}."
+    shared = f"{words(30)}. {whole} {words(30)}"
+    texts = [f"{words(9)} {shared} {words(9)}." for _ in range(2)]
+    got = {r.doc_id: r.text for r in without_repeats(make_docs(texts)).collect()}
+    assert got == {0: texts[0], 1: texts[1].replace(f"{whole} ", "")}
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     rows = without_repeats(odd_docs, keep_empty=True)
     assert rows.columns == odd_docs.columns

@@ -2,8 +2,9 @@
 
 From every sentence on, the shortest run of at least two sentences with enough words is hashed.
 Runs found more than once in the corpus keep their first place, by doc_id and position; sentences
-that another place's runs cover are removed, if they make up a passage of some length. Runs start at every
-sentence, so a passage is found wherever it lies in its documents.
+that another place's runs cover are removed, however few they are: a passage may begin and end inside
+a sentence, so the whole sentences say little about its length. Runs start at every sentence, so a
+passage is found wherever it lies in its documents.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from trialmart.session import cut_lineage
 # Shorter runs may repeat by chance.
 RUN_WORDS = 8
 RUN_SENTENCES = 2
-# Runs in a row must cover so many words to be removed; less is a set phrase, such as a licence line.
-PASSAGE_WORDS = 30
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -66,13 +65,10 @@ def run_hashes(texts: pa.Array) -> pa.Array:
 
 
 def _covered(starts: list[int], bounds: np.ndarray) -> np.ndarray:
-    """Sentences of one text that lie in a passage which the runs starting at ``starts`` cover."""
+    """Sentences of one text that the runs starting at ``starts`` cover."""
     covered = np.zeros(len(bounds) - 1, bool)
     for start in starts:
         covered[start:max(int(np.searchsorted(bounds, bounds[start] + RUN_WORDS)), start + RUN_SENTENCES)] = True
-    change = np.flatnonzero(np.diff(covered, prepend=False, append=False))
-    for first, end in zip(change[::2], change[1::2]):
-        covered[first:end] = bounds[end] - bounds[first] >= PASSAGE_WORDS
     return covered
 
 
