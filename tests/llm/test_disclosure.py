@@ -50,6 +50,14 @@ def test_terms_that_give_an_address_away_are_found(make_docs):
     assert "zw@mail" not in clean[0] and "Zorbwick" not in clean[0] and "[email]" in clean[0] and clean[30] == texts[30]
 
 
+def test_copied_documents_do_not_hide_a_term(make_docs):
+    rng = random.Random(5)
+    held = [f"{prose(rng, 20)} Zorbwick zw@mail.example {prose(rng, 20)}" for _ in range(3)]
+    texts = held * 60 + [prose(rng, 30) for _ in range(300)]
+    rows = {r.doc_id: r.terms for r in personal_spans(make_docs(texts)).collect()}
+    assert all("Zorbwick" in {texts[i][s.start:s.end] for s in rows[i]} for i in range(180))
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert personal_spans(odd_docs).count() == odd_docs.count()
     clean = sanitise(odd_docs)

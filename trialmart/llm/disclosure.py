@@ -45,6 +45,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[0-9]")
 _WORD = re.compile(r"[^\W\d_]{3,}")
+# Bits that mark texts with copies by their hash; others that share a bit are only checked in vain.
+_MARKS = 1 << 23
 # Words of the longest context, with their spaces, in characters; farther text is not looked at.
 _REACH = 400
 
@@ -113,6 +115,31 @@ def scan(docs: DataFrame) -> DataFrame:
             .mapInArrow(run, f"doc_id long, copy long, base {_BASE}, near {_CONTEXTS}"))
 
 
+def _distinct_counts(docs: DataFrame, scanned: DataFrame) -> DataFrame:
+    """(term, n) as of ``_document_counts``, with every text counted once however many copies it has.
+
+    Only texts that may have copies are brought together to drop these; the others are counted where they are.
+    """
+    slot = F.pmod("copy", F.lit(_MARKS)) + 1
+    copied = scanned.groupBy("copy").count().where("count > 1").select(F.bitmap_bucket_number(slot).alias("part"), F.bitmap_bit_position(slot).alias("bit"))
+    marked = np.zeros(_MARKS // 8, np.uint8)
+    parts = copied.groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect()
+    for row in parts:
+        marked[(row.part - 1) * 4096:row.part * 4096] = np.frombuffer(row.bits, np.uint8)
+
+    def having(copies: bool):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                at = batch.column("copy").to_numpy() & (_MARKS - 1)
+                yield batch.filter(pa.array((marked[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool) == copies))
+        return run
+    texts = docs.select(F.xxhash64("text").alias("copy"), F.col("text").cast("string"))
+    if not parts:
+        return _document_counts(texts)
+    alone, shared = (texts.mapInArrow(having(copies), "copy long, text string") for copies in (False, True))
+    return _document_counts(alone).unionAll(_document_counts(shared.dropDuplicates(["copy"])))
+
+
 def _document_counts(docs: DataFrame) -> DataFrame:
     """(term, n): for every word and part of the corpus, the number of documents that have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +155,7 @@ def _document_counts(docs: DataFrame) -> DataFrame:
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """(entity, term, disclosure) for terms that give away an entity, from all documents of the corpus.
 
-    Copies of a context count once, so that copied documents alone relate nothing.
+    Copies of a context and of a text count once, so that copied documents neither relate terms nor hide them.
     """
     seen = scanned.select(F.explode("near").alias("c")).select("c.entity", "c.term", "c.place")
     joint = (seen.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS))
@@ -136,8 +163,8 @@ def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     related = cut_lineage(joint.join(alone, "entity").where(F.col("together") >= MIN_SHARE * F.col("n_entity")))
     if related.isEmpty():
         return related.select("entity", "term", F.lit(0.0).alias("disclosure"))
-    total = docs.count()
-    spread = (_document_counts(docs).join(related.select("term").distinct(), "term", "left_semi")
+    total = scanned.select("copy").distinct().count()
+    spread = (_distinct_counts(docs, scanned).join(related.select("term").distinct(), "term", "left_semi")
               .groupBy("term").agg(F.sum("n").alias("n_term")))
     shared = F.log(F.col("together") * total / (F.col("n_entity") * F.greatest("n_term", "together")))
     return (related.join(spread, "term").withColumn("disclosure", shared / F.log(F.lit(total + 1) / F.col("n_entity")))
