@@ -58,6 +58,15 @@ def test_copied_documents_do_not_hide_a_term(make_docs):
     assert all("Zorbwick" in {texts[i][s.start:s.end] for s in rows[i]} for i in range(180))
 
 
+def test_names_inside_longer_words_are_found(make_docs):
+    rng = random.Random(6)
+    texts = [f"{prose(rng, 20)} O'Zorbick Quimby-Vance user=wexford7 zw@mail.example {prose(rng, 20)}" for _ in range(5)]
+    texts += [prose(rng, 30) for _ in range(100)]
+    rows = {r.doc_id: r.terms for r in personal_spans(make_docs(texts)).collect()}
+    for i in range(5):
+        assert {"Zorbick", "Quimby", "Vance", "wexford"} <= {texts[i][s.start:s.end] for s in rows[i]}
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert personal_spans(odd_docs).count() == odd_docs.count()
     clean = sanitise(odd_docs)

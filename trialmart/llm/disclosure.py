@@ -141,14 +141,18 @@ def _distinct_counts(docs: DataFrame, scanned: DataFrame) -> DataFrame:
 
 
 def _document_counts(docs: DataFrame) -> DataFrame:
-    """(term, n): for every word and part of the corpus, the number of documents that have it."""
+    """(term, n): for every term of the corpus, cut as in ``contexts``, the number of documents that have it."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = split_words(*text_buffer(pc.utf8_lower(batch.column("text"))))
-            terms = pc.replace_substring_regex(words.distinct, r"^[^\pL]+|[^\pL]+$", "").dictionary_encode()
-            width = max(len(terms.dictionary), 1)
-            pairs = np.unique(words.owners() * width + terms.indices.to_numpy()[words.codes])
-            yield pa.record_batch([terms.dictionary.cast(pa.string()), pa.array(np.bincount(pairs % width, minlength=len(terms.dictionary)))], ["term", "n"])
+            words = split_words(*text_buffer(batch.column("text")))
+            parts = [[part.lower() for part in _WORD.findall(word)] for word in words.distinct.to_pylist()]
+            sizes = np.fromiter(map(len, parts), np.int64, len(parts))
+            terms = pa.array([part for word in parts for part in word], pa.string()).dictionary_encode()
+            width, count = max(len(terms.dictionary), 1), sizes[words.codes]
+            # The parts of each word of the texts, one after the other.
+            part = np.arange(count.sum()) + np.repeat((np.cumsum(sizes) - sizes)[words.codes] - (np.cumsum(count) - count), count)
+            pairs = np.unique(np.repeat(words.owners(), count) * width + terms.indices.to_numpy()[part])
+            yield pa.record_batch([terms.dictionary, pa.array(np.bincount(pairs % width, minlength=len(terms.dictionary)))], ["term", "n"])
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "term string, n long")
 
 
