@@ -67,6 +67,16 @@ def test_names_inside_longer_words_are_found(make_docs):
         assert {"Zorbick", "Quimby", "Vance", "wexford"} <= {texts[i][s.start:s.end] for s in rows[i]}
 
 
+def test_a_name_far_from_its_address_is_found_in_the_whole_text(make_docs):
+    rng = random.Random(7)
+    texts = [f"Quimbex {prose(rng, 30)} Zorbwick zw@mail.example {prose(rng, 40)} zorbwick" for _ in range(5)]
+    texts += [prose(rng, 30) for _ in range(100)] + ["Quimbex Zorbwick"]
+    rows = {r.doc_id: r.terms for r in personal_spans(make_docs(texts)).collect()}
+    for i in range(5):
+        assert [texts[i][s.start:s.end] for s in rows[i]] == ["Quimbex", "Zorbwick", "zorbwick"]
+    assert not rows[105]
+
+
 def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     assert personal_spans(odd_docs).count() == odd_docs.count()
     clean = sanitise(odd_docs)

@@ -7,8 +7,9 @@ the corpus tells how much of the entity's information the term reveals,
 
     log(p(entity, term) / (p(entity) p(term))) / -log p(entity),
 
-that is 0 for independent and 1 for interchangeable ones. Terms above a threshold are personal
-data too wherever they stand beside the entity.
+that is 0 for independent and 1 for interchangeable ones. Terms are related to an entity both by the
+words around it and by the whole documents that hold it. Those above a threshold are personal data
+too, wherever they stand in a document with the entity.
 """
 
 from __future__ import annotations
@@ -31,11 +32,11 @@ TERM = "term"
 
 # Words on either side of an entity that may give it away.
 CONTEXT_WORDS = 8
-# Different contexts in which an entity and a term must meet before they count as related.
+# Different contexts, or documents, in which an entity and a term must meet before they count as related.
 MIN_CONTEXTS = 3
 # Share of an entity's information that a term may reveal.
 MAX_DISCLOSURE = 0.75
-# Share of an entity's contexts that have the term.
+# Share of an entity's contexts, or documents, that have the term.
 MIN_SHARE = 0.6
 
 _MAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -82,37 +83,52 @@ def find_personal(text: str) -> list[tuple[int, int, int]]:
 
 
 def contexts(text: str, found: list[tuple[int, int, int]]) -> list[dict]:
-    """The terms near each entity with their places, and a hash that is alike for copies of a context."""
+    """The terms near each entity, and a hash that is alike for copies of a context."""
     out = []
     for start, end, _ in found:
         near = list(_WORD.finditer(text, max(0, start - _REACH), start))[-CONTEXT_WORDS:]
         near += [m for m, _ in zip(_WORD.finditer(text, end, min(len(text), end + _REACH)), range(CONTEXT_WORDS))]
-        terms = [m for m in near if not any(a < m.end() and m.start() < b for a, b, _ in found)]
-        place = xxhash.xxh64_intdigest(" ".join(m[0].lower() for m in terms)) >> 1
-        out += [{"entity": text[start:end].lower(), "place": place, "term": m[0].lower(), "start": m.start(), "end": m.end()} for m in terms]
+        terms = [m[0].lower() for m in near if not any(a < m.end() and m.start() < b for a, b, _ in found)]
+        # Without words around it, only copies of the whole text are alike.
+        out.append({"entity": text[start:end].lower(), "place": xxhash.xxh64_intdigest(" ".join(terms) or text) >> 1, "terms": terms})
     return out
 
 
+def terms_outside(text: str, found: list[dict]) -> Iterator[tuple[int, int, str]]:
+    """(start, end, term) for every term of the text that no span of ``found``, sorted by start, touches."""
+    at, reach = 0, 0
+    for m in _WORD.finditer(text):
+        while at < len(found) and found[at]["start"] < m.end():
+            reach, at = max(reach, found[at]["end"]), at + 1
+        if m.start() >= reach:
+            yield m.start(), m.end(), m[0].lower()
+
+
 _BASE = "array<struct<start:int,end:int,kind:int>>"
-_CONTEXTS = "array<struct<entity:string,place:long,term:string,start:int,end:int>>"
-_CONTEXT_TYPE = pa.list_(pa.struct([("entity", pa.string()), ("place", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+_PLACES = "array<struct<start:int,end:int>>"
+_CONTEXTS = "array<struct<entity:string,place:long,terms:array<string>>>"
+_CONTEXT_TYPE = pa.list_(pa.struct([("entity", pa.string()), ("place", pa.int64()), ("terms", pa.list_(pa.string()))]))
+_PLACES_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 _BASE_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.int32())]))
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """(doc_id, copy, base, near) per row: the patterns' spans and the terms around them; ``copy`` hashes the text."""
+    """(doc_id, copy, base, near, text) per row: the patterns' spans and the terms around them.
+
+    ``copy`` hashes the text, which is null where the patterns find nothing.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             texts = batch.column("text")
             hit = pc.indices_nonzero(pc.fill_null(pc.match_substring_regex(texts, "[0-9@]"), False))
-            base, near = [[]] * len(texts), [[]] * len(texts)
+            base, near, held = [[]] * len(texts), [[]] * len(texts), [None] * len(texts)
             for i, text in zip(hit.to_pylist(), texts.take(hit).to_pylist()):
                 if found := find_personal(text):
                     base[i] = [{"start": a, "end": b, "kind": k} for a, b, k in found]
-                    near[i] = contexts(text, found)
-            yield pa.record_batch([batch.column("doc_id"), batch.column("copy"), pa.array(base, _BASE_TYPE), pa.array(near, _CONTEXT_TYPE)], ["doc_id", "copy", "base", "near"])
+                    near[i], held[i] = contexts(text, found), text
+            yield pa.record_batch([batch.column("doc_id"), batch.column("copy"), pa.array(base, _BASE_TYPE), pa.array(near, _CONTEXT_TYPE), pa.array(held, pa.string())], ["doc_id", "copy", "base", "near", "text"])
     return (docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("copy"), F.col("text").cast("string"))
-            .mapInArrow(run, f"doc_id long, copy long, base {_BASE}, near {_CONTEXTS}"))
+            .mapInArrow(run, f"doc_id long, copy long, base {_BASE}, near {_CONTEXTS}, text string"))
 
 
 def _distinct_counts(docs: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -156,23 +172,49 @@ def _document_counts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(run, "term string, n long")
 
 
+def _related(joint: DataFrame, alone: DataFrame) -> DataFrame:
+    """(entity, term, together, n_entity) for pairs that meet often enough, from (entity, term) and (entity) of each meeting."""
+    pairs = joint.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    counts = alone.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
+    return pairs.join(counts, "entity").where(F.col("together") >= MIN_SHARE * F.col("n_entity")).select("entity", "term", "together", "n_entity")
+
+
+def _in_documents(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entity, term) and (entity) for each document that holds an entity, if enough documents do.
+
+    Of the documents that repeat a context of the entity, one counts.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            terms = [sorted({term for _, _, term in terms_outside(text, base)}) for text, base in zip(batch.column("text").to_pylist(), batch.column("base").to_pylist())]
+            yield pa.record_batch([batch.column("entities"), pa.array(terms, pa.list_(pa.string()))], ["entities", "terms"])
+    places = scanned.select("copy", F.explode("near").alias("c")).groupBy("c.entity", "c.place").agg(F.min("copy").alias("copy"))
+    holders = places.select("entity", "copy").distinct()
+    often = holders.groupBy("entity").count().where(F.col("count") >= MIN_CONTEXTS).select("entity")
+    holders = cut_lineage(holders.join(often, "entity"))
+    entities = holders.groupBy("copy").agg(F.collect_list("entity").alias("entities"))
+    texts = scanned.where("text IS NOT NULL").select("copy", "text", "base").dropDuplicates(["copy"])
+    pairs = (texts.join(entities, "copy").select("text", "base", "entities").mapInArrow(run, "entities array<string>, terms array<string>")
+             .select(F.explode("entities").alias("entity"), "terms").select("entity", F.explode("terms").alias("term")))
+    return pairs, holders.select("entity")
+
+
 def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) for terms that give away an entity, from all documents of the corpus.
+    """(entity, term) for terms that give away an entity, from all documents of the corpus.
 
     Copies of a context and of a text count once, so that copied documents neither relate terms nor hide them.
     """
-    seen = scanned.select(F.explode("near").alias("c")).select("c.entity", "c.term", "c.place")
-    joint = (seen.distinct().groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS))
-    alone = seen.select("entity", "place").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
-    related = cut_lineage(joint.join(alone, "entity").where(F.col("together") >= MIN_SHARE * F.col("n_entity")))
+    seen = scanned.select(F.explode("near").alias("c")).select("c.entity", "c.place", "c.terms")
+    near = _related(seen.select("entity", "place", F.explode("terms").alias("term")).distinct(), seen.select("entity", "place").distinct())
+    related = cut_lineage(near.unionAll(_related(*_in_documents(scanned))))
     if related.isEmpty():
-        return related.select("entity", "term", F.lit(0.0).alias("disclosure"))
+        return related.select("entity", "term")
     total = scanned.select("copy").distinct().count()
     spread = (_distinct_counts(docs, scanned).join(related.select("term").distinct(), "term", "left_semi")
               .groupBy("term").agg(F.sum("n").alias("n_term")))
     shared = F.log(F.col("together") * total / (F.col("n_entity") * F.greatest("n_term", "together")))
     return (related.join(spread, "term").withColumn("disclosure", shared / F.log(F.lit(total + 1) / F.col("n_entity")))
-            .where(F.col("disclosure") > MAX_DISCLOSURE).select("entity", "term", "disclosure"))
+            .where(F.col("disclosure") > MAX_DISCLOSURE).select("entity", "term").distinct())
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -184,11 +226,22 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     """
     scanned = cut_lineage(scan(docs))
     terms = revealing_terms(docs, scanned)
-    near = scanned.select("doc_id", "copy", F.explode("near").alias("c")).select("doc_id", "copy", "c.*")
-    added = (near.join(terms, ["entity", "term"], "left_semi").groupBy(F.col("doc_id").alias("in_doc"), F.col("copy").alias("in_copy"))
-             .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            places = []
+            for text, base, wanted in zip(*(batch.column(name).to_pylist() for name in ("text", "base", "wanted"))):
+                wanted = set(wanted)
+                places.append([{"start": start, "end": end} for start, end, term in terms_outside(text, base) if term in wanted])
+            yield pa.record_batch([batch.column("copy"), pa.array(places, _PLACES_TYPE)], ["copy", "terms"])
+    held = scanned.where("text IS NOT NULL")
+    wanted = (held.select("copy", F.explode("near.entity").alias("entity")).distinct().join(terms, "entity")
+              .groupBy("copy").agg(F.collect_set("term").alias("wanted")))
+    marked = (held.select("copy", "text", "base").dropDuplicates(["copy"]).join(wanted, "copy")
+              .mapInArrow(run, f"copy long, terms {_PLACES}"))
+    added = held.select(F.col("doc_id").alias("in_doc"), F.col("copy").alias("in_copy")).distinct().join(marked, F.col("in_copy") == marked["copy"]).drop("copy")
     same = F.col("doc_id").eqNullSafe(F.col("in_doc")) & (F.col("copy") == F.col("in_copy"))
-    return scanned.join(added, same, "left").select("doc_id", "copy", "base", F.coalesce("terms", F.array().cast("array<struct<start:int,end:int>>")).alias("terms"))
+    return scanned.join(added, same, "left").select("doc_id", "copy", "base", F.coalesce("terms", F.array().cast(_PLACES)).alias("terms"))
 
 
 def redact(text: str, spans: list[tuple[int, int, str]]) -> str:
