@@ -29,6 +29,15 @@ def test_recall_on_unit_vectors_and_on_others(spark):
     assert recall(spark, x * rng.uniform(0.2, 3, (2000, 1)).astype(np.float32)) >= 0.9
 
 
+def test_small_tables_give_all_others_and_one_long_vector_hides_none(spark):
+    rng = np.random.default_rng(2)
+    few = [(i, v.tolist(), 0) for i, v in enumerate(rng.normal(size=(15, 32)))]
+    assert search(spark.createDataFrame(few, SCHEMA), F.lit(True), 20).count() == 15 * 14
+    x = rng.normal(size=(2000, 32)).astype(np.float32)
+    x[5] *= 1000
+    assert recall(spark, x) >= 0.9
+
+
 def test_ties_go_to_the_smaller_id_and_odd_vectors_take_no_part(spark):
     one = [1.0, 2.0, 0.5]
     rows = [(i, one, 0) for i in range(6)] + [(0, one, 0), (7, None, 0), (8, [0.0] * 3, 0), (9, [1.0, None, 1.0], 0), (10, [float("nan")] * 3, 0), (11, [1.0], 0), (None, one, 0), (12, [], 0)]

@@ -4,7 +4,8 @@ Pseudo-rotations (random signs and fast Hadamard transforms) turn a vector, and
 signed axis that it then lies nearest to. Every table has a rotation of its own. A query probes
 the axes nearest to it in each table, and exact inner products rank what it finds. Vectors of
 different lengths are first put on a sphere by one more component, which leaves the order of inner
-products as it is.
+products as it is. Each sphere takes lengths down to half its radius, as much shorter vectors would
+all lie near its pole. Queries that find too few vectors are compared with all.
 
 Buckets are cut into blocks of vectors and queries that meet pairwise, so that no task holds a
 large bucket, and no candidate is left out.
@@ -46,11 +47,11 @@ def nearest_axes(x: np.ndarray, table: int, count: int) -> np.ndarray:
     return np.argpartition(-both, count - 1, axis=1)[:, :count] if count < both.shape[1] else np.tile(np.arange(count), (len(x), 1))
 
 
-def _on_sphere(x: np.ndarray, radius: float, query: bool, width: int) -> np.ndarray:
-    """Rows padded to ``width``; the first padded component lifts vectors shorter than ``radius`` onto the sphere."""
+def _on_sphere(x: np.ndarray, radius: np.ndarray, query: bool, width: int) -> np.ndarray:
+    """Rows padded to ``width``; the first padded component lifts vectors shorter than their ``radius`` onto its sphere."""
     out = np.zeros((len(x), width))
     size = np.linalg.norm(x, axis=1)
-    out[:, :x.shape[1]] = x / (size[:, None] if query else radius)
+    out[:, :x.shape[1]] = x / (size if query else radius)[:, None]
     if not query and width > x.shape[1]:
         out[:, x.shape[1]] = np.sqrt(np.maximum(0, 1 - (size / radius)**2))
     return out
@@ -75,7 +76,7 @@ def search(vectors: DataFrame, is_query: F.Column, k: int = 20, tables: int = TA
     """
     rows = cut_lineage(usable(vectors).dropDuplicates(["vec_id"]).withColumn("is_query", F.coalesce(is_query, F.lit(False))))
     length = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, e: total + e * e))
-    shape = rows.agg(F.max(F.size("v")).alias("n"), F.max(length).alias("most"), F.min(length).alias("least")).first()
+    shape = rows.agg(F.max(F.size("v")).alias("n"), F.max(length).alias("most"), F.min(length).alias("least"), F.count(F.lit(1)).alias("rows")).first()
     if shape.n is None:
         return rows.select(F.col("vec_id").alias("query_id"), F.lit(0).alias("rank"), "vec_id", F.lit(0.0).alias("score"))
     lifted = shape.least < 0.9999 * shape.most
@@ -86,28 +87,42 @@ def search(vectors: DataFrame, is_query: F.Column, k: int = 20, tables: int = TA
         def run(batches):
             for batch in batches:
                 x = np.asarray(batch.column("v").flatten()).reshape(len(batch), -1)
-                axes = np.stack([nearest_axes(_on_sphere(x, shape.most, query, width), t, probes if query else 1) + 2 * width * t for t in range(tables)], axis=1).reshape(len(batch), -1)
+                band = np.floor(np.log2(shape.most / np.linalg.norm(x, axis=1))).clip(0) if lifted else np.zeros(len(x))
+                axes = np.stack([nearest_axes(_on_sphere(x, shape.most * 0.5**band, query, width), t, probes if query else 1) + 2 * width * t for t in range(tables)], axis=1).reshape(len(batch), -1)
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * axes.shape[1], pa.int32()), pa.array(axes.ravel().astype(np.int32)))
-                yield pa.record_batch([batch.column("vec_id"), batch.column("v"), lists], ["vec_id", "v", "buckets"])
+                yield pa.record_batch([batch.column("vec_id"), batch.column("v"), pa.array(band.astype(np.int32)), lists], ["vec_id", "v", "band", "buckets"])
         return run
-    kind = "vec_id long, v array<double>, buckets array<int>"
-    stored = rows.select("vec_id", "v").mapInArrow(hashed(False), kind).select("vec_id", "v", F.explode("buckets").alias("bucket"))
+    kind = "vec_id long, v array<double>, band int, buckets array<int>"
+    stored = rows.select("vec_id", "v").mapInArrow(hashed(False), kind).select("vec_id", "v", "band", F.explode("buckets").alias("bucket"))
     asked = rows.where("is_query").select("vec_id", "v").mapInArrow(hashed(True), kind).select("vec_id", "v", F.explode("buckets").alias("bucket"))
-    # One row per bucket, of which there are tables x signed axes.
-    blocks = F.broadcast(_blocks(stored, "n_stored").join(_blocks(asked, "n_asked"), "bucket"))
+    # One row per bucket, of which there are bands x tables x signed axes; queries probe all bands.
+    blocks = F.broadcast(_blocks(stored, "n_stored", "band", "bucket").join(_blocks(asked, "n_asked", "bucket"), "bucket"))
+    found = cut_lineage(_ranked(stored.join(blocks, ["band", "bucket"]), asked.join(blocks, "bucket"), k))
+    served = found.groupBy("query_id").count().where(F.col("count") >= min(k, shape.rows - 1)).select(F.col("query_id").alias("vec_id"))
+    short = cut_lineage(rows.where("is_query").select("vec_id", "v").join(served, "vec_id", "left_anti"))
+    if not (n_short := short.count()):
+        return found
+    whole = [F.lit(0).alias("band"), F.lit(0).alias("bucket"), F.lit(-(-shape.rows // BLOCK_ROWS)).cast("long").alias("n_stored"), F.lit(-(-n_short // BLOCK_ROWS)).cast("long").alias("n_asked")]
+    again = _ranked(rows.select("vec_id", "v", *whole), short.select("vec_id", "v", *whole), k)
+    return found.join(short.select(F.col("vec_id").alias("query_id")), "query_id", "left_anti").unionAll(again)
+
+
+def _blocks(rows: DataFrame, name: str, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
+
+
+def _ranked(stored: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The k best of the vectors that share a bucket with each query; every block of the one meets every block of the other."""
     own, other = "pmod(xxhash64(vec_id), {})", "explode(sequence(0L, {} - 1))"
-    stored = stored.join(blocks, "bucket").select("vec_id", "v", "bucket", F.expr(own.format("n_stored")).alias("a"), F.expr(other.format("n_asked")).alias("b"))
-    asked = asked.join(blocks, "bucket").select("vec_id", "v", "bucket", F.expr(own.format("n_asked")).alias("b"), F.expr(other.format("n_stored")).alias("a"))
-    keys = ["bucket", "a", "b"]
+    keys = ["band", "bucket", "a", "b"]
+    stored = stored.select("vec_id", "v", "band", "bucket", F.expr(own.format("n_stored")).alias("a"), F.expr(other.format("n_asked")).alias("b"))
+    # Named anew, as both sides may have the column from one table.
+    asked = asked.select("vec_id", "v", F.col("band").alias("band"), "bucket", F.expr(own.format("n_asked")).alias("b"), F.expr(other.format("n_stored")).alias("a"))
     found = stored.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInArrow(_best_of(k), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
-def _blocks(rows: DataFrame, name: str) -> DataFrame:
-    return rows.groupBy("bucket").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias(name))
-
-
 def _best_of(k: int):
     """Each query's k best of a block of vectors, by exact inner products summed in one order for all."""
     def run(stored: pa.Table, asked: pa.Table) -> pa.Table:
