@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, copy string, starts string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, copy string, starts string, _in_doc string"
 
 
 def prose(rng: random.Random, n_words: int, letters: str = "abcdefgh") -> str:
@@ -30,7 +30,7 @@ def odd_docs(spark):
     rng = random.Random(3)
     rows = [(i, text) for i, text in enumerate(ODD_TEXTS)]
     rows += [(20, prose(rng, 80))] * 2 + [(21, prose(rng, 70)), (21, prose(rng, 70)), (None, prose(rng, 60)), (None, None)]
-    return spark.createDataFrame([(i, text, "en" if i else None, None if i == 3 else "host", None, "s", "c", "t") for i, text in rows], SCHEMA)
+    return spark.createDataFrame([(i, text, "en" if i else None, None if i == 3 else "host", None, "s", "c", "t", "d") for i, text in rows], SCHEMA)
 
 
 @pytest.fixture(scope="session")
@@ -42,5 +42,5 @@ def no_docs(spark):
 def make_docs(spark):
     def make(texts, ids=None, langs=None, sources=None):
         n = len(texts)
-        return spark.createDataFrame(list(zip(ids or range(n), texts, langs or ["en"] * n, sources or ["host"] * n, [len(t or "") for t in texts], ["s"] * n, ["c"] * n, ["t"] * n)), SCHEMA)
+        return spark.createDataFrame(list(zip(ids or range(n), texts, langs or ["en"] * n, sources or ["host"] * n, [len(t or "") for t in texts], ["s"] * n, ["c"] * n, ["t"] * n, ["d"] * n)), SCHEMA)
     return make

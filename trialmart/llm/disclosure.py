@@ -15,7 +15,7 @@ too, wherever they stand in a document with the entity.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -143,23 +143,27 @@ def _distinct_counts(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     for row in parts:
         marked[(row.part - 1) * 4096:row.part * 4096] = np.frombuffer(row.bits, np.uint8)
 
-    def having(copies: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                at = batch.column("copy").to_numpy() & (_MARKS - 1)
-                yield batch.filter(pa.array((marked[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool) == copies))
-        return run
+    def shared(batch: pa.RecordBatch) -> pa.Array:
+        at = batch.column("copy").to_numpy() & (_MARKS - 1)
+        return pa.array((marked[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    def only_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.filter(shared(batch)) for batch in batches)
     texts = docs.select(F.xxhash64("text").alias("copy"), F.col("text").cast("string"))
     if not parts:
         return _document_counts(texts)
-    alone, shared = (texts.mapInArrow(having(copies), "copy long, text string") for copies in (False, True))
-    return _document_counts(alone).unionAll(_document_counts(shared.dropDuplicates(["copy"])))
+    # Others are left out where terms are counted, so that a task has one Python worker with texts.
+    alone = _document_counts(texts, lambda batch: pc.invert(shared(batch)))
+    return alone.unionAll(_document_counts(texts.mapInArrow(only_shared, "copy long, text string").dropDuplicates(["copy"])))
+
 
+def _document_counts(docs: DataFrame, counted: Callable[[pa.RecordBatch], pa.Array] | None = None) -> DataFrame:
+    """(term, n): for every term of the corpus, cut as in ``contexts``, the number of documents that have it.
 
-def _document_counts(docs: DataFrame) -> DataFrame:
-    """(term, n): for every term of the corpus, cut as in ``contexts``, the number of documents that have it."""
+    ``counted`` tells which rows of a batch of (copy, text) take part; all if it is left out.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
+        for batch in text_slices(batch.filter(counted(batch)) if counted else batch for batch in batches):
             words = split_words(*text_buffer(batch.column("text")))
             parts = [[part.lower() for part in _WORD.findall(word)] for word in words.distinct.to_pylist()]
             sizes = np.fromiter(map(len, parts), np.int64, len(parts))
@@ -169,52 +173,62 @@ def _document_counts(docs: DataFrame) -> DataFrame:
             part = np.arange(count.sum()) + np.repeat((np.cumsum(sizes) - sizes)[words.codes] - (np.cumsum(count) - count), count)
             pairs = np.unique(np.repeat(words.owners(), count) * width + terms.indices.to_numpy()[part])
             yield pa.record_batch([terms.dictionary, pa.array(np.bincount(pairs % width, minlength=len(terms.dictionary)))], ["term", "n"])
-    return docs.select(F.col("text").cast("string")).mapInArrow(run, "term string, n long")
+    return docs.mapInArrow(run, "term string, n long")
 
 
 def _related(joint: DataFrame, alone: DataFrame) -> DataFrame:
-    """(entity, term, together, n_entity) for pairs that meet often enough, from (entity, term) and (entity) of each meeting."""
-    pairs = joint.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS)
-    counts = alone.groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity")).where(F.col("n_entity") >= MIN_CONTEXTS)
-    return pairs.join(counts, "entity").where(F.col("together") >= MIN_SHARE * F.col("n_entity")).select("entity", "term", "together", "n_entity")
+    """(holder, term, together, n_holder) for pairs that meet often enough, from (holder, term) and (holder) of each meeting."""
+    pairs = joint.groupBy("holder", "term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_CONTEXTS)
+    counts = alone.groupBy("holder").agg(F.count(F.lit(1)).alias("n_holder")).where(F.col("n_holder") >= MIN_CONTEXTS)
+    return pairs.join(counts, "holder").where(F.col("together") >= MIN_SHARE * F.col("n_holder")).select("holder", "term", "together", "n_holder")
 
 
-def _in_documents(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(entity, term) and (entity) for each document that holds an entity, if enough documents do.
+def _entity_groups(scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entity, holder) and (holder, copy): entities of exactly the same documents form one group, the holder.
 
-    Of the documents that repeat a context of the entity, one counts.
+    Each entity counts once in the documents that repeat one of its contexts, and only if enough are left. A list of
+    thousands of addresses in several versions is one group, so that its terms are related to it once, not to each address.
     """
+    places = scanned.select("copy", F.explode("near").alias("c")).groupBy("c.entity", "c.place").agg(F.min("copy").alias("copy"))
+    held = cut_lineage(places.select("entity", "copy").distinct())
+    same = [F.bit_xor(F.xxhash64(F.lit(seed), "copy")) for seed in (1, 2)]
+    groups = (held.groupBy("entity").agg(F.count(F.lit(1)).alias("n"), same[0].alias("a"), same[1].alias("b")).where(F.col("n") >= MIN_CONTEXTS)
+              .select("entity", F.concat_ws(" ", F.lit("group"), "n", "a", "b").alias("holder")))
+    groups = cut_lineage(groups)
+    return groups, held.join(groups, "entity").select("holder", "copy").distinct()
+
+
+def _in_documents(scanned: DataFrame, held: DataFrame) -> DataFrame:
+    """(holder, term) for each document of (holder, copy)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             terms = [sorted({term for _, _, term in terms_outside(text, base)}) for text, base in zip(batch.column("text").to_pylist(), batch.column("base").to_pylist())]
-            yield pa.record_batch([batch.column("entities"), pa.array(terms, pa.list_(pa.string()))], ["entities", "terms"])
-    places = scanned.select("copy", F.explode("near").alias("c")).groupBy("c.entity", "c.place").agg(F.min("copy").alias("copy"))
-    holders = places.select("entity", "copy").distinct()
-    often = holders.groupBy("entity").count().where(F.col("count") >= MIN_CONTEXTS).select("entity")
-    holders = cut_lineage(holders.join(often, "entity"))
-    entities = holders.groupBy("copy").agg(F.collect_list("entity").alias("entities"))
+            yield pa.record_batch([batch.column("holders"), pa.array(terms, pa.list_(pa.string()))], ["holders", "terms"])
+    holders = held.groupBy("copy").agg(F.collect_list("holder").alias("holders"))
     texts = scanned.where("text IS NOT NULL").select("copy", "text", "base").dropDuplicates(["copy"])
-    pairs = (texts.join(entities, "copy").select("text", "base", "entities").mapInArrow(run, "entities array<string>, terms array<string>")
-             .select(F.explode("entities").alias("entity"), "terms").select("entity", F.explode("terms").alias("term")))
-    return pairs, holders.select("entity")
+    return (texts.join(holders, "copy").select("text", "base", "holders").mapInArrow(run, "holders array<string>, terms array<string>")
+            .select(F.explode("holders").alias("holder"), "terms").select("holder", F.explode("terms").alias("term")))
 
 
-def revealing_terms(docs: DataFrame, scanned: DataFrame) -> DataFrame:
-    """(entity, term) for terms that give away an entity, from all documents of the corpus.
+def revealing_terms(docs: DataFrame, scanned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entity, holder) and (holder, terms): the terms that give away an entity or its group, from all documents of the corpus.
 
     Copies of a context and of a text count once, so that copied documents neither relate terms nor hide them.
     """
-    seen = scanned.select(F.explode("near").alias("c")).select("c.entity", "c.place", "c.terms")
-    near = _related(seen.select("entity", "place", F.explode("terms").alias("term")).distinct(), seen.select("entity", "place").distinct())
-    related = cut_lineage(near.unionAll(_related(*_in_documents(scanned))))
+    seen = scanned.select(F.explode("near").alias("c")).select(F.col("c.entity").alias("holder"), "c.place", "c.terms")
+    near = _related(seen.select("holder", "place", F.explode("terms").alias("term")).distinct(), seen.select("holder", "place").distinct())
+    groups, held = _entity_groups(scanned)
+    held = cut_lineage(held)
+    related = cut_lineage(near.unionAll(_related(_in_documents(scanned, held), held)))
     if related.isEmpty():
-        return related.select("entity", "term")
+        return groups, related.select("holder", F.array("term").alias("terms"))
     total = scanned.select("copy").distinct().count()
     spread = (_distinct_counts(docs, scanned).join(related.select("term").distinct(), "term", "left_semi")
               .groupBy("term").agg(F.sum("n").alias("n_term")))
-    shared = F.log(F.col("together") * total / (F.col("n_entity") * F.greatest("n_term", "together")))
-    return (related.join(spread, "term").withColumn("disclosure", shared / F.log(F.lit(total + 1) / F.col("n_entity")))
-            .where(F.col("disclosure") > MAX_DISCLOSURE).select("entity", "term").distinct())
+    shared = F.log(F.col("together") * total / (F.col("n_holder") * F.greatest("n_term", "together")))
+    revealing = (related.join(spread, "term").withColumn("disclosure", shared / F.log(F.lit(total + 1) / F.col("n_holder")))
+                 .where(F.col("disclosure") > MAX_DISCLOSURE).groupBy("holder").agg(F.collect_set("term").alias("terms")))
+    return groups, revealing
 
 
 def personal_spans(docs: DataFrame) -> DataFrame:
@@ -225,7 +239,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     rows that repeat get the same ones, and other columns are ignored.
     """
     scanned = cut_lineage(scan(docs))
-    terms = revealing_terms(docs, scanned)
+    groups, revealing = revealing_terms(docs, scanned)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -235,8 +249,9 @@ def personal_spans(docs: DataFrame) -> DataFrame:
                 places.append([{"start": start, "end": end} for start, end, term in terms_outside(text, base) if term in wanted])
             yield pa.record_batch([batch.column("copy"), pa.array(places, _PLACES_TYPE)], ["copy", "terms"])
     held = scanned.where("text IS NOT NULL")
-    wanted = (held.select("copy", F.explode("near.entity").alias("entity")).distinct().join(terms, "entity")
-              .groupBy("copy").agg(F.collect_set("term").alias("wanted")))
+    entities = held.select("copy", F.explode("near.entity").alias("entity")).distinct()
+    holders = entities.select("copy", F.col("entity").alias("holder")).unionAll(entities.join(groups, "entity").select("copy", "holder").distinct())
+    wanted = holders.join(revealing, "holder").groupBy("copy").agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("wanted"))
     marked = (held.select("copy", "text", "base").dropDuplicates(["copy"]).join(wanted, "copy")
               .mapInArrow(run, f"copy long, terms {_PLACES}"))
     added = held.select(F.col("doc_id").alias("in_doc"), F.col("copy").alias("in_copy")).distinct().join(marked, F.col("in_copy") == marked["copy"]).drop("copy")
@@ -269,8 +284,13 @@ def sanitise(docs: DataFrame) -> DataFrame:
             columns[place] = pc.replace_with_mask(texts, pa.array(mask), pa.array(clean, texts.type))
             yield pa.record_batch(columns, batch.schema.names[:-1])
     found = personal_spans(docs).select(F.col("doc_id").alias("_in_doc"), F.col("copy").alias("_in_copy"), all_spans().alias("_spans")).where(F.size("_spans") > 0).distinct()
-    joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(F.col("_in_doc")) & (F.xxhash64(docs["text"]) == F.col("_in_copy")), "left")
-    return joined.select(*[docs[c] for c in docs.columns], "_spans").mapInArrow(run, docs.schema)
+    joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_in_doc"]) & (F.xxhash64(docs["text"]) == found["_in_copy"]), "left")
+    return joined.select(*[docs[c] for c in docs.columns], found["_spans"]).mapInArrow(run, docs.schema)
+
+
+def count_kind(kind: str) -> F.Column:
+    """How many spans of a kind ``base`` has."""
+    return F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
 
 
 def all_spans() -> F.Column:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmart.llm import disclosure, language, lines, neighbours, packing, quality, sentencepiece, simhash, spans, toxicity
+from trialmart.llm import audit, copies, disclosure, language, lines, neighbours, packing, quality, sentencepiece, simhash, spans, toxicity
 from trialmart.llm.bpe import WordTokenizer
 from trialmart.sources.tables import read_table
 
@@ -65,7 +65,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's personal data by kind, and the terms that give it away."""
     found = disclosure.personal_spans(read_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(disclosure.KINDS)]
+    counts = [disclosure.count_kind(kind).alias(f"n_{kind}") for kind in disclosure.KINDS]
     everything = disclosure.all_spans()
     base = F.filter(everything, lambda s: s["order"] < len(disclosure.KINDS))
     return found.select("doc_id", *counts, F.sha2(disclosure.spans_text(base), 256).alias("base_sha256"), disclosure.spans_text(everything).alias("spans"))
@@ -81,3 +81,13 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic."""
     docs = read_table(spark, folder, "documents")
     return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read_table(spark, folder, "labels")))
+
+
+def group_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's first copy, and how many documents have its text."""
+    return copies.copies(read_table(spark, folder, "documents"))
+
+
+def audit_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes in every order, by language."""
+    return audit.interaction_report(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -119,5 +119,5 @@ def without_repeats(docs: DataFrame, keep_empty: bool = False) -> DataFrame:
             out = pa.record_batch(columns, batch.schema.names[:-1])
             yield out if keep_empty else out.filter(pc.or_(pc.invert(mask), pc.fill_null(pc.greater(pc.binary_length(columns[place]), 0), True)))
     found = repeated_runs(docs).select(F.col("doc_id").alias("_in_doc"), F.col("copy").alias("_in_copy"), "starts")
-    joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(F.col("_in_doc")) & (F.xxhash64(docs["text"]) == F.col("_in_copy")), "left")
+    joined = docs.join(found, docs["doc_id"].cast("long").eqNullSafe(found["_in_doc"]) & (F.xxhash64(docs["text"]) == found["_in_copy"]), "left")
     return joined.select(*[docs[c] for c in docs.columns], found["starts"].alias("_starts")).mapInArrow(run, docs.schema)
