@@ -20,7 +20,7 @@ from trialmart.session import cut_lineage
 SPLITTER_CHARS = 16
 # Texts that are cut into parts, at most, and the copies that a part has in small tables, about.
 CUT_TEXTS = 100_000
-PART_ROWS = 10_000
+PART_ROWS = 1_000
 
 
 def normalised(text: str = "text") -> F.Column:
