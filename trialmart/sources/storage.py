@@ -41,3 +41,9 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def remove_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder with all it holds; only for folders that the caller made in the same run."""
+    fs, hadoop_path = _fs_and_path(spark, folder)
+    fs.delete(hadoop_path, True)

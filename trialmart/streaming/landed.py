@@ -13,11 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trialmart.functions.dates import safe_date
 from trialmart.operators.nested import path
-from trialmart.plans import star
 from trialmart.plans.checks import ACCEPTED_STUDY_TYPES
-from trialmart.plans.staging import FULL_DATE_FIELDS, stage_studies
 from trialmart.sources.schemas import raw_record_schema
 from trialmart.sources.tables import TRIAL_RECORDS
 
@@ -111,59 +108,6 @@ def read_validation(spark: SparkSession, root: str) -> DataFrame:
     return valid.unionByName(quarantined)
 
 
-# Incremental current-study table --------------------------------------------------------
-
-MODELS = {
-    "fact_study": star.fact_study,
-    "bridge_study_condition": star.bridge_study_condition,
-    "bridge_study_intervention": star.bridge_study_intervention,
-    "bridge_study_country": star.bridge_study_country,
-}
-
-
-def refresh_current_studies(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
-    """Keep the newest document per study; returns one row per study.
-
-    Each batch writes its documents once, with a narrow row of study, version and record for each.
-    The newest version of a study is chosen from the narrow rows when the tables are read, so an
-    older document that lands late never replaces a newer one, and nothing stored is rewritten. A
-    replayed batch replaces its own folders. ``current_model`` gives the fact and the bridges.
-    """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.where(path(NCT_ID).isNull()).write.mode("overwrite").parquet(_batch_dir(root, "set_aside", batch_id))
-        (batch.where(path(NCT_ID).isNotNull()).dropDuplicates(["record_id"])
-         .write.mode("overwrite").parquet(_batch_dir(root, "documents", batch_id)))
-        documents = spark.read.schema(raw_record_schema()).parquet(_batch_dir(root, "documents", batch_id))
-        (documents.select(path(NCT_ID).alias("nct_id"), safe_date(path(FULL_DATE_FIELDS["last_update_post_date"])).alias("last_update_post_date"),
-                          "landed_at", "record_id", F.lit(batch_id).cast("long").alias("batch"))
-         .write.mode("overwrite").parquet(_batch_dir(root, "versions", batch_id)))
-
-    run_until_caught_up(stream, handle, f"{root}/_checkpoint")
-    return read_current_studies(spark, root)
-
-
-def current_documents(spark: SparkSession, root: str) -> DataFrame:
-    """The newest document of each study, as landed."""
-    newest = F.max(F.struct("last_update_post_date", "landed_at", "record_id", "batch")).alias("v")
-    winners = spark.read.parquet(f"{root}/versions").groupBy("nct_id").agg(newest).select("v.record_id", F.col("v.batch").alias("batch_id"))
-    documents = spark.read.parquet(f"{root}/documents")
-    return documents.join(winners, ["record_id", "batch_id"], "left_semi").drop("batch_id")
-
-
-def current_model(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The fact table or a bridge (a key of ``MODELS``) over the newest documents."""
-    return MODELS[name](stage_studies(current_documents(spark, root)))
-
-
-def read_current_studies(spark: SparkSession, root: str) -> DataFrame:
-    return current_documents(spark, root).select(
-        path(NCT_ID).alias("nct_id"), "record_id",
-        safe_date(path(FULL_DATE_FIELDS["last_update_post_date"])).alias("last_update_post_date"),
-        path("protocolSection.statusModule.overallStatus").alias("overall_status"),
-        path("protocolSection.designModule.enrollmentInfo.count").alias("enrollment_count"),
-        F.col("hasResults").alias("has_results"))
-
-
 # Entry points over a source folder ------------------------------------------------
 
 def run_stream_landed_counts_by_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,8 +118,3 @@ def run_stream_landed_counts_by_day(spark: SparkSession, folder: str) -> DataFra
 def run_stream_validate_records(spark: SparkSession, folder: str) -> DataFrame:
     from trialmart.session import new_run_dir
     return validate_records(spark, landed_stream(spark, folder), new_run_dir(spark, "validated"))
-
-
-def run_incremental_refresh_studies(spark: SparkSession, folder: str) -> DataFrame:
-    from trialmart.session import new_run_dir
-    return refresh_current_studies(spark, landed_stream(spark, folder), new_run_dir(spark, "current-studies"))
