@@ -16,10 +16,11 @@ folder or the ones it replaces.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trialmart.functions.labels import percent_half_up
 from trialmart.operators.nested import path
@@ -28,11 +29,12 @@ from trialmart.plans import star
 from trialmart.plans.curation import NCT_ID, current_documents
 from trialmart.plans.staging import stage_studies
 from trialmart.session import new_run_dir
+from trialmart.sources.schemas import raw_record_schema
 from trialmart.sources.storage import is_complete, list_dirs, remove_dir
 from trialmart.streaming.landed import landed_stream, run_until_caught_up
 
-# Buckets of study ids: enough for one to fit a task's memory. A root keeps the number that it was begun with.
-BUCKETS = 64
+# Buckets of study ids: one for every 128 MB of the fact table, say. A root keeps the number that it was begun with.
+BUCKETS = 16
 # Batches after which a long-running stream merges its folders.
 MERGE_EVERY = 50
 
@@ -69,19 +71,22 @@ def _read(spark: SparkSession, root: str, table: str, folders: list[str], bucket
     filled = {folder: set(list_dirs(spark, f"{root}/model/{folder}/{table}")) for folder in set(newest.values())}
     paths = [f"{root}/model/{folder}/{table}/{bucket}" for bucket, folder in sorted(newest.items())
              if bucket in filled[folder] and (buckets is None or bucket in buckets)]
-    schema = MODELS[table](stage_studies(_no_documents(spark), keep=VERSION[1:])).schema
-    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+    return spark.read.schema(_schemas(spark)[table]).parquet(*paths) if paths else spark.createDataFrame([], _schemas(spark)[table])
+
+
+@cache
+def _schemas(spark: SparkSession) -> dict[str, StructType]:
+    staged = stage_studies(spark.createDataFrame([], raw_record_schema()), keep=VERSION[1:])
+    return {name: model(staged).schema for name, model in MODELS.items()}
 
 
-def _no_documents(spark: SparkSession) -> DataFrame:
-    from trialmart.sources.schemas import raw_record_schema
-    return spark.createDataFrame([], raw_record_schema())
+def _bucket(study: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(study), F.lit(buckets)).cast("int").alias("bucket")
 
 
 def _write(table: DataFrame, location: str, buckets: int) -> None:
     """One file for each bucket."""
-    bucketed = table.withColumn("bucket", F.pmod(F.xxhash64("nct_id"), F.lit(buckets)).cast("int"))
-    bucketed.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(location)
+    table.select("*", _bucket(F.col("nct_id"), buckets)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(location)
 
 
 def report_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -105,15 +110,14 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     if folders and folders[-1].removesuffix(MERGED) >= _name(batch_id):
         return
     target = f"{root}/model/{_name(batch_id)}"
-    staged = stage_studies(current_documents(batch.where(path(NCT_ID).isNotNull())), keep=VERSION[1:])
-    _write(staged, f"{target}/landed", buckets)
-    touched = set(list_dirs(spark, f"{target}/landed"))
+    documents = batch.where(path(NCT_ID).isNotNull())
+    touched = {f"bucket={row.bucket}" for row in documents.select(_bucket(path(NCT_ID), buckets)).distinct().collect()}
 
     before = {name: _read(spark, root, name, folders, touched) for name in MODELS}
     version = F.struct(*VERSION)
     known = before[FACT].select("nct_id", version.alias("known"))
-    landed = spark.read.schema(staged.schema).parquet(f"{target}/landed") if touched else staged.limit(0)
-    landed.join(known, "nct_id", "left").where(F.col("known").isNull() | (version > F.col("known"))).drop("known").write.mode("overwrite").parquet(f"{target}/changed")
+    staged = stage_studies(current_documents(documents), keep=VERSION[1:]).join(known, "nct_id", "left")
+    staged.where(F.col("known").isNull() | (version > F.col("known"))).drop("known").write.mode("overwrite").parquet(f"{target}/changed")
     changed = spark.read.parquet(f"{target}/changed")
     ids = changed.select("nct_id")
 
