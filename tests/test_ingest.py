@@ -159,3 +159,23 @@ def test_a_page_must_be_one_object(spark):
     pages = _pages(spark, [("c", None, 200, body) for body in (" " + _body(["N1"]), _body(["N1"]) + " x", _body(["N1"]) + "{}", _body(["N1"]))])
     from trialmart.sources.pages import parse_pages
     assert [r.good for r in parse_pages(pages).orderBy("page_id").collect()] == [True, False, False, True]
+
+
+def test_values_keep_their_json_type_inside_arrays(spark):
+    """Numbers, truth values and objects are no text, wherever the declared layout has text."""
+    section = '{"protocolSection":{%s}}'
+    expected = {
+        section % '"conditionsModule":{"conditions":["a",null]}': "valid",
+        section % '"conditionsModule":{"conditions":["a",2]}': "type_mismatch",
+        section % '"contactsLocationsModule":{"locations":[{"facility":"x"},{"facility":7}]}': "type_mismatch",
+        section % '"contactsLocationsModule":{"locations":[{"contacts":[{"name":true}]}]}': "type_mismatch",
+        section % '"designModule":{"phases":["PHASE1"],"enrollmentInfo":{"count":"12"}}': "type_mismatch",
+        section % '"identificationModule":{"nctId":{"id":"x"}}': "type_mismatch",
+        '{"unknown":[1],"hasResults":true}': "valid",
+        '{},"a":1': "malformed",
+    }
+    lines = spark.createDataFrame([(line,) for line in expected], "line string")
+    rows = {r.line: r for r in classify_lines(lines).collect()}
+    assert {line: r.status for line, r in rows.items()} == expected
+    kept = rows[section % '"conditionsModule":{"conditions":["a",null]}'].document
+    assert kept.protocolSection.conditionsModule.conditions == ["a", None] and kept.hasResults is None
