@@ -9,7 +9,8 @@ import pytest
 from tests.conftest import data_dir
 from trialmart.plans import ingest
 from trialmart.sources.ndjson import classify_lines
-from trialmart.sources.pages import ChainBrokenError, audit_chains, chain_studies
+from trialmart.sources.pages import ChainBrokenError, audit_chains, chain_studies, good_pages, parse_pages
+from trialmart.sources.tables import API_PAGES, read_table
 
 
 def _pages(spark, rows):
@@ -179,3 +180,11 @@ def test_values_keep_their_json_type_inside_arrays(spark):
     assert {line: r.status for line, r in rows.items()} == expected
     kept = rows[section % '"conditionsModule":{"conditions":["a",null]}'].document
     assert kept.protocolSection.conditionsModule.conditions == ["a", None] and kept.hasResults is None
+
+
+def test_the_walk_moves_no_page_contents(spark):
+    """Responses are picked by ids and tokens alone."""
+    nodes = good_pages(parse_pages(read_table(spark, data_dir("odd"), API_PAGES)))
+    plan = nodes._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    moved = [part.split("Arguments")[0] for part in plan.split("\n\n") if part.split("\n")[0].endswith("Exchange")]
+    assert moved and not any("studies#" in part.replace("n_studies#", "") or "body#" in part for part in moved)

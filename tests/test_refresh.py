@@ -7,6 +7,7 @@ import os
 from trialmart.plans import refresh, reports, star
 from trialmart.plans.staging import staged_trial_records
 from trialmart.session import new_run_dir
+from trialmart.sources.sinks import publish
 
 
 def _csv_line(values):
@@ -126,3 +127,16 @@ def test_earlier_frames_stay_readable_after_publishing_again(spark):
     spark.sql("DROP TABLE scratch.numbers")  # as a new application that knows no table finds it
     spark.sql("DROP DATABASE scratch")
     assert spark.table(publish(spark.range(2).toDF("n"), "scratch", "numbers", root)).count() == 2
+
+
+def test_a_table_is_replaced_without_being_missing(spark, monkeypatch):
+    """With the same columns the table is pointed to its new folder, and never dropped."""
+    root = new_run_dir(spark, "replaced")
+    publish(spark.range(3), "scratch", "numbers", root)
+    before, statements, run = spark.table("scratch.numbers"), [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    publish(spark.range(5), "scratch", "numbers", root)
+    assert not any("DROP" in text for text in statements)
+    assert spark.table("scratch.numbers").count() == 5 and before.count() == 3
+    publish(spark.range(2).selectExpr("id", "'x' AS name"), "scratch", "numbers", root)
+    assert spark.table("scratch.numbers").columns == ["id", "name"]

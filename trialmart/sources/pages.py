@@ -67,11 +67,12 @@ def unpack_pages(pages: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def good_pages(parsed: DataFrame) -> DataFrame:
-    """One good response per (chain, token): the earliest fetched among duplicates."""
-    keyed = parsed.where("good").withColumn("node", F.coalesce(F.concat(F.lit("t:"), "page_token"), F.lit(HEAD)))
+    """One good response per (chain, token), the earliest fetched among duplicates, without its contents."""
+    token = F.coalesce(F.concat(F.lit("t:"), "page_token"), F.lit(HEAD))
+    keyed = parsed.where("good").select("page_id", "chain", "page_token", "fetched_at", token.alias("node"), F.size("studies").cast("long").alias("n_studies"),
+                                        F.when(F.length("next_token") > 0, F.concat(F.lit("t:"), "next_token")).alias("succ"))
     first = Window.partitionBy("chain", "node").orderBy("fetched_at", "page_id")
-    return (keyed.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
-            .withColumn("succ", F.when(F.length("next_token") > 0, F.concat(F.lit("t:"), "next_token"))))
+    return keyed.withColumn("_n", F.row_number().over(first)).where("_n = 1").drop("_n")
 
 
 @dataclass
@@ -80,7 +81,7 @@ class ChainWalk:
     ends: DataFrame      # chain, end_node, broken (next token without a good response), cycle
 
 
-def walk_chains(spark: SparkSession, nodes: DataFrame, checkpoint: bool = True, max_rounds: int = 64) -> ChainWalk:
+def walk_chains(spark: SparkSession, nodes: DataFrame, checkpoint: bool = True) -> ChainWalk:
     """Pages reached from each chain's first page, with their step numbers.
 
     ``nodes`` has one row per (chain, node) with ``succ``, the node of the next page or
@@ -93,7 +94,7 @@ def walk_chains(spark: SparkSession, nodes: DataFrame, checkpoint: bool = True,
              .select("chain", "node", F.col("succ").alias("target")))
     reached = links.where(F.col("node") == HEAD).select("chain", "node", F.lit(0).cast("long").alias("step"))
     span = 1
-    for _ in range(max_rounds):
+    while True:
         moved = (reached.join(jumps, ["chain", "node"])
                  .select("chain", F.col("target").alias("node"), (F.col("step") + span).alias("step")))
         fresh = moved.join(reached, ["chain", "node"], "left_anti")
@@ -128,15 +129,14 @@ def apply_cap(reached_pages: DataFrame, cap: int | None) -> DataFrame:
     """
     if cap is None:
         return reached_pages
-    sized = reached_pages.withColumn("_n", F.size("studies").cast("long"))
-    totals = prefix_sums(sized.select("chain", "step", "_n"), ["chain"], "step", "_n", "_through")
-    kept = totals.where(F.col("_through") - F.col("_n") < cap).select("chain", "step")
+    totals = prefix_sums(reached_pages.select("chain", "step", "n_studies"), ["chain"], "step", "n_studies", "_through")
+    kept = totals.where(F.col("_through") - F.col("n_studies") < cap).select("chain", "step")
     return reached_pages.join(kept, ["chain", "step"], "left_semi")
 
 
 def reached_pages(spark: SparkSession, pages: DataFrame, cap: int | None = None,
                   checkpoint: bool = True) -> tuple[DataFrame, DataFrame]:
-    """(good pages reached by each chain's walk with their step, chain ends)."""
+    """(good pages reached by each chain's walk with their step, chain ends); contents are left out."""
     nodes = good_pages(parse_pages(pages))
     walk = walk_chains(spark, nodes.select("chain", "node", "succ"), checkpoint=checkpoint)
     pages_reached = nodes.join(walk.reached, ["chain", "node"])
@@ -153,7 +153,9 @@ def chain_studies(spark: SparkSession, pages: DataFrame, cap: int | None = None,
         broken = ends.where("broken").select("chain", "succ").limit(5).collect()
         if broken:
             raise ChainBrokenError(f"no good response for reached token(s): {[tuple(r) for r in broken]}")
-    return study_rows(reached, ["chain", "page_token"])
+    # The contents join last, so that no step of the walk moves them.
+    contents = parse_pages(pages).where("good").select("page_id", "studies")
+    return study_rows(contents.join(reached.select("page_id", "chain", "page_token"), "page_id"), ["chain", "page_token"])
 
 
 def audit_chains(spark: SparkSession, pages: DataFrame, checkpoint: bool = True) -> DataFrame:
@@ -169,7 +171,7 @@ def audit_chains(spark: SparkSession, pages: DataFrame, checkpoint: bool = True)
         .alias("_good_tokens"))
     reached, ends = reached_pages(spark, pages, None, checkpoint)
     walked = reached.groupBy("chain").agg(F.count(F.lit(1)).alias("pages_reached"),
-                                          F.sum(F.size("studies")).cast("long").alias("studies_reached"))
+                                          F.sum("n_studies").alias("studies_reached"))
     complete = ends.select("chain", F.col("succ").isNull().alias("complete"))
     return (counts.join(walked, "chain", "left").join(complete, "chain", "left")
             .select("chain", "responses", "error_responses", "bad_bodies",

@@ -44,13 +44,17 @@ def ensure_namespace(spark: SparkSession, layer: str, root: str | None = None) -
 def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> str:
     """Replace ``layer.name`` with the rows of ``df``; republishing never appends.
 
-    Each publication is written to a folder of its own, to which the table is then pointed. So
-    frames that read an earlier one stay readable, and another application can publish again.
+    Each publication is written to a folder of its own, to which the table is then pointed in one step. So
+    readers always find the table, frames that read an earlier one stay readable, and another
+    application can publish again. Only if the columns have changed is the table dropped and created anew.
     """
     spark = df.sparkSession
     ensure_namespace(spark, layer, root)
     table, location = f"`{layer}`.`{name}`", f"{(root or warehouse_root(spark)).rstrip('/')}/{layer}.db/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(location)
+    if spark.catalog.tableExists(f"{layer}.{name}") and spark.table(table).schema == spark.read.parquet(location).schema:
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        return table
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     spark.catalog.createTable(f"{layer}.{name}", location, "parquet")
     return table
