@@ -10,7 +10,7 @@ import urllib.error
 import pytest
 
 from trialmart.session import new_run_dir
-from trialmart.sources.listing import RegistryListingReader, register
+from trialmart.sources.listing import RegistryListingReader, RegistryListingSource, register
 
 
 def _write_chain(root, index, pages):
@@ -74,3 +74,32 @@ def test_timeouts_and_lost_connections_are_retried(monkeypatch):
     with pytest.raises(urllib.error.HTTPError):
         list(reader.read(reader.partitions()[0]))
     assert len(answers) == 1
+
+
+def test_a_stopped_stream_goes_on_with_the_next_day(spark):
+    """Each request is answered by one made-up study that is named after it, without a network."""
+    class Answers(RegistryListingReader):
+        def _fetch(self, partition, token):
+            return {"studies": [{"protocolSection": {"identificationModule": {"nctId": partition.chain}}}]}
+
+    class Source(RegistryListingSource):
+        @classmethod
+        def name(cls):
+            return "answered_listing"
+
+        def reader(self, schema):
+            return Answers(self.options)
+    spark.dataSource.register(Source)
+    root = new_run_dir(spark, "changed-listing")
+
+    def run(until):
+        stream = (spark.readStream.format("answered_listing").option("filters", '["a=1",""]').option("since", "2024-01-01")
+                  .option("changed", "days={first}..{last}").option("until", until).load())
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{root}/_checkpoint").start(f"{root}/studies")
+        query.processAllAvailable()
+        query.stop()
+        return sorted(r.nct_id for r in spark.read.parquet(f"{root}/studies").collect())
+    first = ["a=1&days=2024-01-01..2024-01-02", "days=2024-01-01..2024-01-02"]
+    assert run("2024-01-02") == first
+    assert run("2024-01-02") == first
+    assert run("2024-01-05") == sorted([*first, "a=1&days=2024-01-03..2024-01-05", "days=2024-01-03..2024-01-05"])

@@ -15,12 +15,19 @@ Options:
 * ``pagesDir``: read recorded responses ``<pagesDir>/<chain index>/<token or _first>.json``
   instead of calling ``url`` (for replays and tests).
 
+As a stream (``spark.readStream``) it reads the studies that were updated since the last run. Offsets are days, so a
+stopped stream goes on with the day after its last one:
+
+* ``since``: the first day of all (2000-01-01 if left out); ``until``: the last day, else the last complete one in UTC;
+* ``changed``: query-string fragment for the days, with ``{first}`` and ``{last}``.
+
 A response without a ``studies`` array or a failed request fails the task; task
 retries fetch again, so land the rows (``sources.ndjson.land_documents``) before use.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import http.client
 import json
 import os
@@ -32,7 +39,7 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark import cloudpickle
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 # Functions of this module run inside Python workers. Shipping them by value lets
 # executors run them without the package installed, as long as PySpark is.
@@ -40,6 +47,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LISTING_SCHEMA = "chain string, page_token string, position int, nct_id string, study_json string"
 RETRY_STATUSES = {429, 500, 502, 503, 504}
+CHANGED = "query.term=" + urllib.parse.quote("AREA[LastUpdatePostDate]RANGE[") + "{first},{last}" + urllib.parse.quote("]")
 
 
 class ChainPartition(InputPartition):
@@ -60,6 +68,9 @@ class RegistryListingSource(DataSource):
     def reader(self, schema) -> "RegistryListingReader":
         return RegistryListingReader(self.options)
 
+    def streamReader(self, schema) -> "ChangedStudiesReader":
+        return ChangedStudiesReader(self.options, self.reader(schema))
+
 
 class RegistryListingReader(DataSourceReader):
     def __init__(self, options):
@@ -111,6 +122,36 @@ class RegistryListingReader(DataSourceReader):
                 break
 
 
+class ChangedStudiesReader(DataSourceStreamReader):
+    """Studies by the day of their last update; ``listing`` fetches the pages of each day range."""
+
+    def __init__(self, options, listing: RegistryListingReader):
+        self.since = dt.date.fromisoformat(options.get("since", "2000-01-01"))
+        self.until = options.get("until")
+        self.changed = options.get("changed", CHANGED)
+        self.listing = listing
+
+    def initialOffset(self) -> dict:
+        return {"read_until": (self.since - dt.timedelta(1)).isoformat()}
+
+    def latestOffset(self) -> dict:
+        # Studies may still be posted today, so today is left for the next run.
+        return {"read_until": self.until or (dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(1)).isoformat()}
+
+    def partitions(self, start: dict, end: dict) -> list[ChainPartition]:
+        first = dt.date.fromisoformat(start["read_until"]) + dt.timedelta(1)
+        if first > dt.date.fromisoformat(end["read_until"]):
+            return []
+        days = self.changed.format(first=first.isoformat(), last=end["read_until"])
+        return [ChainPartition(p.index, f"{p.chain}&{days}" if p.chain else days) for p in self.listing.partitions()]
+
+    def read(self, partition: ChainPartition) -> Iterator[tuple]:
+        return self.listing.read(partition)
+
+    def commit(self, end: dict) -> None:
+        """Nothing to release: the stream's checkpoint keeps the offset."""
+
+
 def register(spark) -> None:
-    """Make ``spark.read.format("registry_listing")`` available in this session."""
+    """Make ``registry_listing`` available to ``spark.read`` and ``spark.readStream`` in this session."""
     spark.dataSource.register(RegistryListingSource)
