@@ -3,6 +3,8 @@
 import random
 import zlib
 
+import pyarrow as pa
+
 from tests.llm.conftest import prose
 from trialmart.llm.language import fit_languages, identify
 from trialmart.llm.quality import fit_quality, keep_good, score_quality
@@ -67,3 +69,15 @@ def test_toxicity_of_unseen_documents(spark, make_docs, odd_docs, no_docs):
     assert score_toxicity(odd_docs, model).count() == odd_docs.count()
     constant = fit_toxicity(no_docs, spark.createDataFrame(ODD_LABELS, LABELS))
     assert score_toxicity(odd_docs, constant).where("score BETWEEN 0 AND 1").count() == odd_docs.count()
+
+
+def test_a_rare_language_is_learned_from_all_its_documents(make_docs):
+    """Two languages of made-up words, one of which has 3 documents in 3,000; few documents and words are taken of each."""
+    rng = random.Random(8)
+    common, rare = [prose(rng, 20, "abcdefgh") for _ in range(3000)], [prose(rng, 60, "qrstuvwx") for _ in range(12)]
+    learnable = [i for i in range(10_000, 10_100) if zlib.crc32(str(i).encode()) % 3 != 1][:3]
+    docs = make_docs(common + rare[:3], ids=[*range(3000), *learnable], langs=["aa"] * 3000 + ["bb"] * 3)
+    model = fit_languages(docs, limit=20, max_words=50)
+    assert model.languages == ["aa", "bb"]
+    names, _ = model.predict(pa.array(rare[3:] + common[:50]))
+    assert names.to_pylist() == ["bb"] * 9 + ["aa"] * 50

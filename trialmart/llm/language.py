@@ -13,17 +13,19 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trialmart.llm.sampling import bounded_sample, held_out
+from trialmart.llm.sampling import held_out
 from trialmart.llm.words import segment_sum, split_words, text_buffer, text_slices
 
 UNKNOWN = "und"
 
-# Documents that word frequencies are learned from, and words kept, at most.
-TRAINING_DOCS = 10_000
-TRAINING_WORDS = 200_000
+# Documents of each language that word frequencies are learned from, and words kept of each, at most.
+TRAINING_DOCS = 2_500
+TRAINING_WORDS = 50_000
+# Documents are drawn by a hash of their id in so many steps.
+_STEPS = 1 << 20
 
 LONGEST_GRAM = 4
 _BUCKETS = 1 << 16
@@ -100,9 +102,10 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 
 
 def fit_languages(docs: DataFrame, limit: int = TRAINING_DOCS, max_words: int = TRAINING_WORDS) -> LanguageModel:
-    """Learn from the ``lang`` of at most about ``limit`` documents outside the held-out third.
+    """Learn from the ``lang`` of at most about ``limit`` documents of each language, outside the held-out third.
 
-    Spark counts the words; the ``max_words`` most frequent ones reach its driver.
+    Spark counts the words; the ``max_words`` most frequent ones of each language reach its driver. Both bounds go by
+    language, so that a rare one is learned from all its documents.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -111,10 +114,13 @@ def fit_languages(docs: DataFrame, limit: int = TRAINING_DOCS, max_words: int =
             width = max(len(forms.dictionary), 1)
             pairs, n = np.unique(names.indices.to_numpy()[words.owners()].astype(np.int64) * width + forms.indices.to_numpy()[words.codes], return_counts=True)
             yield pa.record_batch([names.dictionary.take(pa.array(pairs // width)), forms.dictionary.take(pa.array(pairs % width)).cast(pa.string()), pa.array(n)], ["lang", "word", "n"])
-    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    ids = bounded_sample(known.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text")), limit)
-    rows = (ids.select("lang", "text").mapInArrow(run, "lang string, word string, n long").where("word <> ''")
-            .groupBy("lang", "word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "word").limit(max_words).toPandas())
+    known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out()).select(F.col("doc_id").alias("id"), F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
+    # One row for each language.
+    share = F.broadcast(known.groupBy("lang").agg((F.lit(limit) / F.count(F.lit(1))).alias("share")))
+    drawn = known.join(share, "lang").where(F.pmod(F.xxhash64(F.lit("sample"), F.col("id")), F.lit(_STEPS)) < F.col("share") * _STEPS)
+    by_count = Window.partitionBy("lang").orderBy(F.desc("n"), "word")
+    rows = (drawn.select("lang", "text").mapInArrow(run, "lang string, word string, n long").where("word <> ''")
+            .groupBy("lang", "word").agg(F.sum("n").alias("n")).withColumn("place", F.row_number().over(by_count)).where(F.col("place") <= max_words).drop("place").toPandas())
     languages = sorted(rows["lang"].unique())
     words = pa.array(sorted(rows["word"].unique()), pa.large_string())
     row = pc.index_in(pa.array(rows["word"], pa.large_string()), value_set=words).to_numpy(zero_copy_only=False)
