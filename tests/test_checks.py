@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from trialmart.operators.quality import QualityGateError, run_checks
-from trialmart.plans.checks import quality_gate_checks
+from trialmart.plans.checks import REQUIRED_COLUMNS, quality_gate_checks
+from trialmart.session import new_run_dir
+from trialmart.sources.sinks import publish_counting_nulls
 
 TABLES = {
     "stg_study": ("nct_id string, overall_status string, study_type string", [
@@ -32,3 +34,13 @@ def test_every_check_counts_its_planted_faults_and_the_gate_raises(spark):
     found = {(r.relation, r.column_name, r.test_name): r.failures for r in failure.value.rows}
     assert found == FAILURES
     assert all(r.passed == (r.failures == 0) for r in failure.value.rows)
+
+
+def test_nulls_counted_while_writing_equal_those_of_a_scan(spark):
+    root = new_run_dir(spark, "null-counts")
+    table = lambda name: spark.createDataFrame(TABLES[name][1], TABLES[name][0])
+    nulls = {name: publish_counting_nulls(table(name).repartition(3), "null_counts", name, columns, root) for name, columns in REQUIRED_COLUMNS.items()}
+    assert nulls == {name: {c: FAILURES[name, c, "not_null"] for c in columns} for name, columns in REQUIRED_COLUMNS.items()}
+    rows = run_checks(quality_gate_checks(lambda name: spark.table(f"null_counts.{name}"), nulls), raise_on_failure=False).rows
+    assert {(r.relation, r.column_name, r.test_name): r.failures for r in rows} == FAILURES
+    assert publish_counting_nulls(table("fact_study").limit(0), "null_counts", "empty", ["nct_id"], root) == {"nct_id": 0}

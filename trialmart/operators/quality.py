@@ -8,11 +8,11 @@ check fails so that later steps (reports, exports) are never reached.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHECK_COLUMNS = ["relation", "column_name", "test_name", "failures", "passed"]
@@ -68,6 +68,12 @@ def not_null_checks(df: DataFrame, relation: str, columns: Sequence[str]) -> lis
             for c in columns]
 
 
+def counted_null_checks(spark: SparkSession, relation: str, nulls: Mapping[str, int]) -> list[DataFrame]:
+    """Check rows for NULLs that were counted before, such as while the relation was written."""
+    one = spark.range(0, 1, 1, 1)
+    return [_summary(relation, c, "not_null", one.select(F.lit(n).alias("failures"))) for c, n in nulls.items()]
+
+
 def unique_check(df: DataFrame, relation: str, column: str) -> DataFrame:
     failures = unique_violations(df, column).agg(F.count(F.lit(1)).alias("failures"))
     return _summary(relation, column, "unique", failures)

@@ -18,7 +18,7 @@ from trialmart.functions.dates import strip_space
 from trialmart.functions.labels import normalize_name
 from trialmart.operators.intervals import coverage_counts, merge_intervals
 from trialmart.operators.nested import path, unnest, unnest_structs
-from trialmart.operators.ranking import rank_desc, rank_desc_within
+from trialmart.operators.ranking import rank_desc, rank_desc_by_ranges, rank_desc_within
 from trialmart.operators.stats import nearest_rank
 from trialmart.plans.staging import DATE_FIELDS, stage_studies, staged_trial_records
 from trialmart.plans.star import (
@@ -217,7 +217,7 @@ def completion_rate_by_intervention(fact: DataFrame, bridge: DataFrame,
         F.count(F.lit(1)).alias("n_studies"),
         F.sum(F.coalesce("_completed", F.lit(0))).cast("long").alias("n_completed"))
     rated = per_key.withColumn("completion_rate", F.col("n_completed") / F.col("n_studies"))
-    return rank_desc(rated, "completion_rate", "rnk").select(
+    return rank_desc_by_ranges(rated, "completion_rate", "rnk").select(
         key, "n_studies", "n_completed", "completion_rate", "rnk")
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trialmart.operators.nested import path
 from trialmart.operators.quality import (
-    accepted_values_check, accepted_values_violations, not_null_checks,
+    accepted_values_check, accepted_values_violations, counted_null_checks, not_null_checks,
     relationship_violations, relationships_check, union_checks, unique_check,
     unique_violations,
 )
@@ -20,43 +20,57 @@ from trialmart.sources.tables import read_trial_records
 # Study types the registry defines; anything else (other case, padding, unknown) fails.
 ACCEPTED_STUDY_TYPES = ["INTERVENTIONAL", "OBSERVATIONAL", "EXPANDED_ACCESS"]
 
+# Columns that must hold a value, by relation.
+REQUIRED_COLUMNS = {
+    "stg_study": ["nct_id", "overall_status"],
+    "fact_study": ["nct_id"],
+    "dim_condition": ["condition_name"],
+    "dim_country": ["country"],
+    "bridge_study_condition": ["nct_id"],
+}
+
+# NULLs per required column of each relation, as counted while it was published.
+NullCounts = Mapping[str, Mapping[str, int]]
+
 
 def not_null_column_checks(stg: DataFrame) -> list[DataFrame]:
     """The six declared not-null checks, staging first."""
-    fact = fact_study(stg)
-    return [
-        *not_null_checks(stg, "stg_study", ["nct_id", "overall_status"]),
-        *not_null_checks(fact, "fact_study", ["nct_id"]),
-        *not_null_checks(dim_condition(stg), "dim_condition", ["condition_name"]),
-        *not_null_checks(dim_country(stg), "dim_country", ["country"]),
-        *not_null_checks(bridge_study_condition(stg), "bridge_study_condition", ["nct_id"]),
-    ]
+    built = {"stg_study": stg, "fact_study": fact_study(stg), "dim_condition": dim_condition(stg), "dim_country": dim_country(stg),
+             "bridge_study_condition": bridge_study_condition(stg)}
+    return [check for name, table in built.items() for check in not_null_checks(table, name, REQUIRED_COLUMNS[name])]
+
+
+def _required(table: Callable[[str], DataFrame], name: str, nulls: NullCounts) -> list[DataFrame]:
+    """Not-null checks of a built table; it is scanned only if its NULLs were not counted before."""
+    if nulls and name in nulls:
+        return counted_null_checks(table(name).sparkSession, name, nulls[name])
+    return not_null_checks(table(name), name, REQUIRED_COLUMNS[name])
 
 
-def staging_layer_checks(table: Callable[[str], DataFrame]) -> list[DataFrame]:
+def staging_layer_checks(table: Callable[[str], DataFrame], nulls: NullCounts | None = None) -> list[DataFrame]:
     """Checks of the staging layer; ``table`` gives a built table by name."""
     stg = table("stg_study")
     return [
-        *not_null_checks(stg, "stg_study", ["nct_id", "overall_status"]),
+        *_required(table, "stg_study", nulls),
         unique_check(stg, "stg_study", "nct_id"),
         accepted_values_check(stg, "stg_study", "study_type", ACCEPTED_STUDY_TYPES),
     ]
 
 
-def intermediate_layer_checks(table: Callable[[str], DataFrame]) -> list[DataFrame]:
+def intermediate_layer_checks(table: Callable[[str], DataFrame], nulls: NullCounts | None = None) -> list[DataFrame]:
     """Checks of the fact, the dimensions and the condition bridge."""
     keys = {"fact_study": "nct_id", "dim_condition": "condition_name", "dim_country": "country"}
     bridge = table("bridge_study_condition")
     return [
-        *[check for name, key in keys.items() for check in (*not_null_checks(table(name), name, [key]), unique_check(table(name), name, key))],
-        *not_null_checks(bridge, "bridge_study_condition", ["nct_id"]),
+        *[check for name, key in keys.items() for check in (*_required(table, name, nulls), unique_check(table(name), name, key))],
+        *_required(table, "bridge_study_condition", nulls),
         relationships_check(bridge, "bridge_study_condition", "nct_id", table("stg_study"), "nct_id"),
     ]
 
 
-def quality_gate_checks(table: Callable[[str], DataFrame]) -> DataFrame:
+def quality_gate_checks(table: Callable[[str], DataFrame], nulls: NullCounts | None = None) -> DataFrame:
     """The twelve declared checks as one lazy DataFrame of check rows."""
-    return union_checks([*staging_layer_checks(table), *intermediate_layer_checks(table)])
+    return union_checks([*staging_layer_checks(table, nulls), *intermediate_layer_checks(table, nulls)])
 
 
 # Extra row rules beyond the declared checks: (name, violation predicate). A NULL

@@ -4,6 +4,7 @@ The full refresh lands the listing, replaces the raw table, publishes the stagin
 intermediate layers, gates on the twelve declared checks and only then builds and
 exports the reports. Staging is published once and every later model reads the
 published table, so documents are parsed a single time however many models fan out.
+Missing values are counted while the tables are written, so the gate doesn't read them for that.
 """
 
 from __future__ import annotations
@@ -15,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trialmart.operators.quality import CHECK_COLUMNS, QualityGateError, run_checks
 from trialmart.plans import reports, star
-from trialmart.plans.checks import intermediate_layer_checks, quality_gate_checks, staging_layer_checks
+from trialmart.plans.checks import REQUIRED_COLUMNS, NullCounts, intermediate_layer_checks, quality_gate_checks, staging_layer_checks
 from trialmart.plans.ingest import ingest_pages, load_raw_studies
 from trialmart.plans.staging import stage_studies, staged_trial_records
 from trialmart.session import new_run_dir
-from trialmart.sources.sinks import export_csv, file_lines, publish, relation_sizes
+from trialmart.sources.sinks import export_csv, file_lines, publish, publish_counting_nulls, relation_sizes
 from trialmart.sources.tables import API_PAGES, read_table
 
 INTERMEDIATE = ["fact_study", "dim_date", "dim_study_type", "dim_condition", "dim_intervention", "dim_country",
@@ -51,13 +52,16 @@ def mart_models(spark: SparkSession) -> dict[str, DataFrame]:
     }
 
 
-def publish_staging_and_intermediate(spark: SparkSession, stg: DataFrame, root: str) -> DataFrame:
-    """Publish staging, then every intermediate model built from the published staging."""
-    publish(stg, "staging", "stg_study", root)
-    published = spark.table("staging.stg_study")
-    for name, model in intermediate_models(spark, published).items():
-        publish(model, "intermediate", name, root)
-    return published
+def _publish_checked(models: dict[str, DataFrame], layer: str, root: str) -> NullCounts:
+    """Publish the models of a layer; returns the NULLs of those with required columns."""
+    counts = {name: publish_counting_nulls(model, layer, name, REQUIRED_COLUMNS.get(name, ()), root) for name, model in models.items()}
+    return {name: nulls for name, nulls in counts.items() if nulls}
+
+
+def publish_staging_and_intermediate(spark: SparkSession, stg: DataFrame, root: str) -> NullCounts:
+    """Publish staging, then every intermediate model built from the published staging; returns their NULLs in required columns."""
+    staged = _publish_checked({"stg_study": stg}, "staging", root)
+    return {**staged, **_publish_checked(intermediate_models(spark, spark.table("staging.stg_study")), "intermediate", root)}
 
 
 def publish_marts(spark: SparkSession, root: str) -> None:
@@ -97,8 +101,8 @@ def full_refresh(spark: SparkSession, pages: DataFrame, root: str, cap: int | No
     ingest_pages(spark, pages, landing, cap=cap)
     raw = load_raw_studies(spark, landing)
     publish(raw, "raw", "raw_studies", root)
-    publish_staging_and_intermediate(spark, stage_studies(spark.table("raw.raw_studies")), root)
-    gate = run_checks(quality_gate_checks(published_table(spark)), raise_on_failure=False)
+    nulls = publish_staging_and_intermediate(spark, stage_studies(spark.table("raw.raw_studies")), root)
+    gate = run_checks(quality_gate_checks(published_table(spark), nulls), raise_on_failure=False)
     spark.createDataFrame(gate.rows, quality_schema()).write.mode("overwrite").parquet(f"{root}/checks")
     if not gate.passed:
         failed = sum(not r["passed"] for r in gate.rows)
@@ -119,8 +123,8 @@ def quality_gate(spark: SparkSession, stg: DataFrame, root: str) -> list:
 
     Raises ``QualityGateError``, which carries the rows, when any check fails.
     """
-    publish_staging_and_intermediate(spark, stg, root)
-    return run_checks(quality_gate_checks(published_table(spark))).rows
+    nulls = publish_staging_and_intermediate(spark, stg, root)
+    return run_checks(quality_gate_checks(published_table(spark), nulls)).rows
 
 
 def build_layer_by_layer(spark: SparkSession, stg: DataFrame, root: str) -> list[tuple]:
@@ -128,17 +132,15 @@ def build_layer_by_layer(spark: SparkSession, stg: DataFrame, root: str) -> list
 
     After a layer that fails, no later one is built.
     """
-    def staging() -> None:
-        publish(stg, "staging", "stg_study", root)
+    def staging() -> NullCounts:
+        return _publish_checked({"stg_study": stg}, "staging", root)
 
-    def intermediate() -> None:
-        for name, model in intermediate_models(spark, spark.table("staging.stg_study")).items():
-            publish(model, "intermediate", name, root)
+    def intermediate() -> NullCounts:
+        return _publish_checked(intermediate_models(spark, spark.table("staging.stg_study")), "intermediate", root)
 
     rows = []
     for layer, build, checks in (("staging", staging, staging_layer_checks), ("intermediate", intermediate, intermediate_layer_checks)):
-        build()
-        result = run_checks(checks(published_table(spark)), raise_on_failure=False)
+        result = run_checks(checks(published_table(spark), build()), raise_on_failure=False)
         rows += [(layer, *[r[c] for c in CHECK_COLUMNS]) for r in result.rows]
         if not result.passed:
             return rows

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # CSV conventions of exported reports: quotes doubled inside quoted fields, the empty
@@ -60,6 +61,19 @@ def publish(df: DataFrame, layer: str, name: str, root: str | None = None) -> st
     return table
 
 
+def publish_counting_nulls(df: DataFrame, layer: str, name: str, columns: Sequence[str], root: str | None = None) -> dict[str, int]:
+    """Publish ``df`` as ``publish`` does, and count the NULLs of ``columns`` while its rows are written.
+
+    The counts need no scan of their own. Each written partition counts once, however often its task was tried.
+    """
+    if not columns:
+        publish(df, layer, name, root)
+        return {}
+    seen = Observation()
+    publish(df.observe(seen, *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]), layer, name, root)
+    return {c: seen.get.get(c) or 0 for c in columns}
+
+
 def publish_view(spark: SparkSession, layer: str, name: str, select_sql: str, root: str | None = None) -> str:
     """Expose a query over published tables as the persistent view ``layer.name``.
 
