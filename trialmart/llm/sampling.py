@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FOLDS = 3
@@ -35,3 +35,14 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -
     sample = bounded_sample(known.where("y = 1"), limit // 2).unionByName(bounded_sample(known.where("y <> 1"), limit // 2))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
             .join(F.broadcast(sample), "doc_id"))
+
+
+def within_chars(rows: DataFrame, most: int) -> DataFrame:
+    """Those of a bounded number of labelled texts that have at most ``most`` characters in all, half of them for either label.
+
+    Texts are taken whole, and the longest are left out first. Only ids and lengths are ordered.
+    """
+    sizes = rows.groupBy("doc_id", "y").agg(F.sum(F.coalesce(F.length("text"), F.lit(0))).alias("size"))
+    upto = Window.partitionBy(F.col("y") == 1).orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    short = sizes.withColumn("upto", F.sum("size").over(upto)).where(F.col("upto") <= most // 2).select("doc_id")
+    return rows.join(F.broadcast(short), "doc_id", "left_semi")

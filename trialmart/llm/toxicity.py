@@ -18,14 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trialmart.llm.sampling import held_out, labelled_texts
+from trialmart.llm.sampling import held_out, labelled_texts, within_chars
 from trialmart.llm.words import Words, segment_sum, split_words, text_buffer, text_slices
 
 # Labelled documents that the model is fitted on, at most.
 TRAINING_DOCS = 4_000
+# Characters of their texts that reach the driver, at most.
+TRAINING_CHARS = 50_000_000
 
 THRESHOLD = 0.7
-PASSAGE_WORDS = 8
+PASSAGE_WORDS = 4
 GRAM_BYTES = (3, 4, 5, 6)
 BUCKETS = 1 << 18
 
@@ -149,9 +151,12 @@ def fit_subwords(texts: pa.Array, y: np.ndarray, dims: int = 4, rounds: int = 40
     return SubwordModel(weight, float(bias[1] - bias[0]))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS) -> SubwordModel:
-    """Learn ``labels.toxic`` from at most about ``limit`` labelled documents outside the held-out third."""
-    rows = labelled_texts(docs, labels, "toxic", limit).toArrow().sort_by("doc_id")
+def fit_toxicity(docs: DataFrame, labels: DataFrame, limit: int = TRAINING_DOCS, chars: int = TRAINING_CHARS) -> SubwordModel:
+    """Learn ``labels.toxic`` from at most about ``limit`` labelled documents outside the held-out third.
+
+    Where these have more than ``chars`` characters in all, the longest are not learned from.
+    """
+    rows = within_chars(labelled_texts(docs, labels, "toxic", limit), chars).toArrow().sort_by("doc_id")
     return fit_subwords(pc.fill_null(rows["text"], "").combine_chunks(), rows["y"].to_numpy().astype(float))
 
 
