@@ -8,6 +8,7 @@ import pyarrow as pa
 from tests.llm.conftest import prose
 from trialmart.llm.language import fit_languages, identify
 from trialmart.llm.quality import fit_quality, keep_good, score_quality
+from trialmart.llm.sampling import within_chars
 from trialmart.llm.toxicity import fit_toxicity, score_toxicity
 
 ODD_LABELS = [(1, 1, 0), (1, None, None), (2, 0, 1), (None, 1, 1)]
@@ -81,3 +82,10 @@ def test_a_rare_language_is_learned_from_all_its_documents(make_docs):
     assert model.languages == ["aa", "bb"]
     names, _ = model.predict(pa.array(rare[3:] + common[:50]))
     assert names.to_pylist() == ["bb"] * 9 + ["aa"] * 50
+
+
+def test_training_texts_stay_within_the_characters_allowed(spark):
+    sizes = {1: [10, 20, 30, 500], 0: [5, None, 40, 90]}
+    rows = [(10 * y + i, None if n is None else "x" * n, y) for y, texts in sizes.items() for i, n in enumerate(texts)]
+    kept = within_chars(spark.createDataFrame(rows, "doc_id long, text string, y int"), 130).collect()
+    assert sorted(r.doc_id for r in kept) == [0, 1, 2, 10, 11, 12]

@@ -7,13 +7,14 @@ an equality join finds it, and the full distance verifies it.
 
 Only distinct fingerprints are indexed, so copies of a text cost one row. A signature that
 many fingerprints share is split by applying the same cut to the bits it leaves open, level by
-level, until each group is small. This finds every link and never compares all pairs of a
-large group.
+level, until each group is small. Signatures are counted first, so that no task ever holds a large
+group. This finds every link and never compares all pairs of one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -32,6 +33,8 @@ HASH_SEED = 42
 
 # Fingerprints sharing a signature that are compared with each other directly.
 GROUP_ROWS = 200
+# Signatures of larger groups that are broadcast, at most; more are joined by a shuffle.
+BROADCAST_SIGNATURES = 500_000
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -94,26 +97,17 @@ def _variants(rows: DataFrame, level: int) -> DataFrame:
                     F.expr("differ | if(bit = 0, 0L, shiftleft(1L, start + upper + bit))").alias("differ")))
 
 
-def _compare(max_bits: int, last: bool):
-    """Link fingerprints of equal signature; groups over the limit go on to the next level."""
+def _compare(max_bits: int):
+    """Link fingerprints of equal signature, by which the rows are sorted; each group is small."""
     def links_of(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        table = table.combine_chunks()
         fp, sig, differ = (table[c].to_numpy() for c in ("fp", "sig", "differ"))
-        starts = np.flatnonzero(np.concatenate([[True], sig[1:] != sig[:-1]]))
-        sizes = np.diff(np.append(starts, len(sig)))
-        large = np.repeat((sizes > GROUP_ROWS) & (not last), sizes)
-        if large.any():
-            rows = table.filter(pa.array(large)).combine_chunks()
-            yield pa.record_batch([rows["fp"].chunk(0), pa.nulls(len(rows), pa.int64()), *(rows[c].chunk(0) for c in ("start", "sig", "differ"))], ["fp", "other", "start", "sig", "differ"])
-        left = np.flatnonzero(~large)
-        step = 1
+        left, step = np.arange(len(sig)), 1
         while len(left := left[left + step < len(sig)]):
             left = left[sig[left] == sig[left + step]]
             bits = fp[left] ^ fp[left + step]
             near = (np.bitwise_count(bits.view(np.uint64)) <= max_bits) & (differ[left] & ~bits == 0)
             if near.any():
-                n = int(near.sum())
-                yield pa.record_batch([pa.array(fp[left[near]]), pa.array(fp[left[near] + step]), pa.nulls(n, pa.int32()), *[pa.nulls(n, pa.int64())] * 2], ["fp", "other", "start", "sig", "differ"])
+                yield pa.record_batch([pa.array(fp[left[near]]), pa.array(fp[left[near] + step])], ["fp", "other"])
             step += 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,17 +130,23 @@ def near_links(fps: DataFrame, max_bits: int = 3) -> DataFrame:
     if not 0 <= max_bits <= 3:
         raise ValueError("two halves with one blanked bit find pairs of up to three differing bits")
     none = F.lit(0).cast("long")
-    rows = fps.select("fp").distinct().select("fp", F.lit(0).alias("start"), none.alias("sig"), none.alias("differ"))
-    links = None
+    rows = cut_lineage(fps.select("fp").distinct()).select("fp", F.lit(0).alias("start"), none.alias("sig"), none.alias("differ"))
+    links = []
     for level in range(4):
-        last = level == 3  # four bits are left open then, so that a group is small by itself
-        found = cut_lineage(_variants(rows, level).repartition("sig").sortWithinPartitions("sig")
-                            .mapInArrow(_compare(max_bits, last), "fp long, other long, start int, sig long, differ long"))
-        new = found.where("other IS NOT NULL").select("fp", "other")
-        links = new if links is None else links.unionByName(new)
-        rows = found.where("other IS NULL").select("fp", "start", "sig", "differ")
-        if last or rows.isEmpty():
-            return links.select(F.least("fp", "other").alias("fp"), F.greatest("fp", "other").alias("other")).distinct()
+        indexed = compared = _variants(rows, level)
+        n_large = 0
+        if level < 3:  # four bits are left open at the last level, so that a group is small by itself
+            large = cut_lineage(indexed.groupBy("sig").count().where(F.col("count") > GROUP_ROWS).select("sig"))
+            n_large = large.count()
+        if n_large:
+            large = F.broadcast(large) if n_large <= BROADCAST_SIGNATURES else large
+            compared = indexed.join(large, "sig", "left_anti")
+            rows = cut_lineage(indexed.join(large, "sig", "left_semi").select("fp", "start", "sig", "differ"))
+        links.append(cut_lineage(compared.select("fp", "sig", "differ").repartition("sig").sortWithinPartitions("sig")
+                                 .mapInArrow(_compare(max_bits), "fp long, other long")))
+        if not n_large:
+            break
+    return reduce(DataFrame.unionAll, links).select(F.least("fp", "other").alias("fp"), F.greatest("fp", "other").alias("other")).distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
