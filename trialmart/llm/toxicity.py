@@ -62,18 +62,20 @@ def subwords(distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if n in GRAM_BYTES:
             whole = left >= n
             grams.append(_bucket(rolling[whole] + np.uint64(n)))
-            owners.append(owner[whole])
+            owners.append(owner[whole].astype(np.int32))
     powers = np.uint64(0x9E3779B97F4A7C15) * (np.arange(len(padded), dtype=np.uint64) - starts[:-1][owner].astype(np.uint64) + np.uint64(1))
     form = np.add.reduceat(padded * (powers | np.uint64(1)), starts[:-1]) if len(size) else np.zeros(0, np.uint64)
     grams.append(_bucket(form))
-    owners.append(np.arange(len(size)))
-    order = np.argsort(np.concatenate(owners), kind="stable")
-    return np.concatenate(grams)[order], np.searchsorted(np.concatenate(owners)[order], np.arange(len(size) + 1))
+    owners.append(np.arange(len(size), dtype=np.int32))
+    del padded, rolling, left, letters, owner, powers
+    owners, grams = np.concatenate(owners), np.concatenate(grams)
+    ends = np.concatenate([[0], np.cumsum(np.bincount(owners, minlength=len(size)))])
+    return grams[np.argsort(owners, kind="stable")], ends
 
 
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     mixed = (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+    return (mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int32)
 
 
 def passages(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -120,8 +122,11 @@ def fit_subwords(texts: pa.Array, y: np.ndarray, dims: int = 4, rounds: int = 40
     sizes = np.maximum(segment_sum(np.diff(ends)[words.codes], cuts), 1).astype(float)
     owner = np.repeat(np.arange(len(y)), np.diff(at))
     target = y[owner]
-    passage_of, used = np.repeat(np.arange(len(sizes)), np.diff(cuts)), np.unique(grams, return_inverse=True)
-    known, grams = used
+    passage_of = np.repeat(np.arange(len(sizes)), np.diff(cuts))
+    # Buckets in use are numbered anew; sorting all n-grams for that would take several times their memory.
+    known, number = np.flatnonzero(np.bincount(grams, minlength=BUCKETS)), np.zeros(BUCKETS, np.int32)
+    number[known] = np.arange(len(known))
+    grams = number[grams]
     rng = np.random.default_rng(seed)
     embedding, out, bias = rng.normal(0, 0.1, (dims, len(known))), rng.normal(0, 1, (dims, 2)), np.zeros(2)
     seen_e, seen_o, seen_b = (np.full(part.shape, 1e-8) for part in (embedding, out, bias))
