@@ -4,7 +4,8 @@ import random
 import re
 
 from tests.llm.conftest import prose
-from trialmart.llm.disclosure import all_spans, find_personal, personal_spans, sanitise, spans_text
+from trialmart.llm.disclosure import all_spans, find_personal, personal_spans, revealing_terms, sanitise, scan, spans_text
+from trialmart.session import cut_lineage
 
 
 def luhn(number):
@@ -82,3 +83,11 @@ def test_odd_rows_and_empty_tables(odd_docs, no_docs):
     clean = sanitise(odd_docs)
     assert clean.columns == odd_docs.columns and clean.count() == odd_docs.count()
     assert sanitise(no_docs).count() == 0
+
+
+def test_counts_are_summed_before_terms_are_joined(make_docs):
+    rng = random.Random(8)
+    docs = make_docs([f"{prose(rng, 20)} Zorbwick zw@mail.example {prose(rng, 20)}" for _ in range(5)] + [prose(rng, 30) for _ in range(50)])
+    revealing = revealing_terms(docs, cut_lineage(scan(docs)))[1]
+    assert "LeftSemi" not in revealing._jdf.queryExecution().optimizedPlan().toString()
+    assert "zorbwick" in {term for r in revealing.collect() for term in r.terms}

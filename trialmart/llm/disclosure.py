@@ -223,8 +223,8 @@ def revealing_terms(docs: DataFrame, scanned: DataFrame) -> tuple[DataFrame, Dat
     if related.isEmpty():
         return groups, related.select("holder", F.array("term").alias("terms"))
     total = scanned.select("copy").distinct().count()
-    spread = (_distinct_counts(docs, scanned).join(related.select("term").distinct(), "term", "left_semi")
-              .groupBy("term").agg(F.sum("n").alias("n_term")))
+    # Counts are summed before the join, so that it makes a row for each related term, not for each batch of texts that has it.
+    spread = _distinct_counts(docs, scanned).groupBy("term").agg(F.sum("n").alias("n_term"))
     shared = F.log(F.col("together") * total / (F.col("n_holder") * F.greatest("n_term", "together")))
     revealing = (related.join(spread, "term").withColumn("disclosure", shared / F.log(F.lit(total + 1) / F.col("n_holder")))
                  .where(F.col("disclosure") > MAX_DISCLOSURE).groupBy("holder").agg(F.collect_set("term").alias("terms")))
