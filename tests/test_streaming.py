@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.conftest import data_dir
 from trialmart.operators.nested import path
@@ -112,3 +113,11 @@ def test_streams_read_single_files_and_folders(spark, sf_dir):
         checked = landed.run_stream_validate_records(spark, folder)
         assert checked.count() == raw.count()
         assert checked.where("valid").count() == raw.where(F.size(landed.validation_reasons()) == 0).count()
+
+
+def test_validation_keeps_no_documents_in_memory(spark, monkeypatch):
+    kept = []
+    persist = DataFrame.persist
+    monkeypatch.setattr(DataFrame, "persist", lambda df, *level: kept.append(df) or persist(df, *level))
+    landed.run_stream_validate_records(spark, data_dir("odd"))
+    assert not kept

@@ -87,13 +87,12 @@ def validation_reasons() -> F.Column:
 def validate_records(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
     """Append valid documents to the raw table and invalid ones, with reasons, to quarantine."""
     def handle(batch: DataFrame, batch_id: int) -> None:
+        # Both writes read the landed files: cached documents take many times the space of their compressed columns.
         checked = batch.withColumn("reasons", validation_reasons())
-        checked = checked.persist()
         (checked.where(F.size("reasons") == 0).drop("reasons")
          .write.mode("overwrite").parquet(_batch_dir(root, "raw_studies", batch_id)))
         (checked.where(F.size("reasons") > 0)
          .write.mode("overwrite").parquet(_batch_dir(root, "quarantine", batch_id)))
-        checked.unpersist()
 
     run_until_caught_up(stream, handle, f"{root}/_checkpoint")
     return read_validation(spark, root)
