@@ -20,15 +20,26 @@ from trialmart.sources.tables import API_PAGES, LANDED_LINES, read_table, read_t
 FEEDS = {"records": "n_records", "pages": "n_page_studies", "lines": "n_lines"}
 
 
+def _fitting(rows: DataFrame, column: str) -> DataFrame:
+    """The rows whose JSON text in ``column`` fits the declared layout, parsed into ``document``.
+
+    Texts are parsed once, when the result is stored. A filter on an unstored one would parse a text anew for
+    each field that it compares.
+    """
+    location = new_run_dir(rows.sparkSession, "parsed-feed")
+    parsed = classify_lines(rows, column).drop(column)
+    parsed.write.parquet(location)
+    return rows.sparkSession.read.schema(parsed.schema).parquet(location).where("status = 'valid'")
+
+
 def feed_documents(raw: DataFrame, pages: DataFrame, lines: DataFrame) -> DataFrame:
     """(feed, document, record_id, landed_at, protocolSection, hasResults): every document with a study id.
 
     ``document`` names it within its feed. Studies and lines that don't fit the declared layout are left out, and a
     file that was loaded twice gives its lines once.
     """
-    fits = lambda rows, column: classify_lines(rows, column).where("status = 'valid'")
-    studies = fits(unpack_pages(pages)[0].join(pages.select("page_id", "fetched_at"), "page_id"), "study_json")
-    landed = fits(lines.dropDuplicates(["file_name", "line_no"]), "line")
+    studies = _fitting(unpack_pages(pages)[0].join(pages.select("page_id", "fetched_at"), "page_id"), "study_json")
+    landed = _fitting(lines.dropDuplicates(["file_name", "line_no"]), "line")
     unknown = F.lit(None)
     columns = ["record_id", "landed_at", "protocolSection", "hasResults"]
     parts = [
