@@ -76,3 +76,13 @@ def test_contact_register_follows_chains(spark):
         (["a. lee", "ann lee"], ["ann@x.org", "lee@y.org"], ["15501"], 4, 3, 1),
         (["bo"], [], ["15501"], 1, 1, 1),
     ]
+
+
+def test_repeated_contacts_and_requests_match_once(spark, sf_dir):
+    from trialmart.sources.tables import read_table, read_trial_records
+    raw, requests = read_trial_records(spark, sf_dir), read_table(spark, sf_dir, "erasure_requests")
+    once = curation.matching_contacts(raw, requests)
+    twice = curation.matching_contacts(raw.unionAll(raw), requests.unionAll(requests))
+    assert sorted(map(str, twice.collect())) == sorted(map(str, once.collect())) == sorted(map(str, once.distinct().collect()))
+    # Pairs are many more than contacts, so none are gathered after the join.
+    assert not once._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate")

@@ -151,14 +151,19 @@ def matching_contacts(raw: DataFrame, requests: DataFrame) -> DataFrame:
     Both sides are expanded to their match keys, so the two rules become one equi-join
     over a single scan of the contacts. Adaptive execution broadcasts the requests while
     they are small, and otherwise splits the join at a person listed at very many sites.
+
+    Repeats are dropped before the join, among the contacts that are asked for: the pairs can be many times as many.
+    A pair that matches in both ways comes from its e-mail only.
     """
+    asked = (request_keys(requests).select("request_id", "req_email", _match_keys(F.col("req_email"), F.col("req_phone"), F.col("req_name")).alias("_keys"))
+             .groupBy("request_id").agg(F.collect_set("req_email").alias("_emails"), F.array_distinct(F.flatten(F.collect_list("_keys"))).alias("_keys"))
+             .select("request_id", "_emails", F.explode("_keys").alias("_key")))
+    columns = ["record_id", "nct_id", "site_pos", "contact_pos", "facility", "role"]
     contacts = contact_elements(raw).select(
-        "*", F.explode(_match_keys(F.col("email_key"), F.col("phone_key"), F.col("name_key"))).alias("_key"))
-    keys = request_keys(requests)
-    request_side = keys.select(
-        "request_id", F.explode(_match_keys(F.col("req_email"), F.col("req_phone"), F.col("req_name"))).alias("_key"))
-    columns = ["request_id", "record_id", "nct_id", "site_pos", "contact_pos", "facility", "role"]
-    return contacts.join(request_side, "_key").select(*columns).distinct()
+        *columns, "email_key", F.explode(_match_keys(F.col("email_key"), F.col("phone_key"), F.col("name_key"))).alias("_key"))
+    contacts = contacts.join(asked.select("_key").distinct(), "_key", "left_semi").distinct()
+    once = F.col("_key").startswith("e") | ~F.coalesce(F.array_contains("_emails", F.col("email_key")), F.lit(False))
+    return contacts.join(asked, "_key").where(once).select("request_id", *columns)
 
 
 def erase_contacts(raw: DataFrame, matches: DataFrame) -> DataFrame:
