@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from trialmart.operators import graph
 from trialmart.operators.graph import connected_components, pagerank
 from trialmart.plans import network
 
@@ -96,3 +97,11 @@ def test_collaborations_count_distinct_shared_sites(spark):
                  for i, (sponsor, sites) in enumerate(listed)]
     got = network.sponsor_collaborations(spark.createDataFrame(documents, raw_record_schema())).collect()
     assert sorted(tuple(r) for r in got) == [("A", "B", 2), ("A", "C", 1)]
+
+
+def test_pagerank_rounds_move_numbers_only(spark, monkeypatch):
+    kept, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda df: kept.append(df.dtypes) or cut(df))
+    edges = spark.createDataFrame([("a", "b"), ("b", "a")], "src string, dst string")
+    assert {r.node: round(r.rank, 6) for r in pagerank(edges.select("src").withColumnRenamed("src", "node"), edges).collect()} == {"a": 0.5, "b": 0.5}
+    assert len(kept) > 2 and not any(kind == "string" for dtypes in kept[1:] for _, kind in dtypes)

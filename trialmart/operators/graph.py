@@ -64,16 +64,20 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
     sums (one join and one aggregation). Every round is checkpointed; iteration stops
     once the remaining error, bounded by d/(1-d) times the round's L1 change, is below
     ``rel_tol`` of the smallest possible score (1-d)/N.
+
+    Nodes are numbered first, so that rounds move and store numbers instead of ids, which may be long texts.
     """
     edges = edges.select("src", "dst").distinct()
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     base = cut_lineage(nodes.select("node").distinct().join(degree.withColumnRenamed("src", "node"), "node", "left")
-                       .select("node", F.coalesce("deg", F.lit(0)).alias("deg")))
+                       .select("node", F.coalesce("deg", F.lit(0)).alias("deg"), F.monotonically_increasing_id().alias("number")))
     n = base.count()
     teleport = (1.0 - damping) / n
     tol = rel_tol * teleport * (1.0 - damping) / damping
-    edges = cut_lineage(edges)
-    state = base.select("node", "deg", F.lit(teleport).alias("x"), F.lit(0.0).alias("x_prev"))
+    numbered = lambda end: base.select(F.col("node").alias(end), F.col("number").alias(f"{end}_number"))
+    edges = cut_lineage(edges.join(numbered("src"), "src").join(numbered("dst"), "dst")
+                        .select(F.col("src_number").alias("src"), F.col("dst_number").alias("dst")))
+    state = base.select("number", "deg", F.lit(teleport).alias("x"), F.lit(0.0).alias("x_prev"))
     rho2 = damping * damping
     omega = 1.0
     for round_no in itertools.count(1):
@@ -81,17 +85,17 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, rel_tol:
             omega = 2.0 / (2.0 - rho2)
         elif round_no > 2:
             omega = 1.0 / (1.0 - rho2 * omega / 4.0)
-        shares = state.where("deg > 0").select(F.col("node").alias("src"), (F.col("x") / F.col("deg")).alias("share"))
+        shares = state.where("deg > 0").select(F.col("number").alias("src"), (F.col("x") / F.col("deg")).alias("share"))
         # A shuffle join: the per-round state is one row per node, which grows with the graph.
         received = edges.join(shares, "src").groupBy("dst").agg(F.sum("share").alias("_in"))
         step = F.lit(teleport) + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))
         new_x = F.lit(omega) * (step - F.col("x_prev")) + F.col("x_prev") if round_no > 1 else step
-        state = (state.join(received.withColumnRenamed("dst", "node"), "node", "left")
-                 .select("node", "deg", new_x.alias("x"), F.col("x").alias("x_prev")))
+        state = (state.join(received.withColumnRenamed("dst", "number"), "number", "left")
+                 .select("number", "deg", new_x.alias("x"), F.col("x").alias("x_prev")))
         state = cut_lineage(state)
         if round_no % check_every == 0:
             change = state.agg(F.sum(F.abs(F.col("x") - F.col("x_prev")))).first()[0]
             if change < tol:
                 break
     total = state.agg(F.sum("x")).scalar()
-    return state.select("node", (F.col("x") / total).alias("rank"))
+    return base.select("node", "number").join(state, "number").select("node", (F.col("x") / total).alias("rank"))
