@@ -75,6 +75,14 @@ def test_a_batch_rewrites_only_its_buckets(spark):
     _assert_as_rebuilt(spark, root, raw.unionByName(newer))
 
 
+def test_a_batch_writes_only_changed_studies(spark):
+    parts, root = _parts(spark, data_dir("odd"), 3), new_run_dir(spark, "current-studies")
+    for number, part in enumerate(parts):
+        current.apply_batch(spark, part, number, root, buckets=2)
+        folder = f"{root}/model/{number:012d}"
+        assert spark.read.parquet(f"{folder}/fact_study").count() == spark.read.parquet(f"{folder}/changed").count() > 0
+
+
 def test_an_interrupted_merge_or_batch_has_no_effect(spark):
     parts, root = _parts(spark, data_dir("odd"), 2), new_run_dir(spark, "current-studies")
     for number, part in enumerate(parts):

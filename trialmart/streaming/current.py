@@ -1,12 +1,11 @@
 """The study fact and its bridges over each study's current version, kept up to date as documents land.
 
-Studies are dealt into buckets by their id. A batch finds the studies that it has a newer version of and
-rewrites the buckets they are in, for the fact and every bridge; it reads and writes no other bucket. What it
-writes lies in a folder of its own,
+Studies are dealt into buckets by their id. A batch finds the studies that it has a newer version of, for which it
+reads only the buckets they are in, and writes their rows of the fact and every bridge into a folder of its own,
 
     <root>/model/<batch>/<table>/bucket=<n>/
 
-and the tables consist of the newest complete folder of each bucket. The last thing written is how the counts of the
+It writes no other study again: readers take each study from the newest complete folder that has it. The last thing written is how the counts of the
 reports change (``report_changes``), so a folder that has it is complete, and reports never read studies again. A batch
 that is run again after a stop finds its folder complete and changes nothing, or replaces an incomplete one.
 
@@ -26,7 +25,7 @@ from trialmart.functions.labels import percent_half_up
 from trialmart.operators.nested import path
 from trialmart.operators.ranking import rank_desc
 from trialmart.plans import star
-from trialmart.plans.curation import NCT_ID, current_documents
+from trialmart.plans.curation import NCT_ID, version_order
 from trialmart.plans.staging import stage_studies
 from trialmart.session import new_run_dir
 from trialmart.sources.schemas import raw_record_schema
@@ -62,16 +61,24 @@ def _complete_folders(spark: SparkSession, root: str) -> list[str]:
     return names[merged[-1]:] if merged else names
 
 
+def _stored(spark: SparkSession, root: str, table: str, folders: list[str], buckets: set[str] | None) -> DataFrame:
+    """The rows of ``folders`` as they were written, with the number of their batch in ``_batch``."""
+    paths = [f"{root}/model/{folder}/{table}/{bucket}" for folder in folders for bucket in list_dirs(spark, f"{root}/model/{folder}/{table}")
+             if bucket.startswith("bucket=") and (buckets is None or bucket in buckets)]
+    if not paths:
+        return spark.createDataFrame([], _schemas(spark)[table]).withColumn("_batch", F.lit(0).cast("long"))
+    folder = F.substring_index("_metadata.file_path", "/model/", -1)
+    return spark.read.schema(_schemas(spark)[table]).parquet(*paths).select("*", F.substring(folder, 1, len(_name(0))).cast("long").alias("_batch"))
+
+
 def _read(spark: SparkSession, root: str, table: str, folders: list[str], buckets: set[str] | None = None) -> DataFrame:
-    """A table as of ``folders``, whole or only some of its buckets (``bucket=<n>``)."""
-    newest = {}
-    for folder in folders:
-        # A rewritten bucket always has studies, though its bridges may have become empty.
-        newest.update(dict.fromkeys(list_dirs(spark, f"{root}/model/{folder}/{FACT}"), folder))
-    filled = {folder: set(list_dirs(spark, f"{root}/model/{folder}/{table}")) for folder in set(newest.values())}
-    paths = [f"{root}/model/{folder}/{table}/{bucket}" for bucket, folder in sorted(newest.items())
-             if bucket in filled[folder] and (buckets is None or bucket in buckets)]
-    return spark.read.schema(_schemas(spark)[table]).parquet(*paths) if paths else spark.createDataFrame([], _schemas(spark)[table])
+    """A table as of ``folders``, oldest first, whole or only some of its buckets (``bucket=<n>``)."""
+    rows = _stored(spark, root, table, folders, buckets)
+    if len(folders) > 1:
+        # A study has a row in the fact table of every folder that it is in, though its bridges may be empty.
+        newer = _stored(spark, root, FACT, folders[1:], buckets).select(F.col("nct_id").alias("_study"), F.col("_batch").alias("_newer"))
+        rows = rows.join(newer, (F.col("nct_id") == F.col("_study")) & (F.col("_newer") > F.col("_batch")), "left_anti")
+    return rows.drop("_batch")
 
 
 @cache
@@ -85,8 +92,15 @@ def _bucket(study: Column, buckets: int) -> Column:
 
 
 def _write(table: DataFrame, location: str, buckets: int) -> None:
-    """One file for each bucket."""
-    table.select("*", _bucket(F.col("nct_id"), buckets)).repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(location)
+    """Files of each bucket: one, or several if it is large, so that all tasks can write."""
+    table.select("*", _bucket(F.col("nct_id"), buckets)).hint("rebalance", F.col("bucket")).write.mode("overwrite").partitionBy("bucket").parquet(location)
+
+
+def _staged(documents: DataFrame) -> DataFrame:
+    """Staged studies with what the tables take from them, before any join: whole sites would be most of what is moved and written."""
+    fields = lambda array, *names: F.arrays_zip(*[F.col(array).getField(name).alias(name) for name in names]).alias(array)
+    return stage_studies(documents, keep=VERSION[1:]).drop("std_ages", "keywords").withColumns(
+        {"interventions": fields("interventions", "type", "name"), "locations": fields("locations", "country")})
 
 
 def report_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -114,20 +128,20 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     touched = {f"bucket={row.bucket}" for row in documents.select(_bucket(path(NCT_ID), buckets)).distinct().collect()}
 
     before = {name: _read(spark, root, name, folders, touched) for name in MODELS}
-    version = F.struct(*VERSION)
-    known = before[FACT].select("nct_id", version.alias("known"))
-    staged = stage_studies(current_documents(documents), keep=VERSION[1:]).join(known, "nct_id", "left")
-    staged.where(F.col("known").isNull() | (version > F.col("known"))).drop("known").write.mode("overwrite").parquet(f"{target}/changed")
+    known = before[FACT].select("nct_id", F.struct(*VERSION).alias("known"))
+    newest = documents.groupBy(path(NCT_ID).alias("nct_id")).agg(F.max(version_order(documents)).alias("version"))
+    newer = newest.join(known, "nct_id", "left").where("known IS NULL OR version > known").select("version.record_id")
+    _staged(documents).join(newer, "record_id").write.mode("overwrite").parquet(f"{target}/changed")
     changed = spark.read.parquet(f"{target}/changed")
     ids = changed.select("nct_id")
 
     after = {name: model(changed) for name, model in MODELS.items()}
     if not changed.isEmpty():
-        for name in MODELS:
-            _write(before[name].join(ids, "nct_id", "left_anti").unionByName(after[name]), f"{target}/{name}", buckets)
+        for name, rows in after.items():
+            _write(rows, f"{target}/{name}", buckets)
     gone = report_counts({name: rows.join(ids, "nct_id", "left_semi") for name, rows in before.items()})
     changes = report_counts(after).unionByName(gone.withColumn("n", -F.col("n")))
-    _total(changes).coalesce(1).write.mode("overwrite").parquet(f"{target}/{CHANGES}")
+    _total(changes).write.mode("overwrite").parquet(f"{target}/{CHANGES}")
 
 
 def merge_batches(spark: SparkSession, root: str, buckets: int = BUCKETS) -> list[str]:
@@ -141,7 +155,7 @@ def merge_batches(spark: SparkSession, root: str, buckets: int = BUCKETS) -> lis
     target = f"{root}/model/{folders[-1].removesuffix(MERGED)}{MERGED}"
     for name in MODELS:
         _write(_read(spark, root, name, folders), f"{target}/{name}", buckets)
-    _total(_changes(spark, root, folders)).coalesce(1).write.mode("overwrite").parquet(f"{target}/{CHANGES}")
+    _total(_changes(spark, root, folders)).write.mode("overwrite").parquet(f"{target}/{CHANGES}")
     return [f"{root}/model/{folder}" for folder in folders]
 
 
