@@ -43,6 +43,12 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(hadoop_path) if s.isDirectory())
 
 
+def set_file_time(spark: SparkSession, file: str, millis: int) -> None:
+    """Set when a file was last modified, on stores that allow it; streams take older files first."""
+    fs, hadoop_path = _fs_and_path(spark, file)
+    fs.setTimes(hadoop_path, millis, -1)
+
+
 def remove_dir(spark: SparkSession, folder: str) -> None:
     """Delete a folder with all it holds; only for folders that the caller made in the same run."""
     fs, hadoop_path = _fs_and_path(spark, folder)
