@@ -26,6 +26,19 @@ def test_erasure_leaves_no_matching_contact(spark, sf_dir):
     assert site_elements(rewritten).count() == site_elements(raw).count()
 
 
+def test_erasure_sorts_no_documents(spark, sf_dir):
+    from trialmart.sources.tables import read_trial_records
+    matches = spark.createDataFrame([(1, 1, 0, 0)], "request_id long, record_id long, site_pos int, contact_pos int")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    previous = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = curation.erase_contacts(read_trial_records(spark, sf_dir), matches)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(threshold, previous)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_surrogate_keys_are_stable_and_distinct(spark):
     from pyspark.sql import functions as F
     from trialmart.operators.dimensional import surrogate_key

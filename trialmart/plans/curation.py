@@ -171,7 +171,8 @@ def erase_contacts(raw: DataFrame, matches: DataFrame) -> DataFrame:
     removed = (matches.select("record_id", F.struct(F.col("site_pos").cast("int").alias("s"),
                                                    F.col("contact_pos").cast("int").alias("c")).alias("pos"))
                .distinct().groupBy("record_id").agg(F.collect_set("pos").alias("_removed")))
-    joined = raw.join(removed, "record_id", "left")
+    # The positions are held in memory and the documents pass by: whole documents are never sorted.
+    joined = raw.join(removed.hint("shuffle_hash"), "record_id", "left")
     locations = path("protocolSection.contactsLocationsModule.locations")
     kept = F.transform(locations, lambda site, i: site.withField(
         "contacts", F.filter(site.getField("contacts"), lambda c, j: ~F.array_contains(
