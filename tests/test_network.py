@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 
 from trialmart.operators import graph
@@ -95,8 +97,10 @@ def test_collaborations_count_distinct_shared_sites(spark):
               ("C", [site("y", "Oslo"), site("z"), site(None)]), (None, [site("x")]), ("D", [site(None)]), ("E", None)]
     documents = [{"record_id": i, "protocolSection": {"sponsorCollaboratorsModule": {"leadSponsor": {"name": sponsor}}, "contactsLocationsModule": {"locations": sites}}}
                  for i, (sponsor, sites) in enumerate(listed)]
-    got = network.sponsor_collaborations(spark.createDataFrame(documents, raw_record_schema())).collect()
-    assert sorted(tuple(r) for r in got) == [("A", "B", 2), ("A", "C", 1)]
+    pairs = network.sponsor_collaborations(spark.createDataFrame(documents, raw_record_schema()))
+    assert sorted(tuple(r) for r in pairs.collect()) == [("A", "B", 2), ("A", "C", 1)]
+    # Pairs are counted by the sponsors' numbers (bigint, marked L), not by their names.
+    assert re.search(r"hashpartitioning\(a#\d+L, b#\d+L", pairs._jdf.queryExecution().executedPlan().toString())
 
 
 def test_pagerank_rounds_move_numbers_only(spark, monkeypatch):

Count sponsor pairs by number, not by name (sponsor_collaboration_network)

Symptom: The job shuffled 468 MB and spilled 383 MB to link the sponsors of 201,914 documents.
Evidence: 419 MB of it were pairs of sponsor names: every task of the site join sends each pair that it finds, 21 million rows for 3.1 million pairs.
Fix: Sponsors are numbered first, pairs are joined and counted by number, and only counted pairs get their names.
Effect: at 1 GB of input CPU 1469 -> 724 s, shuffle 1.49 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 116 -> 47 s, peak JVM execution memory of a task 654 -> 419 MB; at 6 GB of input CPU 5601 -> 2331 s, shuffle 3.52 -> 2.19 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.35 GB, longest task 309 -> 166 s, peak JVM execution memory of a task 839 -> 671 MB; with hot keys, at 1 GB of input CPU 1139 -> 708 s, shuffle 1.50 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.06 GB, longest task 86 -> 47 s, peak JVM execution memory of a task 654 -> 419 MB.

@@ -71,11 +71,17 @@ def sponsor_collaborations(raw: DataFrame) -> DataFrame:
     """(sponsor_a, sponsor_b, shared_sites) for sponsors that use a common site, each pair once.
 
     The rows joined are as many as all shared sites of all pairs; they are counted before the shuffle,
-    and adaptive execution splits the join at a site with very many sponsors.
+    and adaptive execution splits the join at a site with very many sponsors. A pair is shuffled once for every task
+    that finds it, so sponsors are numbered first, and only counted pairs get their names.
     """
-    uses = sponsor_site_graph(raw)[2]
-    pairs = uses.withColumnRenamed("sponsor", "sponsor_a").join(uses.withColumnRenamed("sponsor", "sponsor_b"), "site")
-    return pairs.where("sponsor_a < sponsor_b").groupBy("sponsor_a", "sponsor_b").agg(F.count(F.lit(1)).alias("shared_sites"))
+    sponsors, _, uses = sponsor_site_graph(raw)
+    numbers = cut_lineage(sponsors.withColumn("number", F.monotonically_increasing_id()))
+    numbered = uses.join(numbers, "sponsor")
+    end = lambda name: numbered.select("site", F.col("number").alias(name))
+    counted = end("a").join(end("b"), "site").where("a < b").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_sites"))
+    named = lambda number, name: numbers.select(F.col("number").alias(number), F.col("sponsor").alias(name))
+    return (counted.join(named("a", "name_a"), "a").join(named("b", "name_b"), "b")
+            .select(F.least("name_a", "name_b").alias("sponsor_a"), F.greatest("name_a", "name_b").alias("sponsor_b"), "shared_sites"))
 
 
 def run_sponsor_collaboration_network(spark: SparkSession, folder: str) -> DataFrame:
